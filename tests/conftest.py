@@ -73,7 +73,7 @@ def norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
+        return tuple(norm_value(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm_value(x) for x in v)
     try:
