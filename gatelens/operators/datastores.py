@@ -78,10 +78,22 @@ def merged_db_status(snapshots: DataFrame, hosts: DataFrame) -> DataFrame:
     return kv.groupBy(*HK, "key").agg(F.max_by("value", rank).alias("value"))
 
 
+THROUGHPUT_KEYS = ["Questions", "Com_commit", "Com_rollback", "Uptime"]
+
+
+def status_pivot(status: DataFrame, hosts: DataFrame, keys: list[str]) -> DataFrame:
+    """Eligible hosts with one text column per status key (named as the key)."""
+    wide = status.where(F.col("key").isin(keys)).groupBy(*HK).agg(*_pick(keys))
+    return hosts.select(*HK).join(wide, HK, "left")
+
+
+def settings_columns() -> list[Column]:
+    return [F.col(k).alias(c) for k, c in DB_SETTINGS.items()]
+
+
 def db_settings(status: DataFrame, hosts: DataFrame) -> DataFrame:
     """Six settings per database host, renamed; absent keys are NULL."""
-    wide = status.where(F.col("key").isin(list(DB_SETTINGS))).groupBy(*HK).agg(*_pick(DB_SETTINGS))
-    return hosts.select(*HK).join(wide, HK, "left").select(*HK, *DB_SETTINGS.values())
+    return status_pivot(status, hosts, list(DB_SETTINGS)).select(*HK, *settings_columns())
 
 
 def _duration_text(seconds: Column) -> Column:
@@ -94,22 +106,22 @@ def _duration_text(seconds: Column) -> Column:
     return F.concat(F.coalesce(prefix, F.lit("")), hms)
 
 
+def throughput_columns(uptime_name: str = "uptime_seconds") -> list[Column]:
+    up = F.coalesce(_whole(F.col("Uptime")), F.lit(1))
+    q = F.coalesce(_whole(F.col("Questions")), F.lit(0))
+    tx = F.coalesce(_whole(F.col("Com_commit")), F.lit(0)) + F.coalesce(_whole(F.col("Com_rollback")), F.lit(0))
+    return [F.round(F.try_divide(q.cast("double"), up), 2).alias("db_qps"),
+            F.round(F.try_divide(tx.cast("double"), up), 2).alias("db_tps"),
+            up.alias(uptime_name),
+            _duration_text(up).alias("db_operating_time")]
+
+
 def db_throughput(status: DataFrame, hosts: DataFrame) -> DataFrame:
     """Lifetime queries and transactions per second: Questions / Uptime and
     (Com_commit + Com_rollback) / Uptime, rounded to 2 places.  Missing or
     unparseable counters count 0, a missing Uptime counts 1, and an Uptime
     of 0 gives NULL rates instead of a division error."""
-    keys = ["Questions", "Com_commit", "Com_rollback", "Uptime"]
-    wide = status.where(F.col("key").isin(keys)).groupBy(*HK).agg(*_pick(keys))
-    up = F.coalesce(_whole(F.col("Uptime")), F.lit(1))
-    q = F.coalesce(_whole(F.col("Questions")), F.lit(0))
-    tx = F.coalesce(_whole(F.col("Com_commit")), F.lit(0)) + F.coalesce(_whole(F.col("Com_rollback")), F.lit(0))
-    return (hosts.select(*HK).join(wide, HK, "left")
-            .select(*HK,
-                    F.round(F.try_divide(q.cast("double"), up), 2).alias("db_qps"),
-                    F.round(F.try_divide(tx.cast("double"), up), 2).alias("db_tps"),
-                    up.alias("uptime_seconds"),
-                    _duration_text(up).alias("db_operating_time")))
+    return status_pivot(status, hosts, THROUGHPUT_KEYS).select(*HK, *throughput_columns())
 
 
 def db_replication(snapshots: DataFrame, hosts: DataFrame) -> DataFrame:

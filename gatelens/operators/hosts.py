@@ -33,14 +33,10 @@ def _field(arr: Column, i: int) -> Column:
     return F.try_element_at(arr, F.lit(i))
 
 
-def host_identity(wide: DataFrame) -> DataFrame:
-    """Name, language, addresses, OS, kernel, architecture and clock as
-    captured; ``last_up_time`` is the 3rd and 4th blank-separated fields of
-    the boot line, e.g. '2024-01-25 06:56'."""
+def identity_columns() -> list[Column]:
     boot = blank_fields(F.col("boot"))
     last_up = F.when(F.col("boot").isNotNull(), F.concat_ws(" ", F.slice(boot, 3, 2)))
-    return wide.select(
-        *HK,
+    return [
         F.col("hostname").alias("machine_hostname"),
         F.col("language").alias("machine_language"),
         F.col("addresses").alias("machine_ip"),
@@ -49,16 +45,21 @@ def host_identity(wide: DataFrame) -> DataFrame:
         F.col("arch").alias("cpu_arch"),
         F.col("clock").alias("current_time"),
         F.when(F.size(boot) >= 3, last_up).alias("last_up_time"),
-    )
+    ]
+
+
+def host_identity(wide: DataFrame) -> DataFrame:
+    """Name, language, addresses, OS, kernel, architecture and clock as
+    captured; ``last_up_time`` is the 3rd and 4th blank-separated fields of
+    the boot line, e.g. '2024-01-25 06:56'."""
+    return wide.select(*HK, *identity_columns())
 
 
 # 'up' then optional 'N day(s),' then 'H:MM' or 'M min'.
 UPTIME_PATTERN = r"\bup\s+(?:(\d+)\s+days?,?\s*)?(?:(\d+):(\d+)|(\d+)\s+min)"
 
 
-def host_uptime(wide: DataFrame) -> DataFrame:
-    """Uptime in seconds and as display text ('N 天' from a day on, else
-    'H:MM'); NULL when the text does not parse."""
+def uptime_columns() -> list[Column]:
     u = F.col("uptime")
     hit = u.rlike(UPTIME_PATTERN)
 
@@ -70,13 +71,16 @@ def host_uptime(wide: DataFrame) -> DataFrame:
     seconds = F.when(hit, days * 86400 + hours * 3600 + minutes * 60)
     text = F.when(hit, F.when(days >= 1, F.concat(days.cast("string"), F.lit(" 天")))
                   .otherwise(F.format_string("%d:%02d", hours, minutes)))
-    return wide.select(*HK, seconds.alias("uptime_seconds"), text.alias("operating_time"))
+    return [seconds.alias("uptime_seconds"), text.alias("operating_time")]
 
 
-def host_cpu(wide: DataFrame) -> DataFrame:
-    """Sockets (distinct 'physical id'), cores per socket (last 'cpu cores'),
-    logical processors ('processor' lines) and the sorted distinct model
-    names joined by ', '.  Keys are matched exactly after trimming."""
+def host_uptime(wide: DataFrame) -> DataFrame:
+    """Uptime in seconds and as display text ('N 天' from a day on, else
+    'H:MM'); NULL when the text does not parse."""
+    return wide.select(*HK, *uptime_columns())
+
+
+def cpu_columns() -> list[Column]:
     kv = F.transform(lines_of(F.col("cpuinfo")), lambda line: F.struct(
         strip_ws(F.split(line, ":", 2)[0]).alias("k"),
         strip_ws(F.try_element_at(F.split(line, ":", 2), F.lit(2))).alias("v")))
@@ -85,20 +89,24 @@ def host_cpu(wide: DataFrame) -> DataFrame:
         return F.transform(F.filter(kv, lambda x: x["k"] == key), lambda x: x["v"])
 
     present = F.col("cpuinfo").isNotNull()
-    return wide.select(
-        *HK,
+    return [
         F.when(present, F.size(F.array_distinct(values("physical id")))).cast("long").alias("cpu_num"),
         F.when(present, F.try_element_at(values("cpu cores"), F.lit(-1)).try_cast("int"))
         .alias("cpu_physical_cores"),
         F.when(present, F.size(values("processor"))).cast("long").alias("cpu_logical_cores"),
         F.when(present, F.array_join(F.array_sort(F.array_distinct(values("model name"))), ", "))
         .alias("cpu_model"),
-    )
+    ]
 
 
-def host_memory(wide: DataFrame) -> DataFrame:
-    """Memory total, used and available (the last column, not 'free') from
-    the 'Mem:' line; swap total, used and free from the 'Swap:' line."""
+def host_cpu(wide: DataFrame) -> DataFrame:
+    """Sockets (distinct 'physical id'), cores per socket (last 'cpu cores'),
+    logical processors ('processor' lines) and the sorted distinct model
+    names joined by ', '.  Keys are matched exactly after trimming."""
+    return wide.select(*HK, *cpu_columns())
+
+
+def memory_columns() -> list[Column]:
     lines = lines_of(F.col("memory"))
 
     def row(prefix: str) -> Column:
@@ -106,15 +114,20 @@ def host_memory(wide: DataFrame) -> DataFrame:
         return blank_fields(first)
 
     mem, swap = row("Mem:"), row("Swap:")
-    return wide.select(
-        *HK,
+    return [
         _field(mem, 2).alias("memory_total"),
         _field(mem, 3).alias("memory_used"),
         F.when(F.size(mem) > 1, _field(mem, -1)).alias("memory_available"),
         _field(swap, 2).alias("swap_total"),
         _field(swap, 3).alias("swap_used"),
         _field(swap, 4).alias("swap_free"),
-    )
+    ]
+
+
+def host_memory(wide: DataFrame) -> DataFrame:
+    """Memory total, used and available (the last column, not 'free') from
+    the 'Mem:' line; swap total, used and free from the 'Swap:' line."""
+    return wide.select(*HK, *memory_columns())
 
 
 def host_disks(wide: DataFrame) -> DataFrame:
@@ -138,17 +151,20 @@ def host_disks(wide: DataFrame) -> DataFrame:
 ACTIVE_PATTERN = r"(?m)Active:[ \t]+active\b"
 
 
-def host_security_flags(wide: DataFrame) -> DataFrame:
-    """SELinux mode as text; firewall and rsyslog on when a line reads
-    'Active:' + blanks + 'active' ('inactive' is off); cron entries present
-    when the spool listing is non-empty."""
-    return wide.select(
-        *HK,
+def security_columns() -> list[Column]:
+    return [
         F.col("selinux").alias("selinux_enable"),
         F.col("firewall").rlike(ACTIVE_PATTERN).alias("firewall_enable"),
         F.col("rsyslog").rlike(ACTIVE_PATTERN).alias("rsyslog_enable"),
         (F.length("cron") > 0).alias("exist_crontab"),
-    )
+    ]
+
+
+def host_security_flags(wide: DataFrame) -> DataFrame:
+    """SELinux mode as text; firewall and rsyslog on when a line reads
+    'Active:' + blanks + 'active' ('inactive' is off); cron entries present
+    when the spool listing is non-empty."""
+    return wide.select(*HK, *security_columns())
 
 
 def host_listening_ports(wide: DataFrame, min_bindings: int = 1) -> DataFrame:
@@ -186,12 +202,15 @@ def host_port_ranges(wide: DataFrame, ports: DataFrame) -> DataFrame:
             .select(*HK, F.when(F.col("captured"), F.coalesce("ranges", F.lit(""))).alias("expose_port")))
 
 
-def host_zombies(wide: DataFrame) -> DataFrame:
-    """Processes whose state (2nd field) contains 'Z', header skipped."""
+def zombie_columns() -> list[Column]:
     lines = F.filter(lines_of(F.col("processes")), lambda x, i: i > 0)
     zombies = F.size(F.filter(lines, lambda x: F.coalesce(
         _field(blank_fields(x), 2).contains("Z"), F.lit(False))))
     present = F.col("processes").isNotNull()
-    return wide.select(*HK,
-                       F.when(present, zombies).cast("long").alias("zombie_count"),
-                       F.when(present, zombies > 0).alias("exist_zombie"))
+    return [F.when(present, zombies).cast("long").alias("zombie_count"),
+            F.when(present, zombies > 0).alias("exist_zombie")]
+
+
+def host_zombies(wide: DataFrame) -> DataFrame:
+    """Processes whose state (2nd field) contains 'Z', header skipped."""
+    return wide.select(*HK, *zombie_columns())

@@ -27,6 +27,20 @@ class Fleet:
         self.inspections = read_table(spark, root, "inspections")
         self.host_probes = read_table(spark, root, "host_probes")
         self.snapshots = read_table(spark, root, "snapshots")
+        self._eligible: DataFrame | None = None
+        self._settings: DataFrame | None = None
+
+    def materialize(self) -> "Fleet":
+        """Checkpoint the captures and the small shared frames (eligible
+        hosts, settings) into the shared checkpoint folder.  Jobs that build
+        many tables from them then scan the captures once and keep short
+        lineages that recover quickly when an executor is lost."""
+        self.host_probes = self.host_probes.distinct().checkpoint()
+        self.snapshots = self.snapshots.checkpoint()
+        self._eligible = I.eligible_hosts(self.validated()).checkpoint()
+        lines = I.config_lines(self.inspections)
+        self._settings = I.deployment_settings(self.inspections, I.resolve_config(lines)).checkpoint()
+        return self
 
     @property
     def machines(self) -> DataFrame:
@@ -37,6 +51,8 @@ class Fleet:
 
     @property
     def eligible(self) -> DataFrame:
+        if self._eligible is not None:
+            return self._eligible
         return I.eligible_hosts(self.validated())
 
     def hosts(self, section: str) -> DataFrame:
@@ -44,6 +60,8 @@ class Fleet:
 
     @property
     def settings(self) -> DataFrame:
+        if self._settings is not None:
+            return self._settings
         lines = I.config_lines(self.inspections)
         return I.deployment_settings(self.inspections, I.resolve_config(lines))
 
