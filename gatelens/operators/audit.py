@@ -80,12 +80,13 @@ def login_users(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1,
 
 
 def approx_login_users(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
-                       rsd: float = 0.005) -> DataFrame:
+                       rsd: float = 0.007) -> DataFrame:
     """HyperLogLog++ estimate of `login_users` for very large login logs.
 
-    Each task keeps a fixed-size sketch (2^16 registers at the default
-    relative standard deviation of 0.5%) and only sketches are shuffled, so
-    memory does not grow with the number of users.
+    Each task keeps a fixed-size sketch (2^15 registers at the default
+    relative standard deviation of 0.7%, so a 2% error is about three
+    standard deviations) and only sketches are shuffled, so memory does not
+    grow with the number of users.
     """
     cut = month_cutoff(as_of, months)
     rows = logins.where(success() & (F.col("datetime") > F.lit(cut)) & F.col("username").isNotNull())

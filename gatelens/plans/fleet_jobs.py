@@ -15,6 +15,7 @@ from gatelens.operators import hosts as H
 from gatelens.operators import inventory as I
 from gatelens.operators import probes as P
 from gatelens.operators import services as V
+from gatelens.session import fresh_dir
 from gatelens.sources.tables import read_table
 
 
@@ -31,15 +32,26 @@ class Fleet:
         self._settings: DataFrame | None = None
 
     def materialize(self) -> "Fleet":
-        """Checkpoint the captures and the small shared frames (eligible
-        hosts, settings) into the shared checkpoint folder.  Jobs that build
-        many tables from them then scan the captures once and keep short
-        lineages that recover quickly when an executor is lost."""
-        self.host_probes = self.host_probes.distinct().checkpoint()
-        self.snapshots = self.snapshots.checkpoint()
-        self._eligible = I.eligible_hosts(self.validated()).checkpoint()
+        """Write the deduplicated captures and the small shared frames
+        (eligible hosts, settings) as Parquet into a fresh folder of the
+        shared work area and read them back.  Jobs that build many tables
+        from them then scan the captures once, keep short lineages that
+        recover quickly when an executor is lost, and let the planner see
+        real file sizes, so small sides are broadcast only when their
+        measured size is under the broadcast threshold."""
+        home = fresh_dir(self.spark, "fleet")
         lines = I.config_lines(self.inspections)
-        self._settings = I.deployment_settings(self.inspections, I.resolve_config(lines)).checkpoint()
+        frames = {
+            "host_probes": self.host_probes.distinct(),
+            "snapshots": self.snapshots,
+            "eligible": I.eligible_hosts(self.validated()),
+            "settings": I.deployment_settings(self.inspections, I.resolve_config(lines)),
+        }
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(f"{home}/{name}")
+        read = {name: self.spark.read.parquet(f"{home}/{name}") for name in frames}
+        self.host_probes, self.snapshots = read["host_probes"], read["snapshots"]
+        self._eligible, self._settings = read["eligible"], read["settings"]
         return self
 
     @property

@@ -41,20 +41,21 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only where that setting is unset (a local
-    session, as in tests) a fresh folder is made and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works too.
+    every executor can reach; otherwise the checkpoint folder already set on
+    the context.  Only where neither is set (a local session, as in tests)
+    a fresh folder is made and registered as the checkpoint folder, so
+    ``DataFrame.checkpoint()`` works too.
     """
+    sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    if d:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
+        return d.rstrip("/")
+    if sc.getCheckpointDir() is None:
         base = os.environ.get("TMPDIR", tempfile.gettempdir())
-        d = tempfile.mkdtemp(prefix="gatelens-", dir=base)
-        spark.conf.set("spark.checkpoint.dir", d)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gatelens-", dir=base))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
