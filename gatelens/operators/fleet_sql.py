@@ -342,3 +342,198 @@ FROM pv WHERE processes IS NOT NULL AND len(list_filter(
   regexp_split_to_array(processes, '\r?\n')[2:],
   lambda x: coalesce(contains(regexp_split_to_array(""" + _trim("x") + r""", '[ \t]+')[2], 'Z'), false))) > 0
 """)
+
+_UP = r"\bup\s+(?:(\d+)\s+days?,?\s*)?(?:(\d+):(\d+)|(\d+)\s+min)"
+
+
+def _up_group(i: int) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract(uptime, '{_UP}', {i}), '') AS BIGINT), 0)"
+
+
+HOST_UPTIME_SQL = _with(f"""
+SELECT run_id, host,
+       CASE WHEN regexp_matches(uptime, '{_UP}')
+            THEN {_up_group(1)} * 86400 + {_up_group(2)} * 3600 + ({_up_group(3)} + {_up_group(4)}) * 60
+       END AS uptime_seconds,
+       CASE WHEN regexp_matches(uptime, '{_UP}') THEN
+            CASE WHEN {_up_group(1)} >= 1 THEN CAST({_up_group(1)} AS VARCHAR) || ' 天'
+                 ELSE CAST({_up_group(2)} AS VARCHAR) || ':' ||
+                      lpad(CAST({_up_group(3)} + {_up_group(4)} AS VARCHAR), 2, '0') END
+       END AS operating_time
+FROM pv
+""")
+
+_KV = r"""list_transform(regexp_split_to_array(cpuinfo, '\r?\n'), lambda l: {
+        'k': """ + _trim("split_part(l, ':', 1)") + r""",
+        'v': CASE WHEN strpos(l, ':') > 0 THEN """ + _trim("substr(l, strpos(l, ':') + 1)") + r""" END})"""
+
+
+def _values(key: str) -> str:
+    return f"list_transform(list_filter(kv, lambda x: x.k = '{key}'), lambda x: x.v)"
+
+
+HOST_CPU_SQL = _with(f"""
+SELECT run_id, host,
+       CASE WHEN cpuinfo IS NOT NULL THEN CAST(len(list_distinct({_values('physical id')})) AS BIGINT) END AS cpu_num,
+       CASE WHEN cpuinfo IS NOT NULL THEN TRY_CAST({_values('cpu cores')}[-1] AS INTEGER) END AS cpu_physical_cores,
+       CASE WHEN cpuinfo IS NOT NULL THEN CAST(len({_values('processor')}) AS BIGINT) END AS cpu_logical_cores,
+       CASE WHEN cpuinfo IS NOT NULL THEN array_to_string(list_sort(list_distinct({_values('model name')})), ', ')
+       END AS cpu_model
+FROM (SELECT run_id, host, cpuinfo, {_KV} AS kv FROM pv)
+""")
+
+_F = r"([^ \t]+)"
+_DISK_RE = "^" + _F + "".join(r"(?:[ \t]+" + _F + ")?" for _ in range(5)) + r"(?:[ \t]+(.*))?$"
+
+HOST_DISKS_SQL = _with(r"""
+SELECT run_id, host, line_no, """ + ", ".join(
+    f"nullif(regexp_extract(t, '{_DISK_RE}', {i + 1}), '') AS {n}" for i, n in enumerate(
+        ["file_system", "file_type", "file_size", "file_used", "file_available", "file_usage_rate",
+         "file_mount"])) + r"""
+FROM (
+  SELECT run_id, host, CAST(i AS INTEGER) AS line_no, """ + _trim("l[i]") + r""" AS t
+  FROM (SELECT run_id, host, l, unnest(generate_series(2, len(l))) AS i
+        FROM (SELECT run_id, host, regexp_split_to_array(disks, '\r?\n') AS l FROM pv WHERE disks IS NOT NULL)))
+WHERE t <> '' AND coalesce(nullif(regexp_extract(t, '""" + _DISK_RE + r"""', 2), '')
+                           NOT IN ('tmpfs', 'overlay', 'devtmpfs'), true)
+""")
+
+_SERVICE = r"""
+service_hosts AS (SELECT run_id, host FROM eligible WHERE section = 'service'),
+paths AS (""" + SERVICE_PATHS_SQL[len(ALL_CTE):] + r"""),
+targeted AS (
+  SELECT h.run_id, h.host, p.component, p.path, v.probe, v.value
+  FROM service_hosts h JOIN paths p ON p.run_id = h.run_id AND p.path IS NOT NULL
+  JOIN probe_values v ON v.run_id = h.run_id AND v.host = h.host AND v.target = p.path
+)"""
+
+
+def _with_service(select: str) -> str:
+    return ALL_CTE + "," + _SERVICE + "\n" + select
+
+
+def _last_line(x: str) -> str:
+    return _trim(f"regexp_split_to_array({x}, '\\r?\\n')[-1]")
+
+
+REPLAY_STORAGE_SQL = _with_service(f"""
+SELECT h.run_id, h.host, p.path AS replay_path,
+       max(CASE WHEN t.probe = 'fs_size' THEN {_last_line('t.value')} END) AS replay_total,
+       max(CASE WHEN t.probe = 'dir_size' THEN split_part(t.value, chr(9), 1) END) AS replay_used,
+       max(CASE WHEN t.probe = 'fs_avail' THEN {_last_line('t.value')} END) AS replay_unused
+FROM service_hosts h
+LEFT JOIN paths p ON p.run_id = h.run_id AND p.component = 'replay'
+LEFT JOIN targeted t ON t.run_id = h.run_id AND t.host = h.host AND t.component = 'replay'
+GROUP BY 1, 2, 3
+""")
+
+COMPONENT_LOG_SIZES_SQL = _with_service("SELECT h.run_id, h.host, " + ", ".join(
+    f"max(CASE WHEN t.component = '{c}' THEN split_part(t.value, chr(9), 1) END) AS {c}_log_size"
+    for c in ("web", "core", "koko", "lion")) + """
+FROM service_hosts h
+LEFT JOIN targeted t ON t.run_id = h.run_id AND t.host = h.host AND t.probe = 'dir_size'
+GROUP BY 1, 2
+""")
+
+CONTAINER_STATUS_SQL = _with_service(r"""
+, containers AS (
+  SELECT h.run_id, h.host, max(v.value) AS value
+  FROM service_hosts h LEFT JOIN probe_values v
+    ON v.run_id = h.run_id AND v.host = h.host AND v.probe = 'containers'
+  GROUP BY 1, 2
+), lines AS (
+  SELECT run_id, host, CAST(i AS INTEGER) AS line_no, l[i] AS line
+  FROM (SELECT run_id, host, l, unnest(generate_series(2, len(l))) AS i
+        FROM (SELECT run_id, host, regexp_split_to_array(value, '\r?\n') AS l
+              FROM containers WHERE value IS NOT NULL))
+  WHERE """ + _trim("l[i]") + r""" <> ''
+)
+SELECT run_id, host, line_no,
+       split_part(line, '***', 1) AS service_name,
+       CASE WHEN strpos(line, '***') > 0 THEN split_part(line, '***', 2) END AS service_status,
+       CASE WHEN regexp_matches(line, '^(?:.*?\*\*\*){2}')
+            THEN array_to_string(list_sort(string_split(
+                   regexp_replace(regexp_extract(line, '^(?:.*?\*\*\*){2}(.*)$', 1), '\s', '', 'g'), ',')), chr(10))
+       END AS service_port
+FROM lines
+UNION ALL
+SELECT run_id, host, NULL, NULL, NULL, NULL FROM containers WHERE value IS NULL
+""".replace("\n, containers AS", ", containers AS", 1))
+
+DB_THROUGHPUT_SQL = _with_db(r"""
+, w AS (
+  SELECT h.run_id, h.host,
+         coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(max(CASE WHEN key = 'Uptime' THEN value END)), '[+-]?[0-9]+')
+                                THEN trim(max(CASE WHEN key = 'Uptime' THEN value END)) END AS BIGINT), 1) AS up,
+         coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(max(CASE WHEN key = 'Questions' THEN value END)), '[+-]?[0-9]+')
+                                THEN trim(max(CASE WHEN key = 'Questions' THEN value END)) END AS BIGINT), 0) AS q,
+         coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(max(CASE WHEN key = 'Com_commit' THEN value END)), '[+-]?[0-9]+')
+                                THEN trim(max(CASE WHEN key = 'Com_commit' THEN value END)) END AS BIGINT), 0)
+       + coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim(max(CASE WHEN key = 'Com_rollback' THEN value END)), '[+-]?[0-9]+')
+                                THEN trim(max(CASE WHEN key = 'Com_rollback' THEN value END)) END AS BIGINT), 0) AS tx
+  FROM db_hosts h LEFT JOIN status s ON s.run_id = h.run_id AND s.host = h.host
+  GROUP BY 1, 2
+)
+SELECT run_id, host,
+       CASE WHEN up <> 0 THEN round(q / up, 2) END AS db_qps,
+       CASE WHEN up <> 0 THEN round(tx / up, 2) END AS db_tps,
+       up AS uptime_seconds,
+       CASE WHEN up // 86400 = 1 THEN '1 day, ' WHEN up // 86400 > 1 THEN CAST(up // 86400 AS VARCHAR) || ' days, '
+            ELSE '' END
+       || CAST((up % 86400) // 3600 AS VARCHAR) || ':' || lpad(CAST((up % 3600) // 60 AS VARCHAR), 2, '0')
+       || ':' || lpad(CAST(up % 60 AS VARCHAR), 2, '0') AS db_operating_time
+FROM w
+""".replace("\n, w AS", ", w AS", 1))
+
+DB_REPLICATION_SQL = _with_db("""
+, r AS (
+  SELECT s.run_id, s.host, s.row_no,
+         max(CASE WHEN key = 'Slave_IO_Running' THEN value END) AS io,
+         max(CASE WHEN key = 'Slave_SQL_Running' THEN value END) AS sq
+  FROM snapshots s JOIN db_hosts h ON h.run_id = s.run_id AND h.host = s.host
+  WHERE s.source = 'replica' GROUP BY 1, 2, 3
+)
+SELECT h.run_id, h.host, arg_min(r.io, r.row_no) AS db_slave_io_running,
+       arg_min(r.sq, r.row_no) AS db_slave_sql_running
+FROM db_hosts h LEFT JOIN r ON r.run_id = h.run_id AND r.host = h.host
+GROUP BY 1, 2
+""".replace("\n, r AS", ", r AS", 1))
+
+HOST_PORT_RANGES_SQL = ALL_CTE + ", ports AS (" + HOST_LISTENING_PORTS_SQL[len(ALL_CTE):] + """),
+islands AS (
+  SELECT run_id, host, min(port) AS lo, max(port) AS hi FROM (
+    SELECT run_id, host, port, port - row_number() OVER (PARTITION BY run_id, host ORDER BY port) AS grp
+    FROM ports) GROUP BY run_id, host, grp
+),
+ranges AS (
+  SELECT run_id, host,
+         string_agg(CASE WHEN lo = hi THEN CAST(lo AS VARCHAR) ELSE CAST(lo AS VARCHAR) || '-' || CAST(hi AS VARCHAR) END,
+                    ', ' ORDER BY lo) AS r
+  FROM islands GROUP BY 1, 2
+)
+SELECT pv.run_id, pv.host, CASE WHEN pv.sockets IS NOT NULL THEN coalesce(ranges.r, '') END AS expose_port
+FROM pv LEFT JOIN ranges ON ranges.run_id = pv.run_id AND ranges.host = pv.host
+"""
+
+FLEET_OVERVIEW_SQL = _with("""
+SELECT i.run_id, strftime(timezone('UTC', i.inspected_at), '%Y-%m-%d %H:%M:%S') AS inspect_datetime,
+       c.bastion_count, c.mysql_count, c.redis_count, c.other_count, c.total_count,
+       coalesce(l.machines, []) AS machines
+FROM inspections i
+JOIN (""" + MACHINE_ROLE_COUNTS_SQL[len(ALL_CTE):] + """) c ON c.run_id = i.run_id
+LEFT JOIN (
+  SELECT run_id, list({'machine_name': host, 'machine_type': type, 'machine_ip': ssh_ip,
+                       'machine_port': ssh_port_text, 'machine_username': ssh_username,
+                       'machine_valid': reason IS NULL} ORDER BY line_no) AS machines
+  FROM validated WHERE type IS NULL OR type <> 'VIRTUAL' GROUP BY 1) l ON l.run_id = i.run_id
+""")
+
+FINDINGS_BY_DEPLOYMENT_SQL = ALL_CTE + ", findings AS (" + HOST_FINDINGS_SQL[len(ALL_CTE):] + """)
+SELECT i.run_id, i.deployment, i.inspected_at,
+       CAST((SELECT count(*) FROM eligible e WHERE e.run_id = i.run_id AND e.section = 'os') AS BIGINT) AS hosts,
+       CAST((SELECT count(*) FROM findings f WHERE f.run_id = i.run_id AND f.level = 'critical') AS BIGINT) AS critical,
+       CAST((SELECT count(*) FROM findings f WHERE f.run_id = i.run_id AND f.level = 'normal') AS BIGINT) AS normal,
+       lag(CAST((SELECT count(*) FROM findings f WHERE f.run_id = i.run_id AND f.level = 'critical') AS BIGINT))
+         OVER (PARTITION BY i.deployment ORDER BY i.inspected_at, i.run_id) AS prev_critical
+FROM inspections i
+"""

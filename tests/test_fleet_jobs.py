@@ -30,6 +30,17 @@ NAMES = [
     "largest_tables",
     "cache_health",
     "host_findings",
+    "host_uptime",
+    "host_cpu",
+    "host_disks",
+    "replay_storage",
+    "component_log_sizes",
+    "container_status",
+    "db_throughput",
+    "db_replication",
+    "host_port_ranges",
+    "fleet_overview",
+    "findings_by_deployment",
 ]
 
 
@@ -38,3 +49,12 @@ NAMES = [
 def test_fleet_job_matches_sql(spark, request, tables, name):
     root = request.getfixturevalue(tables)
     assert_same(getattr(J, name)(spark, root), root, getattr(Q, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_load_report_matches_sql(spark, request, tables):
+    from gatelens.sources.loader import run_load_audit_exports
+    from gatelens.sources.loader_sql import LOAD_AUDIT_EXPORTS_SQL
+
+    root = request.getfixturevalue(tables)
+    assert_same(run_load_audit_exports(spark, root), root, LOAD_AUDIT_EXPORTS_SQL)
