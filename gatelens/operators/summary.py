@@ -90,6 +90,10 @@ def _login_parts(logins: DataFrame, as_of, accounts: DataFrame | None) -> list[D
     ok = logins.where(A.success()).select("id", norm_key("username").alias("u"), "datetime")
     by = [] if accounts is None else ["org_id"]
 
+    # Latest login per user needs no deduplication (a maximum ignores
+    # copies), so it aggregates map-side straight from the scan; only the
+    # per-day counts shuffle rows by id.  That costs a second, pruned scan
+    # of the login log, which is cheaper than shuffling every row twice.
     per_user = ok.where(F.col("u").isNotNull()).groupBy("u").agg(F.max("datetime").alias("last"))
     dedup = ok.dropDuplicates(["id"]).withColumn("day", utc_day("datetime"))
     if accounts is None:
