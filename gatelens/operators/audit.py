@@ -189,15 +189,17 @@ def rank_top(counts: DataFrame, key: str, n: str = "n", k: int | None = None) ->
 def top_platforms(assets: DataFrame, platforms: DataFrame, k: int = 3) -> DataFrame:
     """Platform names with the most assets.
 
-    Assets join platforms on platform_id (inner: NULL or retired platforms
-    drop out) and group by the platform *name*, since names repeat across
-    ids.  The join is left to Spark's size-checked broadcast choice: the
-    platform table is a small dimension, and a sort-merge join remains the
-    fallback if it ever is not.
+    Assets are first counted per platform_id (a map-side partial
+    aggregation), so the join sees one row per platform id however many
+    assets share one; then counts join platforms on the id (inner: NULL or
+    retired platforms drop out) and are summed per platform *name*, since
+    names repeat across ids.  The join itself is left to Spark's
+    size-checked broadcast choice, with a sort-merge join as the fallback.
     """
-    joined = assets.select("platform_id").join(
-        platforms.select(F.col("id").alias("platform_id"), "name"), "platform_id", "inner")
-    counts = joined.groupBy(norm_key("name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    per_id = (assets.where(F.col("platform_id").isNotNull())
+              .groupBy("platform_id").agg(F.count(F.lit(1)).alias("c")))
+    joined = per_id.join(platforms.select(F.col("id").alias("platform_id"), "name"), "platform_id", "inner")
+    counts = joined.groupBy(norm_key("name").alias("name")).agg(F.sum("c").alias("n"))
     return rank_top(counts, "name", k=k)
 
 
