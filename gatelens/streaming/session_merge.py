@@ -64,7 +64,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     else:
         merged = incoming
     merged = merged.checkpoint()
-    (merged.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows stay hash-partitioned by id, so a day holding most of a batch is
+    # still written by many tasks; each task writes one file per day it holds.
+    (merged.sortWithinPartitions(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(target))
 
 
