@@ -7,6 +7,8 @@ picks what it needs, so Spark only plans and scans what that job uses.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.operators import datastores as D
@@ -47,8 +49,9 @@ class Fleet:
             "eligible": I.eligible_hosts(self.validated()),
             "settings": I.deployment_settings(self.inspections, I.resolve_config(lines)),
         }
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{home}/{name}")
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            list(pool.map(lambda kv: kv[1].write.mode("overwrite").parquet(f"{home}/{kv[0]}"),
+                          frames.items()))
         read = {name: self.spark.read.parquet(f"{home}/{name}") for name in frames}
         self.host_probes, self.snapshots = read["host_probes"], read["snapshots"]
         self._eligible, self._settings = read["eligible"], read["settings"]

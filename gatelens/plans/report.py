@@ -165,7 +165,7 @@ def run_host_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fleet_health_tables(spark: SparkSession, root: str, output: str | None = None,
-                            parallel_writes: int = 4) -> DataFrame:
+                            parallel_writes: int = 8) -> DataFrame:
     """Write every per-host health table of every run under `output`, one
     Parquet table each, sorted by (run_id, host) so lookups of one run skip
     row groups.  The probe captures are deduplicated and cleaned once into a

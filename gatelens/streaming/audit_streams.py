@@ -93,31 +93,32 @@ def run_to_changelog(stream: DataFrame, checkpoint: str, output: str) -> None:
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Stable checkpoint/output folder of one job over one source, under the
-    shared work folder, so a re-run resumes from its checkpoint."""
+    shared work folder, so a re-run resumes from its checkpoint.  Jobs take
+    an explicit `home` to start from scratch instead."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/streams/{name}-{tag}"
 
 
-def streaming_daily_logins(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_logins(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the login export under `root` and return the per-day table."""
-    home = stream_home(spark, "daily_logins", root)
+    home = home or stream_home(spark, "daily_logins", root)
     run_to_changelog(daily_logins_stream(read_export_stream(spark, root, "login_log", "login_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
     return read_latest(spark, f"{home}/table", ["day"]).orderBy("day")
 
 
-def streaming_open_sessions(spark: SparkSession, root: str) -> DataFrame:
+def streaming_open_sessions(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the session export under `root` and return open sessions per asset."""
-    home = stream_home(spark, "open_sessions", root)
+    home = home or stream_home(spark, "open_sessions", root)
     run_to_changelog(open_sessions_stream(read_export_stream(spark, root, "session_log", "session_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
     return read_latest(spark, f"{home}/table", ["asset"])
 
 
-def streaming_dangerous_commands(spark: SparkSession, root: str) -> DataFrame:
+def streaming_dangerous_commands(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the command export under `root` and return dangerous commands
     per user and hour."""
-    home = stream_home(spark, "dangerous_commands", root)
+    home = home or stream_home(spark, "dangerous_commands", root)
     run_to_changelog(dangerous_commands_stream(read_export_stream(spark, root, "command_log", "command_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
     return read_latest(spark, f"{home}/table", ["user", "hour"])

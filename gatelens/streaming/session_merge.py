@@ -86,10 +86,10 @@ def run_session_merge(spark: SparkSession, source_dir: str, target: str, checkpo
     q.awaitTermination()
 
 
-def incremental_session_merge(spark: SparkSession, root: str) -> DataFrame:
+def incremental_session_merge(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Merge the session export under `root` into a session table in the
     shared work folder and return the table."""
-    home = stream_home(spark, "session_merge", root)
+    home = home or stream_home(spark, "session_merge", root)
     run_session_merge(spark, root, os.path.join(home, "table"), os.path.join(home, "checkpoint"),
                       "session_log.parquet")
     return read_sessions(spark, os.path.join(home, "table"))
