@@ -15,15 +15,19 @@ from gatelens.sources.schemas import AUDIT_SCHEMAS, FLEET_SCHEMAS
 ALL_SCHEMAS = {**AUDIT_SCHEMAS, **FLEET_SCHEMAS}
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one audit or fleet table from `root` with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one audit or fleet table from `root` with its declared schema.
+
+    `fmt` is any file source Spark reads with a schema: Parquet (the
+    default), ORC, or JSON lines (``<table>.json``), e.g. for probe captures
+    shipped as JSON."""
     if name not in ALL_SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
-    return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(ALL_SCHEMAS[name]).format(fmt).load(table_path(root, name, fmt))
 
 
 class Tables:

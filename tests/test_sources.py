@@ -47,3 +47,14 @@ def test_report_written_per_run_and_rewritten_in_place(spark):
     text = open([os.path.join(dp, f) for dp, _, fs in os.walk(out + "_json") for f in fs
                  if f.endswith(".json") and "r1" in dp][0]).read()
     assert '"note":null' in text
+
+
+def test_json_captures_read_like_parquet(spark, sf001):
+    from gatelens.operators.probes import read_probes
+    from gatelens.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="gatelens-src-")
+    read_table(spark, sf001, "host_probes").write.json(os.path.join(out, "host_probes.json"))
+    a = sorted(tuple(r) for r in read_probes(read_table(spark, out, "host_probes", fmt="json")).collect())
+    b = sorted(tuple(r) for r in read_probes(read_table(spark, sf001, "host_probes")).collect())
+    assert a == b
