@@ -32,6 +32,7 @@ class Fleet:
         self.snapshots = read_table(spark, root, "snapshots")
         self._eligible: DataFrame | None = None
         self._settings: DataFrame | None = None
+        self._wide_os: DataFrame | None = None
 
     def materialize(self) -> "Fleet":
         """Write the deduplicated captures and the small shared frames
@@ -55,6 +56,11 @@ class Fleet:
         read = {name: self.spark.read.parquet(f"{home}/{name}") for name in frames}
         self.host_probes, self.snapshots = read["host_probes"], read["snapshots"]
         self._eligible, self._settings = read["eligible"], read["settings"]
+        # The per-host pivot of all OS probes feeds most host tables; it is
+        # written once so each of them reads a small table instead of
+        # re-pivoting the captures.
+        self.wide("os", H.OS_PROBES).write.mode("overwrite").parquet(f"{home}/wide_os")
+        self._wide_os = self.spark.read.parquet(f"{home}/wide_os")
         return self
 
     @property
@@ -86,6 +92,8 @@ class Fleet:
 
     def wide(self, section: str, names: list[str]) -> DataFrame:
         """Eligible hosts of `section` with one column per named probe."""
+        if section == "os" and self._wide_os is not None and set(names) <= set(H.OS_PROBES):
+            return self._wide_os.select("run_id", "host", *names)
         return P.pivot_probes(P.probe_values(self.host_probes, names), self.hosts(section), names)
 
     @property
