@@ -281,3 +281,52 @@ def daily_sessions(sessions: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> D
     cut = day_cutoff(as_of, days - 1)
     rows = sessions.where(F.col("date_start") >= F.lit(cut))
     return daily_counts(rows, "date_start").orderBy("day")
+
+
+# --- failed login bursts ------------------------------------------------------
+
+def failed_login_bursts(logins: DataFrame, window_seconds: int = 600, threshold: int = 5,
+                        key: str = "username") -> DataFrame:
+    """Keys with at least `threshold` failed logins inside some span of
+    `window_seconds`: the typical sign of password guessing.
+
+    A failed login (status 0) *alerts* when the failed logins of its key in
+    the closed interval [t - window, t] number `threshold` or more, itself
+    included.  One row per key with an alert: key, failed_logins (all
+    failed logins of the key), burst_logins (the alerting ones),
+    peak_in_window (the most failed logins in any such interval) and the
+    first and last alert times.  `key` is ``username`` (compared like every
+    user name, see `norm_key`) or ``ip``; rows without a key are not
+    attributed.  Copies of a login count once.
+
+    The sliding count is a range window, but not one per key: a key holding
+    a third of all rows would then be sorted in one task.  Time is cut into
+    buckets one window wide and each login is also copied into the next
+    bucket as look-back.  The window runs per (key, bucket), so a login
+    sees every row of its interval (the interval spans at most its own and
+    the previous bucket), and one task holds at most two windows of one
+    key's failures, whatever the key's share of the log.
+    """
+    w_us = int(window_seconds) * 1_000_000
+    k = norm_key(key) if key == "username" else F.col(key)
+    failed = (logins.where((F.col("status") == 0) & F.col("datetime").isNotNull())
+              .select("id", k.alias(key), "datetime")
+              .where(F.col(key).isNotNull())
+              .dropDuplicates(["id"])
+              .withColumn("t", F.unix_micros("datetime")))
+    bucket = F.expr(f"(t - pmod(t, {w_us})) div {w_us}")
+    placed = failed.select(key, "datetime", "t", F.inline(F.array(
+        F.struct(F.lit(True).alias("own"), bucket.alias("bucket")),
+        F.struct(F.lit(False).alias("own"), (bucket + 1).alias("bucket")))))
+    win = Window.partitionBy(key, "bucket").orderBy("t").rangeBetween(-w_us, 0)
+    counted = (placed.withColumn("n", F.count(F.lit(1)).over(win))
+               .where(F.col("own")))
+    alert = F.col("n") >= threshold
+    per_key = counted.groupBy(key).agg(
+        F.count(F.lit(1)).alias("failed_logins"),
+        F.count_if(alert).alias("burst_logins"),
+        F.max("n").alias("peak_in_window"),
+        F.min(F.when(alert, F.col("datetime"))).alias("first_burst_at"),
+        F.max(F.when(alert, F.col("datetime"))).alias("last_burst_at"))
+    return (per_key.where(F.col("burst_logins") > 0)
+            .orderBy(F.col("peak_in_window").desc(), F.col("first_burst_at"), F.col(key)))

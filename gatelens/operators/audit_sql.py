@@ -136,3 +136,24 @@ SELECT lower(rtrim(protocol)) AS name, CAST(count(DISTINCT id) AS BIGINT) AS val
 FROM session_log WHERE date_start >= TIMESTAMPTZ '2024-10-01 00:00:00+00'
 GROUP BY 1 ORDER BY value DESC, name ASC NULLS LAST
 """
+
+# Failed logins per user name within 600 seconds, alerting at 5, stated by
+# pairing every failed login with the earlier ones of the same user.
+FAILED_LOGIN_BURSTS_SQL = """
+WITH failed AS (
+  SELECT DISTINCT ON (id) id, lower(rtrim(username)) AS username, datetime
+  FROM login_log WHERE status = 0 AND datetime IS NOT NULL AND username IS NOT NULL),
+counted AS (
+  SELECT a.id, a.username, a.datetime, count(*) AS n
+  FROM failed a JOIN failed b ON a.username = b.username
+   AND b.datetime BETWEEN a.datetime - INTERVAL 600 SECOND AND a.datetime
+  GROUP BY a.id, a.username, a.datetime)
+SELECT username,
+       CAST(count(*) AS BIGINT) AS failed_logins,
+       CAST(count(*) FILTER (WHERE n >= 5) AS BIGINT) AS burst_logins,
+       CAST(max(n) AS BIGINT) AS peak_in_window,
+       min(datetime) FILTER (WHERE n >= 5) AS first_burst_at,
+       max(datetime) FILTER (WHERE n >= 5) AS last_burst_at
+FROM counted GROUP BY username HAVING count(*) FILTER (WHERE n >= 5) > 0
+ORDER BY peak_in_window DESC, first_burst_at, username
+"""

@@ -117,3 +117,8 @@ def top_active_assets(spark: SparkSession, root: str, as_of=AS_OF, months: int =
 
 def protocol_distribution(spark: SparkSession, root: str, as_of=AS_OF, months: int = 3) -> DataFrame:
     return A.protocol_distribution(read_table(spark, root, "session_log"), as_of, months)
+
+
+def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """User names with 5 or more failed logins within 10 minutes."""
+    return A.failed_login_bursts(read_table(spark, root, "login_log"), window_seconds=600, threshold=5)

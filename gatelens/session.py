@@ -44,7 +44,9 @@ def work_dir(spark: SparkSession) -> str:
     every executor can reach; otherwise the checkpoint folder already set on
     the context.  Only where neither is set (a local session, as in tests)
     a fresh folder is made and registered as the checkpoint folder, so
-    ``DataFrame.checkpoint()`` works too.
+    ``DataFrame.checkpoint()`` works too.  A non-local session with neither
+    set is an error: a machine-local folder would not be reachable by the
+    other executors, nor survive the loss of this one.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
@@ -53,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(d)
         return d.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = os.environ.get("TMPDIR", tempfile.gettempdir())
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="gatelens-", dir=base))
     return sc.getCheckpointDir().rstrip("/")
