@@ -80,17 +80,21 @@ def login_users(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1,
 
 
 def approx_login_users(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
-                       rsd: float = 0.007) -> DataFrame:
-    """HyperLogLog++ estimate of `login_users` for very large login logs.
-
-    Each task keeps a fixed-size sketch (2^15 registers at the default
-    relative standard deviation of 0.7%, so a 2% error is about three
-    standard deviations) and only sketches are shuffled, so memory does not
-    grow with the number of users.
+                       lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of `login_users` for very large login logs.
+
+    Each task builds a DataSketches HLL sketch of 2^lg_config_k buckets
+    (the default 16 gives a relative standard error of about 0.4%, so a 2%
+    error is about five standard errors); only the fixed-size sketches
+    are shuffled and merged, so memory does not grow with the number of
+    users.  Small inputs stay in the sketch's exact list mode.  The sketch
+    is one binary value, which keeps the aggregate in generated code (a
+    HyperLogLog++ buffer of this precision would not be).
     """
     cut = month_cutoff(as_of, months)
     rows = logins.where(success() & (F.col("datetime") > F.lit(cut)) & F.col("username").isNotNull())
-    return rows.agg(F.approx_count_distinct(norm_key("username"), rsd).cast("double").alias("n"))
+    sketch = F.hll_sketch_agg(norm_key("username"), lg_config_k)
+    return rows.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n"))
 
 
 def session_count(sessions: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1) -> DataFrame:

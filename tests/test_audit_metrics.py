@@ -52,3 +52,21 @@ def test_one_month_never_exceeds_three_months(spark, odd):
     assert J.login_users_1m(spark, odd).first().n <= J.login_users_3m(spark, odd).first().n
     assert J.session_count_1m(spark, odd).first().n <= J.session_count_3m(spark, odd).first().n
     assert J.upload_count_1m(spark, odd).first().n <= J.upload_count_3m(spark, odd).first().n
+
+
+def test_approx_login_users_within_two_percent_past_exact_mode(spark):
+    """200,000 made-up user names, each logging in twice under two
+    spellings, are far beyond the sketch's exact list mode."""
+    from pyspark.sql import functions as F
+
+    from gatelens.operators import audit as A
+
+    ids = spark.range(0, 400_000, numPartitions=8)
+    logins = ids.select(
+        F.when(F.col("id") % 2 == 0, F.concat(F.lit("User"), (F.col("id") / 2).cast("long").cast("string")))
+        .otherwise(F.concat(F.lit("user"), ((F.col("id") - 1) / 2).cast("long").cast("string"), F.lit("  ")))
+        .alias("username"),
+        F.lit(1).alias("status"),
+        F.lit("2024-12-15 10:00:00").cast("timestamp").alias("datetime"))
+    n = A.approx_login_users(logins).first().n
+    assert abs(n - 200_000) <= 0.02 * 200_000
