@@ -334,3 +334,31 @@ def failed_login_bursts(logins: DataFrame, window_seconds: int = 600, threshold:
         F.max(F.when(alert, F.col("datetime"))).alias("last_burst_at"))
     return (per_key.where(F.col("burst_logins") > 0)
             .orderBy(F.col("peak_in_window").desc(), F.col("first_burst_at"), F.col(key)))
+
+
+# --- dormant accounts -----------------------------------------------------------
+
+def dormant_accounts(users: DataFrame, logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1) -> DataFrame:
+    """Active accounts of people (not service accounts) with no successful
+    login strictly after M(months): candidates for disabling.
+
+    One row per such account: id, username, org_id, source, date_joined and
+    last_seen, the latest successful login in the log at any time (NULL
+    when the log has none).  Accounts and log rows meet on the user name
+    compared as everywhere else (`norm_key`).
+
+    The log is reduced to one row per user name (its latest successful
+    login) by a partial aggregation before anything is shuffled, so the
+    join sees at most one log row per account name however active a user
+    is; Spark picks a broadcast or a sort-merge join from the measured
+    sizes.
+    """
+    cut = F.lit(month_cutoff(as_of, months))
+    seen = (logins.where(success() & F.col("username").isNotNull())
+            .groupBy(norm_key("username").alias("u")).agg(F.max("datetime").alias("last_seen")))
+    people = (users.where(F.col("is_active") & (F.col("is_service_account") == 0))
+              .select("id", "username", "org_id", "source", "date_joined",
+                      norm_key("username").alias("u")))
+    joined = people.join(seen, "u", "left")
+    return (joined.where(F.col("last_seen").isNull() | (F.col("last_seen") <= cut))
+            .select("id", "username", "org_id", "source", "date_joined", "last_seen"))

@@ -157,3 +157,13 @@ SELECT username,
 FROM counted GROUP BY username HAVING count(*) FILTER (WHERE n >= 5) > 0
 ORDER BY peak_in_window DESC, first_burst_at, username
 """
+
+DORMANT_ACCOUNTS_SQL = """
+WITH seen AS (
+  SELECT lower(rtrim(username)) AS u, max(datetime) AS last_seen
+  FROM login_log WHERE status = 1 AND username IS NOT NULL GROUP BY 1)
+SELECT a.id, a.username, a.org_id, a.source, a.date_joined, s.last_seen
+FROM user_accounts a LEFT JOIN seen s ON lower(rtrim(a.username)) = s.u
+WHERE a.is_active AND a.is_service_account = 0
+  AND (s.last_seen IS NULL OR s.last_seen <= TIMESTAMPTZ '2024-12-01 00:00:00+00')
+"""

@@ -122,3 +122,9 @@ def protocol_distribution(spark: SparkSession, root: str, as_of=AS_OF, months: i
 def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
     """User names with 5 or more failed logins within 10 minutes."""
     return A.failed_login_bursts(read_table(spark, root, "login_log"), window_seconds=600, threshold=5)
+
+
+def dormant_accounts(spark: SparkSession, root: str, as_of=AS_OF, months: int = 1) -> DataFrame:
+    """Active personal accounts without a successful login in the last month."""
+    return A.dormant_accounts(read_table(spark, root, "user_accounts"), read_table(spark, root, "login_log"),
+                              as_of, months)

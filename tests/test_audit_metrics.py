@@ -32,6 +32,8 @@ CASES = [
     ("top_active_users", Q.TOP_ACTIVE_USERS_SQL, True),
     ("top_active_assets", Q.TOP_ACTIVE_ASSETS_SQL, True),
     ("protocol_distribution", Q.PROTOCOL_DISTRIBUTION_SQL, True),
+    ("failed_login_bursts", Q.FAILED_LOGIN_BURSTS_SQL, True),
+    ("dormant_accounts", Q.DORMANT_ACCOUNTS_SQL, False),
 ]
 
 
