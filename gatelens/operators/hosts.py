@@ -3,15 +3,15 @@
 Each function takes the per-host pivot of probe values (see
 `gatelens.operators.probes.pivot_probes`: one row per eligible host, one
 text column per probe) and parses the text with array and regex functions
-inside the row: no Python, no shuffle.  Only the port jobs, which count
-lines across a host's output, aggregate by (run_id, host, port).
+inside the row: no Python, no shuffle.  Only `host_listening_ports`, which
+counts the lines giving each port, aggregates by (run_id, host, port).
 
 A failed or absent probe gives NULL facts unless stated otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.functions.text import blank_fields, lines_of, strip_ws
@@ -147,6 +147,24 @@ def host_disks(wide: DataFrame) -> DataFrame:
                          "file_available", "file_usage_rate", "file_mount"])]))
 
 
+DISK_FIELDS = ["file_system", "file_type", "file_size", "file_used", "file_available",
+               "file_usage_rate", "file_mount"]
+
+
+def disk_list_column() -> Column:
+    """`host_disks` of one host as an array of structs in line order, built
+    inside the row (a host's listing is bounded by its own capture, so no
+    grouping is needed).  NULL when the capture failed or lists no real
+    file system."""
+    numbered = F.transform(lines_of(F.col("disks")), lambda line, i: F.struct(
+        (i + 1).alias("line_no"), line.alias("line")))
+    body = F.filter(numbered, lambda x: (x["line_no"] > 1) & (strip_ws(x["line"]) != ""))
+    split = F.transform(body, lambda x: blank_fields(x["line"], 7))
+    real = F.filter(split, lambda f: ~F.coalesce(_field(f, 2).isin(PSEUDO_FS), F.lit(False)))
+    disks = F.transform(real, lambda f: F.struct(*[_field(f, i + 1).alias(n) for i, n in enumerate(DISK_FIELDS)]))
+    return F.when(F.size(disks) > 0, disks)
+
+
 # A unit status line reporting the unit as running.
 ACTIVE_PATTERN = r"(?m)Active:[ \t]+active\b"
 
@@ -184,22 +202,46 @@ def host_listening_ports(wide: DataFrame, min_bindings: int = 1) -> DataFrame:
             .where(F.col("bindings") >= min_bindings))
 
 
-def host_port_ranges(wide: DataFrame, ports: DataFrame) -> DataFrame:
+def listening_port_array(min_bindings: int = 1) -> Column:
+    """The sorted distinct ports `host_listening_ports` finds in one host's
+    sockets capture, as an int array built inside the row."""
+    lines = F.filter(lines_of(F.col("sockets")), lambda x, i: i > 0)
+    listen = F.filter(lines, lambda x: F.coalesce(_field(blank_fields(x), 2) == "LISTEN", F.lit(False)))
+
+    def port_of(line: Column) -> Column:
+        t = F.substring_index(_field(blank_fields(line), 5), ":", -1)
+        return F.when(t.rlike(r"^[0-9]{1,5}$"), t.cast("int"))
+
+    ports = F.filter(F.transform(listen, port_of), lambda p: p.isNotNull() & p.between(0, 65535))
+    distinct = F.array_sort(F.array_distinct(ports))
+    if min_bindings <= 1:
+        return distinct
+    return F.filter(distinct, lambda p: F.size(F.filter(ports, lambda q: q == p)) >= min_bindings)
+
+
+def port_ranges_column(min_bindings: int = 1) -> Column:
     """Listening ports merged into ranges: '22, 80-82, 8080'.  '' when the
     host listens on nothing, NULL when its sockets capture is absent or
-    failed.  Consecutive ports are found as gaps and islands: within a host,
-    port minus its rank is constant along a run of consecutive ports."""
-    w = Window.partitionBy(*HK).orderBy("port")
-    islands = (ports.withColumn("grp", F.col("port") - F.row_number().over(w))
-               .groupBy(*HK, "grp").agg(F.min("port").alias("lo"), F.max("port").alias("hi")))
-    text = F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("lo", "hi"))),
-        lambda r: F.when(r["lo"] == r["hi"], r["lo"].cast("string"))
-        .otherwise(F.concat(r["lo"].cast("string"), F.lit("-"), r["hi"].cast("string")))), ", ")
-    ranges = islands.groupBy(*HK).agg(text.alias("ranges"))
-    return (wide.select(*HK, F.col("sockets").isNotNull().alias("captured"))
-            .join(ranges, HK, "left")
-            .select(*HK, F.when(F.col("captured"), F.coalesce("ranges", F.lit(""))).alias("expose_port")))
+    failed.  The sorted ports are folded left to right, extending the last
+    range while the next port follows it, all inside the row."""
+    empty = F.array().cast("array<struct<lo:int,hi:int>>")
+
+    def step(acc: Column, p: Column) -> Column:
+        last = F.try_element_at(acc, F.lit(-1))
+        extend = F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(last["lo"].alias("lo"), p.alias("hi"))))
+        start = F.concat(acc, F.array(F.struct(p.alias("lo"), p.alias("hi"))))
+        return F.when((F.size(acc) > 0) & (last["hi"] == p - 1), extend).otherwise(start)
+
+    ranges = F.aggregate(listening_port_array(min_bindings), empty, step)
+    text = F.array_join(F.transform(ranges, lambda r: F.when(r["lo"] == r["hi"], r["lo"].cast("string"))
+                                    .otherwise(F.concat(r["lo"].cast("string"), F.lit("-"), r["hi"].cast("string")))),
+                        ", ")
+    return F.when(F.col("sockets").isNotNull(), text)
+
+
+def host_port_ranges(wide: DataFrame, min_bindings: int = 1) -> DataFrame:
+    """`port_ranges_column` of every host, as ``expose_port``."""
+    return wide.select(*HK, port_ranges_column(min_bindings).alias("expose_port"))
 
 
 def zombie_columns() -> list[Column]:

@@ -187,8 +187,7 @@ def host_listening_ports(spark: SparkSession, root: str, min_bindings: int = 1)
 
 
 def host_port_ranges(spark: SparkSession, root: str, min_bindings: int = 1) -> DataFrame:
-    wide = Fleet(spark, root).wide("os", ["sockets"])
-    return H.host_port_ranges(wide, H.host_listening_ports(wide, min_bindings))
+    return H.host_port_ranges(Fleet(spark, root).wide("os", ["sockets"]), min_bindings)
 
 
 def host_zombies(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ def host_sections(f: Fleet, min_bindings: int = 1) -> dict[str, DataFrame]:
         "host_disks": H.host_disks(wide_os),
         "host_security_flags": H.host_security_flags(wide_os),
         "host_listening_ports": ports,
-        "host_port_ranges": H.host_port_ranges(wide_os, ports),
+        "host_port_ranges": H.host_port_ranges(wide_os, min_bindings),
         "host_zombies": H.host_zombies(wide_os),
         "replay_storage": V.replay_storage(dirs, service, f.paths),
         "component_log_sizes": V.component_log_sizes(dirs, service, f.paths),
@@ -77,14 +77,14 @@ def host_report(f: Fleet) -> DataFrame:
     disks, containers and largest tables nested as arrays.
 
     Row-local facts of one section come from one projection of that
-    section's probe pivot, so the record needs one join per section source
-    rather than one per fact."""
+    section's probe pivot (the disk listing and port ranges included, as
+    arrays built inside the row), so the record needs one join per section
+    source rather than one per fact."""
     wide_os = f.wide("os", H.OS_PROBES)
     os_facts = wide_os.select(*HK, *H.identity_columns(), *H.uptime_columns(), *H.cpu_columns(),
-                              *H.memory_columns(), *H.security_columns(), *H.zombie_columns())
-    ports = H.host_listening_ports(wide_os)
-    disk_fields = ["file_system", "file_type", "file_size", "file_used", "file_available",
-                   "file_usage_rate", "file_mount"]
+                              *H.memory_columns(), *H.security_columns(), *H.zombie_columns(),
+                              H.port_ranges_column().alias("expose_port"),
+                              H.disk_list_column().alias("disk_info_list"))
     container_fields = ["service_name", "service_status", "service_port"]
     table_fields = ["table_name", "table_record", "table_size"]
     service, db, cache = f.hosts("service"), f.hosts("db"), f.hosts("cache")
@@ -96,8 +96,6 @@ def host_report(f: Fleet) -> DataFrame:
              .select(*HK, F.col("host").alias("machine_name"), F.col("type").alias("machine_type")))
     parts = [
         os_facts,
-        H.host_port_ranges(wide_os, ports),
-        _nest(H.host_disks(wide_os), "line_no", disk_fields, "disk_info_list"),
         V.replay_storage(dirs, service, f.paths),
         V.component_log_sizes(dirs, service, f.paths),
         _nest(V.container_status(f.wide("service", ["containers"])).where(F.col("line_no").isNotNull()),

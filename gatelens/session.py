@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and skewed join partitions are
-# split.  Session time zone is UTC so displayed times read as UTC.
+# split.  Session time zone is UTC so displayed times read as UTC.  The
+# report jobs build plans of several hundred expressions; recording the
+# Python call site of each (for error messages) costs several JVM round
+# trips per expression, so it is off.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -58,3 +58,22 @@ def test_load_report_matches_sql(spark, request, tables):
 
     root = request.getfixturevalue(tables)
     assert_same(run_load_audit_exports(spark, root), root, LOAD_AUDIT_EXPORTS_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_in_row_disk_and_port_lists_match_row_jobs(spark, request, tables):
+    """The report builds a host's disk listing and listening ports inside
+    its row; they must equal the row-per-mount and row-per-port jobs."""
+    from pyspark.sql import functions as F
+
+    from gatelens.operators import hosts as H
+    from gatelens.plans.fleet_jobs import Fleet
+
+    wide = Fleet(spark, request.getfixturevalue(tables)).wide("os", H.OS_PROBES)
+    listed = wide.select("run_id", "host", F.inline(H.disk_list_column()))
+    rows = H.host_disks(wide).drop("line_no")
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, rows.collect()))
+    for k in (1, 2):
+        in_row = wide.select("run_id", "host", F.explode(H.listening_port_array(k)).alias("port"))
+        per_port = H.host_listening_ports(wide, k).select("run_id", "host", "port")
+        assert sorted(map(tuple, in_row.collect())) == sorted(map(tuple, per_port.collect()))

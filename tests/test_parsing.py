@@ -108,6 +108,11 @@ def test_disks_keep_mount_blanks_and_skip_pseudo(spark):
     rows = H.host_disks(wide(spark, disks=df)).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [4, 5]
     assert rows[0].file_mount == "/mnt/backup disk" and rows[1].file_used is None
+    nested = H.disk_list_column()
+    listed = wide(spark, disks=df).select(nested.alias("d")).first().d
+    assert [tuple(x) for x in listed] == [tuple(r)[3:] for r in rows]
+    assert wide(spark, disks=None).select(nested.alias("d")).first().d is None
+    assert wide(spark, disks="Filesystem Type\ntmpfs tmpfs 1G").select(nested.alias("d")).first().d is None
 
 
 @settings(max_examples=15, deadline=None)
@@ -116,7 +121,7 @@ def test_port_ranges_expand_back_to_ports(spark, ports):
     lines = ["Netid State Recv-Q Send-Q Local Peer"] + [
         f"tcp LISTEN 0 128 0.0.0.0:{p} 0.0.0.0:*" for p in sorted(ports)] + ["udp UNCONN 0 0 *:53 *:*"]
     w = wide(spark, sockets="\n".join(lines))
-    text = H.host_port_ranges(w, H.host_listening_ports(w)).first().expose_port
+    text = H.host_port_ranges(w).first().expose_port
     back = set()
     for item in filter(None, text.split(", ")):
         lo, _, hi = item.partition("-")
@@ -133,8 +138,9 @@ def test_port_filters(spark):
     got = {(r.port, r.bindings) for r in H.host_listening_ports(w).collect()}
     assert got == {(22, 2), (631, 1)}
     assert {r.port for r in H.host_listening_ports(w, min_bindings=2).collect()} == {22}
-    assert H.host_port_ranges(wide(spark, sockets=None), H.host_listening_ports(
-        wide(spark, sockets=None))).first().expose_port is None
+    assert H.host_port_ranges(w, min_bindings=2).first().expose_port == "22"
+    assert H.host_port_ranges(wide(spark, sockets=None)).first().expose_port is None
+    assert H.host_port_ranges(wide(spark, sockets="Netid State\nudp UNCONN 0 0 *:53 *:*")).first().expose_port == ""
 
 
 def test_flags_and_zombies(spark):
