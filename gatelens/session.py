@@ -14,9 +14,14 @@ from pyspark.sql import SparkSession
 # split.  Session time zone is UTC so displayed times read as UTC.  The
 # report jobs build plans of several hundred expressions; recording the
 # Python call site of each (for error messages) costs several JVM round
-# trips per expression, so it is off.
+# trips per expression, so it is off.  Streaming state (ids seen, open
+# sessions, window counts) lives in RocksDB off the JVM heap, and each
+# micro-batch checkpoints only its changes, so state can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

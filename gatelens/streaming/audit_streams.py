@@ -64,7 +64,9 @@ def open_sessions_stream(sessions: DataFrame) -> DataFrame:
 
     Only rows of unfinished sessions enter the deduplication state, which
     is keyed by session id and has no event-time bound (a session can stay
-    open for weeks); at scale it belongs in the RocksDB state store."""
+    open for weeks), so it grows with the number of sessions ever opened;
+    the recommended session settings keep it in the RocksDB state store,
+    on disk rather than on the JVM heap."""
     opened = (sessions.where(F.col("is_finished") == 0)
               .select("id", asset_key().alias("asset"), "date_start")
               .dropDuplicates(["id"]))
