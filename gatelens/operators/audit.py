@@ -362,3 +362,43 @@ def dormant_accounts(users: DataFrame, logins: DataFrame, as_of=DEFAULT_AS_OF, m
     joined = people.join(seen, "u", "left")
     return (joined.where(F.col("last_seen").isNull() | (F.col("last_seen") <= cut))
             .select("id", "username", "org_id", "source", "date_joined", "last_seen"))
+
+
+# --- new login locations ----------------------------------------------------------
+
+def new_login_locations(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1,
+                        location: str = "city") -> DataFrame:
+    """Successful logins strictly after M(months) from a location (`city`
+    by default, or `ip`) the user had never logged in from until then.
+
+    Only users with successful logins on or before M(months) are judged: a
+    brand-new user has no history to differ from.  One row per user and
+    new location: username (compared as everywhere, see `norm_key`), the
+    location, first_seen (its first successful login), logins (distinct
+    successful logins from it since), recent_logins (the user's successful
+    logins since M(months) from anywhere) and known_locations (how many
+    locations the user had used before).  Rows without a user name or a
+    location are not judged.
+
+    Everything is grouped, never windowed per user: logins are
+    deduplicated by id (a uniform shuffle), folded per (user, location)
+    with a partial aggregation, and the per-user history is one more
+    aggregation of those pairs, joined back on the user.  A user holding a
+    third of the log is combined inside each task before any shuffle.
+    """
+    cut = F.lit(month_cutoff(as_of, months))
+    ok = (logins.where(success() & F.col("username").isNotNull() & F.col(location).isNotNull())
+          .select("id", norm_key("username").alias("username"), F.col(location).alias(location), "datetime")
+          .dropDuplicates(["id"]))
+    pairs = ok.groupBy("username", location).agg(
+        F.min("datetime").alias("first_seen"),
+        F.count_if(F.col("datetime") > cut).alias("logins"))
+    # Both sides read the same `pairs`, so Spark shuffles the log once and
+    # reuses that exchange for the per-user history.
+    history = (pairs.groupBy("username")
+               .agg(F.count_if(F.col("first_seen") <= cut).alias("known_locations"),
+                    F.sum("logins").alias("recent_logins"))
+               .where(F.col("known_locations") > 0))
+    fresh = pairs.where(F.col("first_seen") > cut)
+    return fresh.join(history, "username", "inner").select(
+        "username", location, "first_seen", "logins", "recent_logins", "known_locations")

@@ -167,3 +167,19 @@ FROM user_accounts a LEFT JOIN seen s ON lower(rtrim(a.username)) = s.u
 WHERE a.is_active AND a.is_service_account = 0
   AND (s.last_seen IS NULL OR s.last_seen <= TIMESTAMPTZ '2024-12-01 00:00:00+00')
 """
+
+NEW_LOGIN_LOCATIONS_SQL = """
+WITH ok AS (
+  SELECT DISTINCT ON (id) id, lower(rtrim(username)) AS username, city, datetime
+  FROM login_log WHERE status = 1 AND username IS NOT NULL AND city IS NOT NULL),
+pairs AS (
+  SELECT username, city, min(datetime) AS first_seen,
+         CAST(count(*) FILTER (WHERE datetime > TIMESTAMPTZ '2024-12-01 00:00:00+00') AS BIGINT) AS logins
+  FROM ok GROUP BY 1, 2)
+SELECT p.username, p.city, p.first_seen, p.logins, h.recent_logins, h.known_locations
+FROM pairs p JOIN (
+  SELECT username, CAST(sum(logins) AS BIGINT) AS recent_logins,
+         CAST(count(*) FILTER (WHERE first_seen <= TIMESTAMPTZ '2024-12-01 00:00:00+00') AS BIGINT) AS known_locations
+  FROM pairs GROUP BY 1 HAVING known_locations > 0) h USING (username)
+WHERE p.first_seen > TIMESTAMPTZ '2024-12-01 00:00:00+00'
+"""

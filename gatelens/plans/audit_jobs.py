@@ -128,3 +128,8 @@ def dormant_accounts(spark: SparkSession, root: str, as_of=AS_OF, months: int =
     """Active personal accounts without a successful login in the last month."""
     return A.dormant_accounts(read_table(spark, root, "user_accounts"), read_table(spark, root, "login_log"),
                               as_of, months)
+
+
+def new_login_locations(spark: SparkSession, root: str, as_of=AS_OF, months: int = 1) -> DataFrame:
+    """Users logging in during the last month from a city they never used before."""
+    return A.new_login_locations(read_table(spark, root, "login_log"), as_of, months)

@@ -34,6 +34,7 @@ CASES = [
     ("protocol_distribution", Q.PROTOCOL_DISTRIBUTION_SQL, True),
     ("failed_login_bursts", Q.FAILED_LOGIN_BURSTS_SQL, True),
     ("dormant_accounts", Q.DORMANT_ACCOUNTS_SQL, False),
+    ("new_login_locations", Q.NEW_LOGIN_LOCATIONS_SQL, False),
 ]
 
 
