@@ -28,7 +28,7 @@ from gatelens.functions.text import norm_key
 from gatelens.functions.time import utc_day
 from gatelens.session import work_dir
 from gatelens.sources.schemas import AUDIT_SCHEMAS
-from gatelens.streaming.changelog import ChangelogSink, read_latest
+from gatelens.streaming.changelog import ChangelogSink, compact_if_due, read_latest
 
 LATE_ALLOWANCE = "6 days"
 
@@ -106,6 +106,7 @@ def streaming_daily_logins(spark: SparkSession, root: str, home: str | None = No
     home = home or stream_home(spark, "daily_logins", root)
     run_to_changelog(daily_logins_stream(read_export_stream(spark, root, "login_log", "login_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
+    compact_if_due(spark, f"{home}/table", ["day"])
     return read_latest(spark, f"{home}/table", ["day"]).orderBy("day")
 
 
@@ -114,6 +115,7 @@ def streaming_open_sessions(spark: SparkSession, root: str, home: str | None = N
     home = home or stream_home(spark, "open_sessions", root)
     run_to_changelog(open_sessions_stream(read_export_stream(spark, root, "session_log", "session_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
+    compact_if_due(spark, f"{home}/table", ["asset"])
     return read_latest(spark, f"{home}/table", ["asset"])
 
 
@@ -123,4 +125,5 @@ def streaming_dangerous_commands(spark: SparkSession, root: str, home: str | Non
     home = home or stream_home(spark, "dangerous_commands", root)
     run_to_changelog(dangerous_commands_stream(read_export_stream(spark, root, "command_log", "command_log.parquet")),
                      f"{home}/checkpoint", f"{home}/table")
+    compact_if_due(spark, f"{home}/table", ["user", "hour"])
     return read_latest(spark, f"{home}/table", ["user", "hour"])

@@ -123,3 +123,42 @@ def test_session_merge_stream_restarts_without_loss(spark):
     rows = {r.id: r for r in M.read_sessions(spark, f"{home}/t").collect()}
     assert sorted(rows) == ["s-1", "s-2"]
     assert rows["s-1"].is_finished == 1
+
+
+def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
+    """Snapshots change how much of the log is read, never the table."""
+    import os
+
+    from gatelens.streaming.changelog import ChangelogSink, batch_ids, compact, compact_if_due, latest_snapshot
+
+    path = str(tmp_path / "log")
+    sink = ChangelogSink(path)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), ("b", 3)], [("a", 4)], [("d", 1), ("c", 6)]]
+
+    def write(i):
+        sink(spark.createDataFrame(batches[i], "k string, n long"), i)
+
+    def want(upto):
+        table = {}
+        for rows in batches[:upto + 1]:
+            table.update(dict(rows))
+        return sorted(table.items())
+
+    for i in range(3):
+        write(i)
+    assert sorted(rows_of(read_latest(spark, path, ["k"]))) == want(2)
+    assert compact_if_due(spark, path, ["k"], every=4) is None
+    assert compact(spark, path, ["k"]) == 2
+    assert latest_snapshot(spark, path)[0] == 2
+    assert sorted(rows_of(read_latest(spark, path, ["k"]))) == want(2)
+    # An interrupted snapshot (no commit marker) is ignored.
+    broken = os.path.join(path, "_snapshots", "upto=9.interrupted")
+    spark.createDataFrame([("a", 99)], "k string, n long").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    for i in range(3, 5):
+        write(i)
+    assert batch_ids(spark, path) == [0, 1, 2, 3, 4]
+    assert sorted(rows_of(read_latest(spark, path, ["k"]))) == want(4)
+    assert compact(spark, path, ["k"]) == 4
+    assert sorted(rows_of(read_latest(spark, path, ["k"]))) == want(4)
+    assert compact(spark, path, ["k"]) == 4
