@@ -39,7 +39,7 @@ def read_inventory_files(spark: SparkSession, path: str, encoding: str = "UTF-8"
     # Lines are numbered per run in file order: ids from
     # monotonically_increasing_id grow with the position Spark reads them at.
     w = Window.partitionBy("run_id").orderBy(F.col("_file"), F.col("_pos"))
-    numbered = raw.select("*", F.input_file_name().alias("_file"),
+    numbered = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                           F.monotonically_increasing_id().alias("_pos"))
     return numbered.select(
         "run_id",
