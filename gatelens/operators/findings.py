@@ -59,6 +59,25 @@ def host_findings(facts: DataFrame, rules: list[Rule] | None = None) -> DataFram
                        F.col("f.desc").alias("desc"), level_label(F.col("f.level")).alias("level_display"))
 
 
+def disk_usage_findings(disks: DataFrame, critical_pct: int = 90, normal_pct: int = 80) -> DataFrame:
+    """One finding per mounted file system that is nearly full: usage at
+    or above `critical_pct` percent is critical, at or above `normal_pct`
+    normal.  Columns: run_id, node_name, file_mount, usage_pct, level, desc,
+    level_display.  `disks` is the per-mount listing (`host_disks`); a usage
+    figure that is not a whole percentage ('83%') raises nothing.  Each
+    listing row is judged on its own, so this is a filter with no shuffle.
+    """
+    digits = F.regexp_extract("file_usage_rate", r"^\s*([0-9]{1,3})%\s*$", 1)
+    pct = F.when(digits != "", digits.cast("int"))
+    level = F.when(pct >= critical_pct, F.lit("critical")).when(pct >= normal_pct, F.lit("normal"))
+    rows = (disks.select("run_id", F.col("host").alias("node_name"), "file_mount",
+                         pct.alias("usage_pct"), level.alias("level"))
+            .where(F.col("level").isNotNull()))
+    return rows.select("run_id", "node_name", "file_mount", "usage_pct", "level",
+                       F.format_string("file system usage %d%%", F.col("usage_pct")).alias("desc"),
+                       level_label(F.col("level")).alias("level_display"))
+
+
 def findings_by_deployment(inspections: DataFrame, eligible: DataFrame, findings: DataFrame) -> DataFrame:
     """Per run: deployment, inspection time, eligible 'os' hosts, findings
     by level, and the critical count of the same deployment's previous run

@@ -537,3 +537,16 @@ SELECT i.run_id, i.deployment, i.inspected_at,
          OVER (PARTITION BY i.deployment ORDER BY i.inspected_at, i.run_id) AS prev_critical
 FROM inspections i
 """
+
+
+# Mounted file systems at 80% usage or more, critical from 90%.
+DISK_USAGE_FINDINGS_SQL = r"""
+SELECT run_id, host AS node_name, file_mount, usage_pct, level,
+       printf('file system usage %d%%', usage_pct) AS "desc",
+       CASE level WHEN 'critical' THEN '严重' WHEN 'normal' THEN '一般' END AS level_display
+FROM (SELECT *, CASE WHEN usage_pct >= 90 THEN 'critical' WHEN usage_pct >= 80 THEN 'normal' END AS level
+      FROM (SELECT run_id, host, file_mount,
+                   CAST(nullif(regexp_extract(file_usage_rate, '^\s*([0-9]{1,3})%\s*$', 1), '') AS INTEGER) AS usage_pct
+            FROM (""" + HOST_DISKS_SQL + r""")))
+WHERE level IS NOT NULL
+"""

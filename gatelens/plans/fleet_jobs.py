@@ -198,6 +198,11 @@ def host_findings(spark: SparkSession, root: str) -> DataFrame:
     return Fleet(spark, root).findings()
 
 
+def disk_usage_findings(spark: SparkSession, root: str, critical_pct: int = 90, normal_pct: int = 80) -> DataFrame:
+    """File systems at 80% usage or more (critical from 90%) on every host."""
+    return R.disk_usage_findings(H.host_disks(Fleet(spark, root).wide("os", ["disks"])), critical_pct, normal_pct)
+
+
 def findings_by_deployment(spark: SparkSession, root: str) -> DataFrame:
     f = Fleet(spark, root)
     return R.findings_by_deployment(f.inspections, f.eligible, f.findings())
@@ -273,7 +278,7 @@ FLEET_QUERIES = [
     "parse_inventory", "config_lines", "resolve_config", "deployment_settings", "validate_machines",
     "inventory_errors", "machine_role_counts", "eligible_hosts", "fleet_overview", "read_probes",
     "host_identity", "host_uptime", "host_cpu", "host_memory", "host_disks", "host_security_flags",
-    "host_listening_ports", "host_port_ranges", "host_zombies", "host_findings",
+    "host_listening_ports", "host_port_ranges", "host_zombies", "host_findings", "disk_usage_findings",
     "findings_by_deployment", "service_paths", "replay_storage", "component_log_sizes",
     "container_status", "merged_db_status", "db_settings", "db_throughput", "db_replication",
     "db_catalog", "db_table_count", "largest_tables", "db_open_transactions", "cache_health",

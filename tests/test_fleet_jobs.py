@@ -41,6 +41,7 @@ NAMES = [
     "host_port_ranges",
     "fleet_overview",
     "findings_by_deployment",
+    "disk_usage_findings",
 ]
 
 

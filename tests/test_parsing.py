@@ -160,3 +160,28 @@ def test_containers(spark):
     none = V.container_status(wide(spark, containers=None)).collect()
     assert len(none) == 1 and none[0].line_no is None
     assert V.container_status(wide(spark, containers="NAMES***STATUS***PORTS")).count() == 0
+
+
+def test_disk_usage_findings_thresholds(spark):
+    from gatelens.operators.findings import disk_usage_findings
+
+    df = ("Filesystem Type Size Used Avail Use% Mounted on\n"
+          "/dev/a xfs 10G 9G 1G 90% /\n"
+          "/dev/b xfs 10G 8G 2G 89% /data\n"
+          "/dev/c xfs 10G 8G 2G 80% /var/log\n"
+          "/dev/d xfs 10G 7G 3G 79% /home\n"
+          "/dev/e xfs 10G 10G 0 100% /mnt/full disk\n"
+          "tmpfs tmpfs 1G 1G 0 100% /dev/shm\n"
+          "/dev/f xfs 10G 9G 1G - /odd\n"
+          "/dev/g xfs 10G 9G 1G 95%")
+    key = lambda r: (r[0] is None, r[0] or "")
+    got = sorted(((r.file_mount, r.usage_pct, r.level, r.level_display, r.desc)
+                  for r in disk_usage_findings(H.host_disks(wide(spark, disks=df))).collect()), key=key)
+    assert got == sorted([
+        ("/", 90, "critical", "严重", "file system usage 90%"),
+        ("/data", 89, "normal", "一般", "file system usage 89%"),
+        ("/var/log", 80, "normal", "一般", "file system usage 80%"),
+        ("/mnt/full disk", 100, "critical", "严重", "file system usage 100%"),
+        (None, 95, "critical", "严重", "file system usage 95%"),
+    ], key=key)
+    assert disk_usage_findings(H.host_disks(wide(spark, disks=None))).count() == 0
