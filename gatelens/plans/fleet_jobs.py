@@ -35,7 +35,7 @@ class Fleet:
         self._wide_os: DataFrame | None = None
 
     def materialize(self) -> "Fleet":
-        """Write the deduplicated captures and the small shared frames
+        """Write the deduplicated probe captures and the small shared frames
         (eligible hosts, settings) as Parquet into a fresh folder of the
         shared work area and read them back.  Jobs that build many tables
         from them then scan the captures once, keep short lineages that
@@ -44,9 +44,10 @@ class Fleet:
         measured size is under the broadcast threshold."""
         home = fresh_dir(self.spark, "fleet")
         lines = I.config_lines(self.inspections)
+        # Snapshots are read as they are (their lineage is a single scan),
+        # so copying them would add a write and cut nothing.
         frames = {
             "host_probes": self.host_probes.distinct(),
-            "snapshots": self.snapshots,
             "eligible": I.eligible_hosts(self.validated()),
             "settings": I.deployment_settings(self.inspections, I.resolve_config(lines)),
         }
@@ -54,7 +55,7 @@ class Fleet:
             list(pool.map(lambda kv: kv[1].write.mode("overwrite").parquet(f"{home}/{kv[0]}"),
                           frames.items()))
         read = {name: self.spark.read.parquet(f"{home}/{name}") for name in frames}
-        self.host_probes, self.snapshots = read["host_probes"], read["snapshots"]
+        self.host_probes = read["host_probes"]
         self._eligible, self._settings = read["eligible"], read["settings"]
         # The per-host pivot of all OS probes feeds most host tables; it is
         # written once so each of them reads a small table instead of
