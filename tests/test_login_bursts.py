@@ -12,6 +12,8 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gatelens.operators import audit as A
 from gatelens.operators.audit_sql import FAILED_LOGIN_BURSTS_SQL
@@ -124,3 +126,19 @@ def test_matches_sql_on_random_log(spark, tmp_path):
     root = _write(tmp_path, _random_rows(seed=11))
     assert_same(A.failed_login_bursts(read_table(spark, root, "login_log")), root,
                 FAILED_LOGIN_BURSTS_SQL, ordered=True)
+
+
+EDGE = dt.datetime(2024, 11, 3, 10, 0, 0, tzinfo=UTC)  # a multiple of 60 s and of 600 s
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "A ", "b"]), st.integers(-150, 150), st.sampled_from([0, 0, 1])),
+                min_size=1, max_size=40),
+       st.sampled_from([(60, 2), (60, 3), (30, 4)]))
+def test_random_bursts_near_bucket_edges(spark, tmp_path_factory, events, params):
+    """Made-up failures packed around bucket edges, including equal times."""
+    window, threshold = params
+    rows = [_row(i, u, EDGE + dt.timedelta(seconds=s), status=st_) for i, (u, s, st_) in enumerate(events)]
+    root = _write(tmp_path_factory.mktemp("bursts"), rows)
+    got = A.failed_login_bursts(read_table(spark, root, "login_log"), window, threshold)
+    assert rows_of(got) == _naive(_brute_force(rows, window, threshold, "username"))
