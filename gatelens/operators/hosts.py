@@ -28,6 +28,10 @@ OS_PROBES = IDENTITY_PROBES + [
 # File system types that are not real disks and are left out of the listing.
 PSEUDO_FS = ["tmpfs", "overlay", "devtmpfs"]
 
+# Columns of one mounted file system, in the order of the disks probe's fields.
+DISK_FIELDS = ["file_system", "file_type", "file_size", "file_used", "file_available",
+               "file_usage_rate", "file_mount"]
+
 
 def _field(arr: Column, i: int) -> Column:
     return F.try_element_at(arr, F.lit(i))
@@ -141,14 +145,7 @@ def host_disks(wide: DataFrame) -> DataFrame:
     return (rows.where((F.col("pos") > 0) & (strip_ws("line") != ""))
             .select(*HK, (F.col("pos") + 1).cast("int").alias("line_no"), f.alias("f"))
             .where(~F.coalesce(_field(F.col("f"), 2).isin(PSEUDO_FS), F.lit(False)))
-            .select(*HK, "line_no",
-                    *[_field(F.col("f"), i + 1).alias(n) for i, n in enumerate(
-                        ["file_system", "file_type", "file_size", "file_used",
-                         "file_available", "file_usage_rate", "file_mount"])]))
-
-
-DISK_FIELDS = ["file_system", "file_type", "file_size", "file_used", "file_available",
-               "file_usage_rate", "file_mount"]
+            .select(*HK, "line_no", *[_field(F.col("f"), i + 1).alias(n) for i, n in enumerate(DISK_FIELDS)]))
 
 
 def disk_list_column() -> Column:
@@ -222,17 +219,13 @@ def listening_port_array(min_bindings: int = 1) -> Column:
 def port_ranges_column(min_bindings: int = 1) -> Column:
     """Listening ports merged into ranges: '22, 80-82, 8080'.  '' when the
     host listens on nothing, NULL when its sockets capture is absent or
-    failed.  The sorted ports are folded left to right, extending the last
-    range while the next port follows it, all inside the row."""
-    empty = F.array().cast("array<struct<lo:int,hi:int>>")
-
-    def step(acc: Column, p: Column) -> Column:
-        last = F.try_element_at(acc, F.lit(-1))
-        extend = F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(last["lo"].alias("lo"), p.alias("hi"))))
-        start = F.concat(acc, F.array(F.struct(p.alias("lo"), p.alias("hi"))))
-        return F.when((F.size(acc) > 0) & (last["hi"] == p - 1), extend).otherwise(start)
-
-    ranges = F.aggregate(listening_port_array(min_bindings), empty, step)
+    failed.  In the sorted ports a range starts where the previous port is
+    not one less and ends where the next is not one more; the i-th start
+    pairs with the i-th end.  Linear in the host's ports, inside the row."""
+    ps = listening_port_array(min_bindings)
+    starts = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i - 1) != p - 1, F.lit(True)))
+    ends = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i + 1) != p + 1, F.lit(True)))
+    ranges = F.arrays_zip(starts.alias("lo"), ends.alias("hi"))
     text = F.array_join(F.transform(ranges, lambda r: F.when(r["lo"] == r["hi"], r["lo"].cast("string"))
                                     .otherwise(F.concat(r["lo"].cast("string"), F.lit("-"), r["hi"].cast("string")))),
                         ", ")
