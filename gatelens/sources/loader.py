@@ -48,11 +48,14 @@ def load_table(spark: SparkSession, root: str, table: str, output: str) -> None:
 
 
 def load_audit_exports(spark: SparkSession, root: str, output: str,
-                       tables: list[str] | None = None, parallel_loads: int = 4) -> DataFrame:
+                       tables: list[str] | None = None, parallel_loads: int | None = None) -> DataFrame:
     """Load every audit export and report, per table, rows read, rows kept
-    (distinct ids), duplicates dropped and rows rejected."""
+    (distinct ids), duplicates dropped and rows rejected.  The loads are
+    independent jobs and are submitted together (at most `parallel_loads`
+    at a time, all by default), so small exports share the executors with
+    the large ones instead of waiting behind them."""
     tables = tables or AUDIT_TABLES
-    with ThreadPoolExecutor(max_workers=parallel_loads) as pool:
+    with ThreadPoolExecutor(max_workers=parallel_loads or len(tables)) as pool:
         list(pool.map(lambda t: load_table(spark, root, t, output), tables))
     stats = None
     for t in tables:
