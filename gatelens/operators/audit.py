@@ -402,3 +402,45 @@ def new_login_locations(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1,
     fresh = pairs.where(F.col("first_seen") > cut)
     return fresh.join(history, "username", "inner").select(
         "username", location, "first_seen", "logins", "recent_logins", "known_locations")
+
+
+# --- concurrent sessions ------------------------------------------------------------
+
+HOUR_US = 3_600_000_000
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """For each UTC day with session starts: the most sessions open at once
+    at any start instant of that day (peak_sessions) and the earliest such
+    instant (peak_at).  A session is open at t when it started at or
+    before t and has not ended by t (no end: still open); an end before the
+    start counts as ending at the start.  Copies of a session count once.
+
+    Every start and end is an event of +1 or -1, so the sessions open after
+    an event are the sum of all events up to it.  That sum is split in two
+    so no task sees more than one hour of events: the events of each hour
+    are netted (a partial aggregation), the small per-hour table is summed
+    in hour order to give each hour's opening count (one row per hour of
+    history, so its single ordered window is bounded by the time span, not
+    by the data), and within an hour a running sum partitioned by the hour
+    adds the rest.  At one instant ends are applied before starts.
+    """
+    s = (sessions.where(F.col("date_start").isNotNull())
+         .select("id", "date_start", "date_end").dropDuplicates(["id"]))
+    start = F.unix_micros("date_start")
+    end = F.when(F.col("date_end").isNotNull(), F.unix_micros(F.greatest("date_end", "date_start")))
+    events = (s.select(F.inline(F.array(F.struct(start.alias("t"), F.lit(1).alias("d")),
+                                        F.struct(end.alias("t"), F.lit(-1).alias("d")))))
+              .where(F.col("t").isNotNull())
+              .withColumn("hour", F.expr(f"(t - pmod(t, {HOUR_US})) div {HOUR_US}")))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (events.groupBy("hour").agg(F.sum("d").alias("net"))
+               .select("hour", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("base")))
+    within = Window.partitionBy("hour").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, 0)
+    open_now = (events.join(opening, "hour")
+                .select("t", "d", (F.col("base") + F.sum("d").over(within)).alias("open")))
+    starts = open_now.where(F.col("d") == 1).withColumn("at", F.timestamp_micros("t"))
+    peak = starts.groupBy(utc_day("at").alias("day")).agg(
+        F.max(F.struct(F.col("open"), (-F.col("t")).alias("neg_t"))).alias("p"))
+    return peak.select("day", F.col("p.open").cast("long").alias("peak_sessions"),
+                       F.timestamp_micros(-F.col("p.neg_t")).alias("peak_at"))

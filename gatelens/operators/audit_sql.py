@@ -183,3 +183,21 @@ FROM pairs p JOIN (
   FROM pairs GROUP BY 1 HAVING known_locations > 0) h USING (username)
 WHERE p.first_seen > TIMESTAMPTZ '2024-12-01 00:00:00+00'
 """
+
+# Sessions open at each start instant, by pairing it with every session.
+PEAK_CONCURRENT_SESSIONS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (id) id, date_start,
+         CASE WHEN date_end IS NOT NULL THEN greatest(date_end, date_start) END AS date_end
+  FROM session_log WHERE date_start IS NOT NULL),
+starts AS (SELECT DISTINCT date_start AS t FROM s),
+open_at AS (
+  SELECT st.t, CAST(count(*) AS BIGINT) AS n
+  FROM starts st JOIN s ON s.date_start <= st.t AND (s.date_end IS NULL OR s.date_end > st.t)
+  GROUP BY st.t)
+SELECT day, n AS peak_sessions, t AS peak_at FROM (
+  SELECT CAST(timezone('UTC', t) AS DATE) AS day, n, t,
+         row_number() OVER (PARTITION BY CAST(timezone('UTC', t) AS DATE) ORDER BY n DESC, t) AS rn
+  FROM open_at)
+WHERE rn = 1
+"""

@@ -133,3 +133,8 @@ def dormant_accounts(spark: SparkSession, root: str, as_of=AS_OF, months: int =
 def new_login_locations(spark: SparkSession, root: str, as_of=AS_OF, months: int = 1) -> DataFrame:
     """Users logging in during the last month from a city they never used before."""
     return A.new_login_locations(read_table(spark, root, "login_log"), as_of, months)
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Most sessions open at once on each UTC day, and when."""
+    return A.peak_concurrent_sessions(read_table(spark, root, "session_log"))

@@ -35,6 +35,7 @@ CASES = [
     ("failed_login_bursts", Q.FAILED_LOGIN_BURSTS_SQL, True),
     ("dormant_accounts", Q.DORMANT_ACCOUNTS_SQL, False),
     ("new_login_locations", Q.NEW_LOGIN_LOCATIONS_SQL, False),
+    ("peak_concurrent_sessions", Q.PEAK_CONCURRENT_SESSIONS_SQL, False),
 ]
 
 
