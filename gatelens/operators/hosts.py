@@ -210,10 +210,17 @@ def listening_port_array(min_bindings: int = 1) -> Column:
         return F.when(t.rlike(r"^[0-9]{1,5}$"), t.cast("int"))
 
     ports = F.filter(F.transform(listen, port_of), lambda p: p.isNotNull() & p.between(0, 65535))
-    distinct = F.array_sort(F.array_distinct(ports))
     if min_bindings <= 1:
-        return distinct
-    return F.filter(distinct, lambda p: F.size(F.filter(ports, lambda q: q == p)) >= min_bindings)
+        return F.array_sort(F.array_distinct(ports))
+    # In the sorted list a port's bindings are the span from its first to
+    # its last position; both ends are found by comparing neighbours.
+    srt = F.array_sort(ports)
+    pos = F.transform(srt, lambda p, i: F.struct(p.alias("p"), i.alias("i")))
+    firsts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] - 1) != x["p"], F.lit(True)))
+    lasts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] + 1) != x["p"], F.lit(True)))
+    spans = F.arrays_zip(firsts.alias("a"), lasts.alias("b"))
+    kept = F.filter(spans, lambda s: s["b"]["i"] - s["a"]["i"] + 1 >= min_bindings)
+    return F.transform(kept, lambda s: s["a"]["p"])
 
 
 def port_ranges_column(min_bindings: int = 1) -> Column:

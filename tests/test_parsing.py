@@ -185,3 +185,13 @@ def test_disk_usage_findings_thresholds(spark):
         (None, 95, "critical", "严重", "file system usage 95%"),
     ], key=key)
     assert disk_usage_findings(H.host_disks(wide(spark, disks=None))).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=40), max_size=30), st.integers(min_value=1, max_value=3))
+def test_port_bindings_threshold(spark, ports, k):
+    from collections import Counter
+
+    lines = ["Netid State Recv-Q Send-Q Local Peer"] + [f"tcp LISTEN 0 128 0.0.0.0:{p} 0.0.0.0:*" for p in ports]
+    got = wide(spark, sockets="\n".join(lines)).select(H.listening_port_array(k).alias("p")).first().p
+    assert got == sorted(p for p, n in Counter(ports).items() if n >= k)
