@@ -104,26 +104,26 @@ def stream_home(spark: SparkSession, name: str, source: str) -> str:
 def streaming_daily_logins(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the login export under `root` and return the per-day table."""
     home = home or stream_home(spark, "daily_logins", root)
-    run_to_changelog(daily_logins_stream(read_export_stream(spark, root, "login_log", "login_log.parquet")),
-                     f"{home}/checkpoint", f"{home}/table")
+    stream = daily_logins_stream(read_export_stream(spark, root, "login_log", "login_log.parquet"))
+    run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
     compact_if_due(spark, f"{home}/table", ["day"])
-    return read_latest(spark, f"{home}/table", ["day"]).orderBy("day")
+    return read_latest(spark, f"{home}/table", ["day"], stream.schema).orderBy("day")
 
 
 def streaming_open_sessions(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the session export under `root` and return open sessions per asset."""
     home = home or stream_home(spark, "open_sessions", root)
-    run_to_changelog(open_sessions_stream(read_export_stream(spark, root, "session_log", "session_log.parquet")),
-                     f"{home}/checkpoint", f"{home}/table")
+    stream = open_sessions_stream(read_export_stream(spark, root, "session_log", "session_log.parquet"))
+    run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
     compact_if_due(spark, f"{home}/table", ["asset"])
-    return read_latest(spark, f"{home}/table", ["asset"])
+    return read_latest(spark, f"{home}/table", ["asset"], stream.schema)
 
 
 def streaming_dangerous_commands(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the command export under `root` and return dangerous commands
     per user and hour."""
     home = home or stream_home(spark, "dangerous_commands", root)
-    run_to_changelog(dangerous_commands_stream(read_export_stream(spark, root, "command_log", "command_log.parquet")),
-                     f"{home}/checkpoint", f"{home}/table")
+    stream = dangerous_commands_stream(read_export_stream(spark, root, "command_log", "command_log.parquet"))
+    run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
     compact_if_due(spark, f"{home}/table", ["user", "hour"])
-    return read_latest(spark, f"{home}/table", ["user", "hour"])
+    return read_latest(spark, f"{home}/table", ["user", "hour"], stream.schema)

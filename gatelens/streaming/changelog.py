@@ -87,8 +87,12 @@ def _log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     return base.unionByName(log.where(F.col("batch_id") > n))
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current table of a changelog: the latest row of every key."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
+    """Current table of a changelog: the latest row of every key.  With
+    `schema`, a log that has no committed batch yet (the stream has seen no
+    input) reads as an empty table of that schema."""
+    if schema is not None and not batch_ids(spark, path) and latest_snapshot(spark, path.rstrip("/")) is None:
+        return spark.createDataFrame([], schema)
     return _fold(_log(spark, path), keys)
 
 

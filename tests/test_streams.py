@@ -162,3 +162,14 @@ def test_changelog_compaction_keeps_the_latest_rows(spark, tmp_path):
     assert compact(spark, path, ["k"]) == 4
     assert sorted(rows_of(read_latest(spark, path, ["k"]))) == want(4)
     assert compact(spark, path, ["k"]) == 4
+
+
+def test_streams_over_an_empty_folder_give_empty_tables(spark, tmp_path):
+    """No export has landed yet: the jobs return empty tables, not errors."""
+    src = tmp_path / "exports"
+    src.mkdir()
+    for job, cols in [(S.streaming_daily_logins, ["day", "n"]),
+                      (S.streaming_open_sessions, ["asset", "open_sessions", "last_start"]),
+                      (S.streaming_dangerous_commands, ["user", "hour", "n", "max_risk"])]:
+        out = job(spark, str(src), home=str(tmp_path / job.__name__))
+        assert out.columns == cols and out.count() == 0
