@@ -73,3 +73,8 @@ def matching(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 24) -
               .where("shiftrightunsigned(_bits, cast(_slot & 63 as int)) & 1 = 1")
               .select(*rows.columns))
     return likely.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def held_out(id_column: str) -> Column:
+    """A fixed quarter of the rows, by their id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
