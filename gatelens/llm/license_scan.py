@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from gatelens.llm.common import gram, plain_words, row_key, table
+from gatelens.llm.common import gram, plain_words, row_key, saved, table
 
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
 
@@ -52,7 +52,8 @@ def license_places(docs: DataFrame, templates: DataFrame, key: Column, text: str
     to `drift` words apart are merged.  Null and empty texts have no places;
     equal rows (by `key`) count once."""
     templates = templates.withColumn("template", F.xxhash64("label", "text", "exact"))
-    known = _template_grams(templates.dropDuplicates(["template"]), longest)
+    # Written, so that its true size decides whether the join can broadcast it.
+    known = saved(_template_grams(templates.dropDuplicates(["template"]), longest), "template-grams")
     sizes = sorted(r.k for r in known.select("k").distinct().collect())  # at most `longest` numbers
     words = docs.select(key.alias("key"), plain_words(F.col(text)).alias("words"))
     rolled = words.select("key", F.posexplode_outer("words").alias("pos", "word"), "words").select(

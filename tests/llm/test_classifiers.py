@@ -44,7 +44,8 @@ def test_quality_of_odd_texts(spark, odd_docs):
 
 
 def test_neighbours_are_exact():
-    texts = [f"{a} {b} text {a * 3}" for a in "abcdefgh" for b in "xyz"]
+    letters = np.random.default_rng(2).choice(list("abcdefg "), (24, 60))
+    texts = ["".join(row) for row in letters]
     model = quality_classifier.NeighbourModel.fit(texts, [i % 2 for i in range(len(texts))], neighbours=5)
     vectors = model.embed(quality_classifier.trigram_frequencies(texts))
     for text, vector, score in zip(texts, vectors, model.score(texts)):
