@@ -48,8 +48,11 @@ class NeighbourModel:
     def fit(cls, texts: list[str | None], labels: list[int], dimensions: int = 64, neighbours: int = 15):
         found = trigram_frequencies(texts)
         weights = np.log((1 + len(texts)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
-        _, _, axes = np.linalg.svd(found * weights, full_matrices=False)
-        model = cls(weights, axes[:dimensions].T.copy(), np.empty(0), np.array(labels, np.float32),
+        # Subspace iteration finds the leading right singular vectors in little memory.
+        axes = np.random.default_rng(3).standard_normal((TRIGRAMS, 2 * dimensions), np.float32)
+        for _ in range(8):
+            axes = np.linalg.qr(weights[:, None] * (found.T @ (found @ (weights[:, None] * axes))))[0]
+        model = cls(weights, axes[:, :dimensions].copy(), np.empty(0), np.array(labels, np.float32),
                     min(neighbours, len(texts)))
         model.vectors = model.embed(found)
         return model
