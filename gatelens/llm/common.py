@@ -74,7 +74,15 @@ def likely(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 24) ->
 def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `keys`; most others are dropped before the shuffle."""
     return (likely(rows, keys, key).where("_likely").drop("_likely")
-            .join(keys.select(key).distinct(), key, "left_semi"))
+            .join(keys.select(key).distinct(), key, "left_semi").select(*rows.columns))
+
+
+def missing(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` does not occur in `keys`; most are never shuffled."""
+    judged = likely(rows, keys, key)
+    return (judged.where("not _likely").drop("_likely")
+            .union(judged.where("_likely").drop("_likely").join(keys.select(key).distinct(), key, "left_anti")
+                   .select(*rows.columns)))
 
 
 def held_out(id_column: str) -> Column:
