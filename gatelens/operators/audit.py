@@ -303,13 +303,13 @@ def failed_login_bursts(logins: DataFrame, window_seconds: int = 600, threshold:
     user name, see `norm_key`) or ``ip``; rows without a key are not
     attributed.  Copies of a login count once.
 
-    The sliding count is a range window, but not one per key: a key holding
-    a third of all rows would then be sorted in one task.  Time is cut into
-    buckets one window wide and each login is also copied into the next
-    bucket as look-back.  The window runs per (key, bucket), so a login
-    sees every row of its interval (the interval spans at most its own and
-    the previous bucket), and one task holds at most two windows of one
-    key's failures, whatever the key's share of the log.
+    The sliding count is a running sum: failures are added at their instant
+    and taken off again once the window has passed, so the work grows
+    linearly however many failures an attack makes.  It is not one sum per
+    key, since a key holding a third of all rows would then be sorted in one
+    task.  Time is cut into buckets one window wide, and each failure also
+    enters the next bucket as look-back; the failures of one instant are
+    counted before anything is sorted.
     """
     w_us = int(window_seconds) * 1_000_000
     k = norm_key(key) if key == "username" else F.col(key)
@@ -319,16 +319,25 @@ def failed_login_bursts(logins: DataFrame, window_seconds: int = 600, threshold:
               .dropDuplicates(["id"])
               .withColumn("t", F.unix_micros("datetime")))
     bucket = F.expr(f"(t - pmod(t, {w_us})) div {w_us}")
-    placed = failed.select(key, "datetime", "t", F.inline(F.array(
-        F.struct(F.lit(True).alias("own"), bucket.alias("bucket")),
-        F.struct(F.lit(False).alias("own"), (bucket + 1).alias("bucket")))))
-    win = Window.partitionBy(key, "bucket").orderBy("t").rangeBetween(-w_us, 0)
-    counted = (placed.withColumn("n", F.count(F.lit(1)).over(win))
-               .where(F.col("own")))
+
+    def event(at: Column, expiry: bool, change: Column, in_bucket: Column, own: bool) -> Column:
+        return F.struct(at.alias("at"), F.lit(expiry).alias("expiry"), change.alias("change"),
+                        in_bucket.alias("bucket"), F.lit(own).alias("own"))
+
+    t, same = F.col("t"), F.col("same")
+    placed = failed.groupBy(key, "t").agg(F.count(F.lit(1)).alias("same")).select(key, F.inline(F.array(
+        event(t, False, same, bucket, True),
+        event(t, False, same, bucket + 1, False),
+        event(t + w_us, True, -same, bucket + 1, False))))
+    # At one instant failures are added before others expire: the interval is closed.
+    so_far = (Window.partitionBy(key, "bucket").orderBy("at", "expiry")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (placed.withColumn("n", F.sum("change").over(so_far)).where(F.col("own"))
+               .withColumn("datetime", F.timestamp_micros("at")))
     alert = F.col("n") >= threshold
     per_key = counted.groupBy(key).agg(
-        F.count(F.lit(1)).alias("failed_logins"),
-        F.count_if(alert).alias("burst_logins"),
+        F.sum("change").alias("failed_logins"),
+        F.coalesce(F.sum(F.when(alert, F.col("change"))), F.lit(0)).alias("burst_logins"),
         F.max("n").alias("peak_in_window"),
         F.min(F.when(alert, F.col("datetime"))).alias("first_burst_at"),
         F.max(F.when(alert, F.col("datetime"))).alias("last_burst_at"))
@@ -406,7 +415,7 @@ def new_login_locations(logins: DataFrame, as_of=DEFAULT_AS_OF, months: int = 1,
 
 # --- concurrent sessions ------------------------------------------------------------
 
-HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 
 
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
@@ -417,13 +426,11 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     start counts as ending at the start.  Copies of a session count once.
 
     Every start and end is an event of +1 or -1, so the sessions open after
-    an event are the sum of all events up to it.  That sum is split in two
-    so no task sees more than one hour of events: the events of each hour
-    are netted (a partial aggregation), the small per-hour table is summed
-    in hour order to give each hour's opening count (one row per hour of
-    history, so its single ordered window is bounded by the time span, not
-    by the data), and within an hour a running sum partitioned by the hour
-    adds the rest.  At one instant ends are applied before starts.
+    an event are the sum of all events up to it.  The events of one instant
+    are netted first.  The sum is then made of three parts, so that no task
+    sorts more than a minute of instants: what was open at the start of the
+    day, from one row per day of history; what the minutes of the day before
+    this one added; and a running sum inside the minute.
     """
     s = (sessions.where(F.col("date_start").isNotNull())
          .select("id", "date_start", "date_end").dropDuplicates(["id"]))
@@ -432,13 +439,18 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
     events = (s.select(F.inline(F.array(F.struct(start.alias("t"), F.lit(1).alias("d")),
                                         F.struct(end.alias("t"), F.lit(-1).alias("d")))))
               .where(F.col("t").isNotNull())
-              .withColumn("hour", F.expr(f"(t - pmod(t, {HOUR_US})) div {HOUR_US}")))
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    opening = (events.groupBy("hour").agg(F.sum("d").alias("net"))
-               .select("hour", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("base")))
-    within = Window.partitionBy("hour").orderBy("t", "d").rowsBetween(Window.unboundedPreceding, 0)
-    open_now = (events.join(opening, "hour")
-                .select("t", "d", (F.col("base") + F.sum("d").over(within)).alias("open")))
+              .groupBy("t").agg(F.sum("d").alias("net"), F.max("d").alias("d"))
+              .withColumn("minute", F.expr(f"(t - pmod(t, {MINUTE_US})) div {MINUTE_US}"))
+              .withColumn("date", F.expr("(minute - pmod(minute, 1440)) div 1440")))
+    added = lambda w: F.coalesce(F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    by_minute = events.groupBy("date", "minute").agg(F.sum("net").alias("net"))
+    by_date = (by_minute.groupBy("date").agg(F.sum("net").alias("net"))
+               .select("date", added(Window.orderBy("date")).alias("overnight")))
+    opening = (by_minute.withColumn("earlier", added(Window.partitionBy("date").orderBy("minute")))
+               .join(by_date, "date").select("minute", (F.col("overnight") + F.col("earlier")).alias("base")))
+    within = Window.partitionBy("minute").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    open_now = (events.join(opening, "minute")
+                .select("t", "d", (F.col("base") + F.sum("net").over(within)).alias("open")))
     starts = open_now.where(F.col("d") == 1).withColumn("at", F.timestamp_micros("t"))
     peak = starts.groupBy(utc_day("at").alias("day")).agg(
         F.max(F.struct(F.col("open"), (-F.col("t")).alias("neg_t"))).alias("p"))

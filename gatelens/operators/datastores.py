@@ -164,7 +164,8 @@ def largest_tables(catalog: DataFrame, settings: DataFrame, k: int = 10) -> Data
     app = catalog.join(settings.select("run_id", F.col("db_name").alias("table_schema")),
                        ["run_id", "table_schema"], "inner")
     w = Window.partitionBy(*HK).orderBy(F.col("table_rows").desc_nulls_last(), F.col("table_name").asc_nulls_last())
-    size = F.round(F.col("data_length").cast("decimal(38,0)") / F.lit(1048576), 2).cast("double")
+    # Hundredths of a MiB in whole numbers, so a half is never the result of an earlier rounding.
+    size = F.expr("(200 * cast(data_length as decimal(30, 0)) + 1048576) div 2097152") / 100
     return (app.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*HK, F.col("rank").cast("int"), "table_name",
                     F.col("table_rows").alias("table_record"), size.alias("table_size")))

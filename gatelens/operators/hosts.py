@@ -11,6 +11,8 @@ A failed or absent probe gives NULL facts unless stated otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,6 +201,12 @@ def host_listening_ports(wide: DataFrame, min_bindings: int = 1) -> DataFrame:
             .where(F.col("bindings") >= min_bindings))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to `value`, which is computed once.  A column that is named
+    inside a lambda function would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def listening_port_array(min_bindings: int = 1) -> Column:
     """The sorted distinct ports `host_listening_ports` finds in one host's
     sockets capture, as an int array built inside the row."""
@@ -214,13 +222,15 @@ def listening_port_array(min_bindings: int = 1) -> Column:
         return F.array_sort(F.array_distinct(ports))
     # In the sorted list a port's bindings are the span from its first to
     # its last position; both ends are found by comparing neighbours.
-    srt = F.array_sort(ports)
-    pos = F.transform(srt, lambda p, i: F.struct(p.alias("p"), i.alias("i")))
-    firsts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] - 1) != x["p"], F.lit(True)))
-    lasts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] + 1) != x["p"], F.lit(True)))
-    spans = F.arrays_zip(firsts.alias("a"), lasts.alias("b"))
-    kept = F.filter(spans, lambda s: s["b"]["i"] - s["a"]["i"] + 1 >= min_bindings)
-    return F.transform(kept, lambda s: s["a"]["p"])
+    def repeated(srt: Column) -> Column:
+        pos = F.transform(srt, lambda p, i: F.struct(p.alias("p"), i.alias("i")))
+        firsts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] - 1) != x["p"], F.lit(True)))
+        lasts = F.filter(pos, lambda x: F.coalesce(F.get(srt, x["i"] + 1) != x["p"], F.lit(True)))
+        spans = F.arrays_zip(firsts.alias("a"), lasts.alias("b"))
+        kept = F.filter(spans, lambda s: s["b"]["i"] - s["a"]["i"] + 1 >= min_bindings)
+        return F.transform(kept, lambda s: s["a"]["p"])
+
+    return _with(F.array_sort(ports), repeated)
 
 
 def port_ranges_column(min_bindings: int = 1) -> Column:
@@ -229,10 +239,12 @@ def port_ranges_column(min_bindings: int = 1) -> Column:
     failed.  In the sorted ports a range starts where the previous port is
     not one less and ends where the next is not one more; the i-th start
     pairs with the i-th end.  Linear in the host's ports, inside the row."""
-    ps = listening_port_array(min_bindings)
-    starts = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i - 1) != p - 1, F.lit(True)))
-    ends = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i + 1) != p + 1, F.lit(True)))
-    ranges = F.arrays_zip(starts.alias("lo"), ends.alias("hi"))
+    def merged(ps: Column) -> Column:
+        starts = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i - 1) != p - 1, F.lit(True)))
+        ends = F.filter(ps, lambda p, i: F.coalesce(F.get(ps, i + 1) != p + 1, F.lit(True)))
+        return F.arrays_zip(starts.alias("lo"), ends.alias("hi"))
+
+    ranges = _with(listening_port_array(min_bindings), merged)
     text = F.array_join(F.transform(ranges, lambda r: F.when(r["lo"] == r["hi"], r["lo"].cast("string"))
                                     .otherwise(F.concat(r["lo"].cast("string"), F.lit("-"), r["hi"].cast("string")))),
                         ", ")

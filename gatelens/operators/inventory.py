@@ -43,7 +43,7 @@ def parse_inventory(inspections: DataFrame) -> DataFrame:
     upper-cased, everything else is kept as written.  The password never
     leaves this function.
     """
-    data = F.filter(lines_of("inventory_csv"), lambda x, i: (i > 0) & (F.trim(x) != ""))
+    data = F.filter(lines_of("inventory_csv"), lambda x, i: (i > 0) & (strip_ws(x) != ""))
     rows = inspections.select("run_id", F.posexplode(data).alias("pos", "line"))
     fields = F.from_csv(F.col("line"), INVENTORY_SCHEMA)
     return rows.select(

@@ -94,7 +94,8 @@ def _login_parts(logins: DataFrame, as_of, accounts: DataFrame | None) -> list[D
     # copies), so it aggregates map-side straight from the scan; only the
     # per-day counts shuffle rows by id.  That costs a second, pruned scan
     # of the login log, which is cheaper than shuffling every row twice.
-    per_user = ok.where(F.col("u").isNotNull()).groupBy("u").agg(F.max("datetime").alias("last"))
+    per_user = (ok.where(F.col("u").isNotNull() & (F.col("datetime") > m3))
+                .groupBy("u").agg(F.max("datetime").alias("last")))
     dedup = ok.dropDuplicates(["id"]).withColumn("day", utc_day("datetime"))
     if accounts is None:
         per_day = dedup.groupBy("day").agg(
@@ -333,10 +334,13 @@ def summary_trend(logins: DataFrame, sessions: DataFrame, ftp: DataFrame,
         return (by_j.where(F.col("j") > 0)
                 .select(F.explode(F.sequence(F.lit(1), F.col("j"))).alias("i"), F.col("c").alias(name)))
 
-    users = (logins.where(A.success() & F.col("username").isNotNull())
+    # Rows at or before the first cutoff count for no month.
+    since = lambda c: F.col(c) > F.lit(cuts[0])
+    users = (logins.where(A.success() & F.col("username").isNotNull() & since("datetime"))
              .groupBy(norm_key("username").alias("u")).agg(F.max("datetime").alias("t")))
-    sess = sessions.select("id", "date_start").dropDuplicates(["id"])
-    ups = ftp.where(norm_key("operate") == "upload").select("id", "date_start").dropDuplicates(["id"])
+    sess = sessions.where(since("date_start")).select("id", "date_start").dropDuplicates(["id"])
+    ups = (ftp.where((norm_key("operate") == "upload") & since("date_start"))
+           .select("id", "date_start").dropDuplicates(["id"]))
     zero = spark.range(1, k + 1).select(F.col("id").cast("int").alias("i"))
     stacked = (zero
                .unionByName(per_index(users, "t", "login_users"), allowMissingColumns=True)

@@ -28,9 +28,10 @@ from gatelens.functions.text import norm_key
 from gatelens.functions.time import utc_day
 from gatelens.session import work_dir
 from gatelens.sources.schemas import AUDIT_SCHEMAS
-from gatelens.streaming.changelog import ChangelogSink, compact_if_due, read_latest
+from gatelens.streaming.changelog import ChangelogSink, compact_if_due, read_latest, sub_folders
 
 LATE_ALLOWANCE = "6 days"
+HOME_VERSION = 2
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, table: str,
@@ -59,21 +60,6 @@ def asset_key(c: str = "asset"):
     return F.lower(F.rtrim(F.regexp_replace(F.col(c), r"\([^()]*\)\s*$", "")))
 
 
-def open_sessions_stream(sessions: DataFrame) -> DataFrame:
-    """Open sessions per asset key and the latest start among them.
-
-    Only rows of unfinished sessions enter the deduplication state, which
-    is keyed by session id and has no event-time bound (a session can stay
-    open for weeks), so it grows with the number of sessions ever opened;
-    the recommended session settings keep it in the RocksDB state store,
-    on disk rather than on the JVM heap."""
-    opened = (sessions.where(F.col("is_finished") == 0)
-              .select("id", asset_key().alias("asset"), "date_start")
-              .dropDuplicates(["id"]))
-    return opened.groupBy("asset").agg(F.count(F.lit(1)).alias("open_sessions"),
-                                       F.max("date_start").alias("last_start"))
-
-
 def dangerous_commands_stream(commands: DataFrame, late: str = LATE_ALLOWANCE, min_level: int = 5) -> DataFrame:
     """Commands of risk level `min_level` or above per user key and UTC hour:
     distinct ids and the highest level."""
@@ -93,37 +79,48 @@ def run_to_changelog(stream: DataFrame, checkpoint: str, output: str) -> None:
     q.awaitTermination()
 
 
+def export_path(root: str, table: str) -> str:
+    """Pattern that finds an export stored as one file or as a folder of part files.
+
+    A stream takes a folder or a pattern, but not the plain path of a file."""
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Stable checkpoint/output folder of one job over one source, under the
-    shared work folder, so a re-run resumes from its checkpoint.  Jobs take
-    an explicit `home` to start from scratch instead."""
+    """Checkpoint and output folder of one job over one source, under the shared work folder.
+
+    A later run resumes there.  A stream never reads a file twice, so when a file
+    that was read has changed or gone (a replaced export), the job starts over
+    in a new folder.  `HOME_VERSION` goes up when a job's state changes.  Jobs
+    take an explicit `home` to start from scratch instead."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{name}-{tag}"
+    base = f"{work_dir(spark)}/streams/{name}-v{HOME_VERSION}-{tag}"
+    files = (spark.read.format("binaryFile").load(source)
+             .select("path", "length", F.unix_micros("modificationTime").alias("changed")))
+    runs = sorted(int(n.removeprefix("run-")) for n, _, _ in sub_folders(spark, base) if n.startswith("run-"))
+    run = runs[-1] if runs else 0
+    if runs and not spark.read.schema(files.schema).parquet(f"{base}/run-{run}/files").subtract(files).isEmpty():
+        run += 1
+    files.write.mode("append").parquet(f"{base}/run-{run}/files")
+    return f"{base}/run-{run}"
 
 
 def streaming_daily_logins(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the login export under `root` and return the per-day table."""
-    home = home or stream_home(spark, "daily_logins", root)
-    stream = daily_logins_stream(read_export_stream(spark, root, "login_log", "login_log.parquet"))
+    source = export_path(root, "login_log")
+    home = home or stream_home(spark, "daily_logins", source)
+    stream = daily_logins_stream(read_export_stream(spark, source, "login_log"))
     run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
     compact_if_due(spark, f"{home}/table", ["day"])
     return read_latest(spark, f"{home}/table", ["day"], stream.schema).orderBy("day")
 
 
-def streaming_open_sessions(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
-    """Stream the session export under `root` and return open sessions per asset."""
-    home = home or stream_home(spark, "open_sessions", root)
-    stream = open_sessions_stream(read_export_stream(spark, root, "session_log", "session_log.parquet"))
-    run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
-    compact_if_due(spark, f"{home}/table", ["asset"])
-    return read_latest(spark, f"{home}/table", ["asset"], stream.schema)
-
-
 def streaming_dangerous_commands(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the command export under `root` and return dangerous commands
     per user and hour."""
-    home = home or stream_home(spark, "dangerous_commands", root)
-    stream = dangerous_commands_stream(read_export_stream(spark, root, "command_log", "command_log.parquet"))
+    source = export_path(root, "command_log")
+    home = home or stream_home(spark, "dangerous_commands", source)
+    stream = dangerous_commands_stream(read_export_stream(spark, source, "command_log"))
     run_to_changelog(stream, f"{home}/checkpoint", f"{home}/table")
     compact_if_due(spark, f"{home}/table", ["user", "hour"])
     return read_latest(spark, f"{home}/table", ["user", "hour"], stream.schema)

@@ -37,7 +37,7 @@ class ChangelogSink:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
-def _list(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
+def sub_folders(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
     """(name, full path, committed) of the sub-folders of `folder`."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -54,13 +54,13 @@ def _list(spark: SparkSession, folder: str) -> list[tuple[str, str, bool]]:
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Ids of the committed batches of the log at `path`, ascending."""
-    return sorted(int(n.split("=", 1)[1]) for n, _, ok in _list(spark, path)
+    return sorted(int(n.split("=", 1)[1]) for n, _, ok in sub_folders(spark, path)
                   if ok and n.startswith("batch_id="))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """(last batch id covered, folder) of the newest committed snapshot."""
-    done = [(int(n[len("upto="):].split(".", 1)[0]), full) for n, full, ok in _list(spark, f"{path}/{SNAPSHOTS}")
+    done = [(int(n[len("upto="):].split(".", 1)[0]), full) for n, full, ok in sub_folders(spark, f"{path}/{SNAPSHOTS}")
             if ok and n.startswith("upto=")]
     return max(done) if done else None
 
@@ -87,16 +87,17 @@ def _log(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     return base.unionByName(log.where(F.col("batch_id") > n))
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """Current table of a changelog: the latest row of every key.  With
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema=None, fold=_fold) -> DataFrame:
+    """Current table of a changelog: the latest row of every key, or whatever
+    `fold` makes of the log (with its batch_id) and the keys.  With
     `schema`, a log that has no committed batch yet (the stream has seen no
     input) reads as an empty table of that schema."""
     if schema is not None and not batch_ids(spark, path) and latest_snapshot(spark, path.rstrip("/")) is None:
         return spark.createDataFrame([], schema)
-    return _fold(_log(spark, path), keys)
+    return fold(_log(spark, path), keys)
 
 
-def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+def compact(spark: SparkSession, path: str, keys: list[str], fold=_fold) -> int | None:
     """Write the table as of the newest committed batch as a snapshot and
     return that batch id (None when the log is empty).  Batches a running
     stream commits meanwhile are left for the next snapshot."""
@@ -109,13 +110,13 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
     if snap is not None and snap[0] >= upto:
         return snap[0]
     folder = f"{path}/{SNAPSHOTS}/upto={upto}.{uuid.uuid4().hex[:12]}"
-    _fold(_log(spark, path, upto), keys).write.mode("errorifexists").parquet(folder)
+    fold(_log(spark, path, upto), keys).write.mode("errorifexists").parquet(folder)
     return upto
 
 
-def compact_if_due(spark: SparkSession, path: str, keys: list[str], every: int = 100) -> int | None:
+def compact_if_due(spark: SparkSession, path: str, keys: list[str], every: int = 100, fold=_fold) -> int | None:
     """`compact` once `every` batches have been committed since the newest
     snapshot; returns the batch id of the snapshot written, if any."""
     snap = latest_snapshot(spark, path.rstrip("/"))
     since = [b for b in batch_ids(spark, path) if snap is None or b > snap[0]]
-    return compact(spark, path, keys) if len(since) >= every else None
+    return compact(spark, path, keys, fold) if len(since) >= every else None

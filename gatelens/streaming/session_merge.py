@@ -8,29 +8,23 @@ total order.  Picking the maximum under a total order is associative,
 commutative and idempotent: merging batches in any order, or the same
 batch twice, gives the same table.
 
-The target is partitioned by the UTC day a session started, which never
-changes for a session.  A batch therefore rewrites only the days it
-touches: those partitions are read (pruned by day), merged with the batch,
-checkpointed to cut the lineage to the files about to be replaced, and
-written back with dynamic partition overwrite.  Driven by a stream's
-`foreachBatch`, the query checkpoint makes a restarted job resume after the
-last merged batch.
+Each batch is reduced to one row per id and written to a changelog (see
+`changelog`); the table is the log folded by the same maximum.  So a session
+whose start moved to another day is still one row, a batch that is replayed
+after a stop replaces only itself, and nothing already written is touched.
+Compaction keeps the number of files to fold small.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelens.functions.time import utc_day
-from gatelens.session import work_dir
 from gatelens.sources.schemas import AUDIT_SCHEMAS
-from gatelens.streaming.audit_streams import read_export_stream, stream_home
+from gatelens.streaming.audit_streams import asset_key, export_path, read_export_stream, stream_home
+from gatelens.streaming.changelog import ChangelogSink, batch_ids, compact_if_due, read_latest
 
 SESSION_COLUMNS = [f.name for f in AUDIT_SCHEMAS["session_log"].fields]
-DAY = "start_day"
 
 
 def latest_state(sessions: DataFrame) -> DataFrame:
@@ -44,52 +38,47 @@ def latest_state(sessions: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"m.row.{c}").alias(c) for c in SESSION_COLUMNS])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Upsert one batch of session rows into the table at `target`."""
-    incoming = latest_state(batch.select(*SESSION_COLUMNS)).withColumn(DAY, utc_day("date_start"))
-    days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]
-    if not days:
-        return
-    if _exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(DAY).isin(days)).select(*SESSION_COLUMNS, DAY)
-        merged = latest_state(current.unionByName(incoming)).withColumn(DAY, utc_day("date_start"))
-    else:
-        merged = incoming
-    merged = merged.checkpoint()
-    # Rows stay hash-partitioned by id, so a day holding most of a batch is
-    # still written by many tasks; each task writes one file per day it holds.
-    (merged.sortWithinPartitions(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(target))
+def _fold_states(log: DataFrame, _keys: list[str]) -> DataFrame:
+    return latest_state(log)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: int | None = None) -> None:
+    """Add a batch of session rows to the table at `target`, by default as its newest batch."""
+    if batch_id is None:
+        batch_id = max(batch_ids(spark, target), default=-1) + 1
+    ChangelogSink(target)(latest_state(batch.select(*SESSION_COLUMNS)), batch_id)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The merged session table with the export's columns."""
-    return spark.read.parquet(target).select(*SESSION_COLUMNS)
+    return read_latest(spark, target, ["id"], AUDIT_SCHEMAS["session_log"], _fold_states)
 
 
-def run_session_merge(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+def run_session_merge(spark: SparkSession, source: str, target: str, checkpoint: str,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Stream session exports from `source_dir` and upsert every micro-batch
+    """Stream session exports from `source` and merge every micro-batch
     into `target`; processes what is available now and stops."""
-    work_dir(spark)
-    stream = read_export_stream(spark, source_dir, "session_log", file_glob, max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(spark, df, target))
+    stream = read_export_stream(spark, source, "session_log", file_glob, max_files_per_trigger)
+    q = (stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, target, batch_id))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    compact_if_due(spark, target, ["id"], fold=_fold_states)
 
 
 def incremental_session_merge(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Merge the session export under `root` into a session table in the
     shared work folder and return the table."""
-    home = home or stream_home(spark, "session_merge", root)
-    run_session_merge(spark, root, os.path.join(home, "table"), os.path.join(home, "checkpoint"),
-                      "session_log.parquet")
-    return read_sessions(spark, os.path.join(home, "table"))
+    source = export_path(root, "session_log")
+    home = home or stream_home(spark, "session_merge", source)
+    run_session_merge(spark, source, f"{home}/table", f"{home}/checkpoint")
+    return read_sessions(spark, f"{home}/table")
+
+
+def streaming_open_sessions(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Sessions still open per asset, and the latest start among them.
+
+    They come from the merged session table, so a session that finishes in a
+    later export disappears, and the stream itself keeps no state."""
+    sessions = incremental_session_merge(spark, root, home)
+    return (sessions.where(F.col("is_finished") == 0).groupBy(asset_key().alias("asset"))
+            .agg(F.count(F.lit(1)).alias("open_sessions"), F.max("date_start").alias("last_start")))

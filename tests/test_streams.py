@@ -24,7 +24,7 @@ def scratch():
 
 @pytest.mark.parametrize("job,sql,ordered", [
     (S.streaming_daily_logins, Q.STREAMING_DAILY_LOGINS_SQL, True),
-    (S.streaming_open_sessions, Q.STREAMING_OPEN_SESSIONS_SQL, False),
+    (M.streaming_open_sessions, Q.STREAMING_OPEN_SESSIONS_SQL, False),
     (S.streaming_dangerous_commands, Q.STREAMING_DANGEROUS_COMMANDS_SQL, False),
     (M.incremental_session_merge, Q.INCREMENTAL_SESSION_MERGE_SQL, False),
 ], ids=["daily_logins", "open_sessions", "dangerous_commands", "session_merge"])
@@ -169,7 +169,35 @@ def test_streams_over_an_empty_folder_give_empty_tables(spark, tmp_path):
     src = tmp_path / "exports"
     src.mkdir()
     for job, cols in [(S.streaming_daily_logins, ["day", "n"]),
-                      (S.streaming_open_sessions, ["asset", "open_sessions", "last_start"]),
+                      (M.streaming_open_sessions, ["asset", "open_sessions", "last_start"]),
                       (S.streaming_dangerous_commands, ["user", "hour", "n", "max_risk"])]:
         out = job(spark, str(src), home=str(tmp_path / job.__name__))
         assert out.columns == cols and out.count() == 0
+
+
+@pytest.mark.parametrize("job,table", [
+    (S.streaming_daily_logins, "login_log"), (S.streaming_dangerous_commands, "command_log"),
+    (M.streaming_open_sessions, "session_log"), (M.incremental_session_merge, "session_log")])
+def test_one_file_a_folder_of_parts_and_a_replaced_export_agree(spark, sf001, job, table):
+    """An export is read whole however it is stored, and again when it was replaced."""
+    rows = spark.read.schema(AUDIT_SCHEMAS[table]).parquet(f"{sf001}/{table}.parquet")
+    want = sorted(map(str, job(spark, sf001).collect()))
+    root = scratch()
+    rows.limit(50).repartition(2).write.parquet(f"{root}/{table}.parquet")
+    job(spark, root).collect()
+    rows.repartition(3).write.mode("overwrite").parquet(f"{root}/{table}.parquet")
+    assert want and sorted(map(str, job(spark, root).collect())) == want
+
+
+def test_session_that_changes_its_day_or_finishes_later(spark):
+    root = scratch()
+    midnight = dt.datetime(2024, 9, 2, tzinfo=UTC)
+    second = dt.timedelta(seconds=1)
+    schema = AUDIT_SCHEMAS["session_log"]
+    spark.createDataFrame([_session(1, midnight - second, None, 0), _session(2, midnight, None, 0)],
+                          schema).write.parquet(f"{root}/session_log.parquet")
+    assert [r.open_sessions for r in M.streaming_open_sessions(spark, root).collect()] == [2]
+    spark.createDataFrame([_session(1, midnight + second, midnight + 2 * second)],
+                          schema).write.mode("append").parquet(f"{root}/session_log.parquet")
+    assert sorted(r.id for r in M.incremental_session_merge(spark, root).collect()) == ["s-1", "s-2"]
+    assert [r.open_sessions for r in M.streaming_open_sessions(spark, root).collect()] == [1]
