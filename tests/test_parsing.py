@@ -195,3 +195,23 @@ def test_port_bindings_threshold(spark, ports, k):
     lines = ["Netid State Recv-Q Send-Q Local Peer"] + [f"tcp LISTEN 0 128 0.0.0.0:{p} 0.0.0.0:*" for p in ports]
     got = wide(spark, sockets="\n".join(lines)).select(H.listening_port_array(k).alias("p")).first().p
     assert got == sorted(p for p, n in Counter(ports).items() if n >= k)
+
+
+def test_table_size_is_rounded_once(spark):
+    """26,214 bytes are 0.024999 MiB: 0.02, although 0.025 would give 0.03."""
+    from gatelens.operators.datastores import largest_tables
+
+    catalog = spark.createDataFrame([("r", "h", "app", f"t{n}", n, n) for n in (26_214, 26_215, 0)] +
+                                    [("r", "h", "app", "v", None, None)],
+                                    "run_id string, host string, table_schema string, table_name string, "
+                                    "table_rows long, data_length long")
+    settings = spark.createDataFrame([("r", "app")], "run_id string, db_name string")
+    got = {r.table_name: r.table_size for r in largest_tables(catalog, settings).collect()}
+    assert got == {"t26214": 0.02, "t26215": 0.03, "t0": 0.0, "v": None}
+
+
+def test_inventory_line_of_a_tab_is_blank(spark):
+    from gatelens.operators.inventory import parse_inventory
+
+    runs = spark.createDataFrame([("r", "name,role\n\t\nweb,core\n \t \r\n")], "run_id string, inventory_csv string")
+    assert [(r.line_no, r.host) for r in parse_inventory(runs).collect()] == [(1, "web")]
