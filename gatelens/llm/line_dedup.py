@@ -7,7 +7,9 @@ similarity of `PERCENT` or more.  This is an exact set-similarity join:
   similar lines then share a word among the first few of both (the prefix), so
   only lines that meet at a prefix word are compared.
 * Pairs whose sizes, or whose words left after the shared one, cannot reach the
-  similarity are dropped before their words are compared.
+  similarity are dropped before their words are compared.  So are pairs whose
+  bitmaps, 128 bits that the words of a line set, differ in more bits than
+  similar lines can differ in words.
 * A line needs just one earlier match.  It is first compared with the first
   line and the one before it at each of its prefix words; only lines without a
   match there go on to all the others.  So thousands of copies never make all
@@ -64,7 +66,7 @@ def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``line`` of the pairs (line, earlier) that are similar."""
     earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
-    return (pairs.distinct().join(words, "line").join(earlier, "earlier")
+    return (pairs.join(words, "line").join(earlier, "earlier")
             .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct())
 
 
@@ -74,36 +76,48 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     levels = word_levels(docs)
     size = F.size("words")
     prefix = F.when(size > 0, F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1))
+    bits = [F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int")))).alias(name)
+        for name, shift in (("low", 0), ("high", 6))]
     lines = saved(_lines(docs, levels).select("key", "no", F.xxhash64("words").alias("set"), size.alias("size"),
-                                              prefix.alias("prefix")), "lines")
+                                              prefix.alias("prefix"), *bits), "lines")
     lines = lines.where(F.col("size") >= LEAST_WORDS)  # after the write, or the words would be found twice
     ids = docs.select("key", "id").distinct()
     first = (lines.join(ids, "key").groupBy("set")
              .agg(F.min(F.struct("id", "key", "no")).alias("place"), F.any_value("size").alias("size"),
-                  F.any_value("prefix").alias("prefix")))
+                  *[F.any_value(c).alias(c) for c in ("prefix", "low", "high")]))
     # Numbers in the order of the corpus: a smaller number is an earlier line.
     sets = saved(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
 
     at_word = Window.partitionBy("word").orderBy("line")
-    met = saved(sets.select("line", "size", F.posexplode("prefix").alias("at", "word"))
-                .withColumns({"before": F.lag(F.struct("line", "size", "at")).over(at_word),
+    of_line = ["line", "size", "at", "low", "high"]
+    met = saved(sets.select("line", "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
+                .withColumns({"before": F.lag(F.struct(*of_line)).over(at_word),
                               "after": F.lead("line").over(at_word),
-                              "first": F.first(F.struct("line", "size", "at")).over(at_word)})
+                              "first": F.first(F.struct(*of_line)).over(at_word)})
                 .where("before is not null or after is not null"), "line-words")
 
     def pairs(rows: DataFrame, other: str) -> DataFrame:
         left = F.least(F.col("size") - F.col("at"), F.col(f"{other}.size") - F.col(f"{other}.at"))
-        return (rows.where(F.col(f"{other}.line") < F.col("line"))
-                .where(left >= _needed(F.col("size"), F.col(f"{other}.size")))
-                .select("line", F.col(f"{other}.line").alias("earlier")))
-
-    places = sets.join(met.select("line").distinct(), "line").select("line", "place.key", "place.no")
-    words = saved(_lines(matching(docs, places, "key").dropDuplicates(["key"]), levels).join(places, ["key", "no"])
-                  .select("line", "words"), "line-candidates")
-    near = saved(_similar(pairs(met, "before").union(pairs(met, "first")), words), "near-lines")
-    rest = met.join(near, "line", "left_anti").where("before is not null").select("word", "line", "size", "at")
-    others = met.select("word", F.struct("line", "size", "at").alias("other"))
-    near = near.union(_similar(pairs(rest.join(others, "word"), "other"), words))
+        needed = _needed(F.col("size"), F.col(f"{other}.size"))
+        differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}.{c}")))
+        most = F.col("size") + F.col(f"{other}.size") - 2 * needed
+        return (rows.where((F.col(f"{other}.line") < F.col("line")) & (left >= needed)
+                           & (F.greatest(differ("low"), differ("high")) <= most))
+                .select("line", F.col(f"{other}.line").alias("earlier")).distinct())
+
+    def similar(found: DataFrame) -> DataFrame:
+        found = saved(found, "line-pairs")
+        both = found.select("line").union(found.select("earlier")).distinct()
+        places = saved(sets.join(both, "line").select("line", "place.key", "place.no"), "line-places")
+        words = (_lines(matching(docs, places, "key").dropDuplicates(["key"]), levels).join(places, ["key", "no"])
+                 .select("line", "words"))
+        return saved(_similar(found, saved(words, "line-candidates")), "near-lines")
+
+    near = similar(pairs(met, "before").union(pairs(met, "first")))
+    rest = met.join(near, "line", "left_anti").where("before is not null").select("word", *of_line)
+    others = met.select("word", F.struct(*of_line).alias("other"))
+    near = near.union(similar(pairs(rest.join(others, "word"), "other")))
 
     judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
     return (lines.join(judged, "set")
