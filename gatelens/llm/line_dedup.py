@@ -89,22 +89,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Numbers in the order of the corpus: a smaller number is an earlier line.
     sets = saved(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
 
-    at_word = Window.partitionBy("word").orderBy("line")
     of_line = ["line", "size", "at", "low", "high"]
-    met = saved(sets.select("line", "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
-                .withColumns({"before": F.lag(F.struct(*of_line)).over(at_word),
-                              "after": F.lead("line").over(at_word),
-                              "first": F.first(F.struct(*of_line)).over(at_word)})
-                .where("before is not null or after is not null"), "line-words")
-
-    def pairs(rows: DataFrame, other: str) -> DataFrame:
-        left = F.least(F.col("size") - F.col("at"), F.col(f"{other}.size") - F.col(f"{other}.at"))
-        needed = _needed(F.col("size"), F.col(f"{other}.size"))
-        differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}.{c}")))
-        most = F.col("size") + F.col(f"{other}.size") - 2 * needed
-        return (rows.where((F.col(f"{other}.line") < F.col("line")) & (left >= needed)
+    at_words = sets.select("line", "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
+    at_word = Window.partitionBy("word").orderBy("line")
+    neighbours = (at_words.withColumns({"before": F.lag(F.struct(*of_line)).over(at_word),
+                                        "first": F.first(F.struct(*of_line)).over(at_word)})
+                  .select(*of_line, F.explode(F.array("before", "first")).alias("other")))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        left = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+        needed = _needed(F.col("size"), F.col("other.size"))
+        differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}")))
+        most = F.col("size") + F.col("other.size") - 2 * needed
+        return (rows.where((F.col("other.line") < F.col("line")) & (left >= needed)
                            & (F.greatest(differ("low"), differ("high")) <= most))
-                .select("line", F.col(f"{other}.line").alias("earlier")).distinct())
+                .select("line", F.col("other.line").alias("earlier")).distinct())
 
     def similar(found: DataFrame) -> DataFrame:
         found = saved(found, "line-pairs")
@@ -114,10 +113,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                  .select("line", "words"))
         return saved(_similar(found, saved(words, "line-candidates")), "near-lines")
 
-    near = similar(pairs(met, "before").union(pairs(met, "first")))
-    rest = met.join(near, "line", "left_anti").where("before is not null").select("word", *of_line)
-    others = met.select("word", F.struct(*of_line).alias("other"))
-    near = near.union(similar(pairs(rest.join(others, "word"), "other")))
+    near = similar(pairs(neighbours))
+    others = at_words.select("word", F.struct(*of_line).alias("other"))
+    near = near.union(similar(pairs(at_words.join(near, "line", "left_anti").join(others, "word"))))
 
     judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
     return (lines.join(judged, "set")
