@@ -8,53 +8,51 @@ similarity of `PERCENT` or more.  This is an exact set-similarity join:
   only lines that meet at a prefix word are compared.
 * Pairs whose sizes, or whose words left after the shared one, cannot reach the
   similarity are dropped before their words are compared.  So are pairs whose
-  bitmaps, 128 bits that the words of a line set, differ in more bits than
+  bitmaps, 64 bits that the words of a line set, differ in more bits than
   similar lines can differ in words.
-* A line needs just one earlier match.  It is first compared with the first
-  line and the one before it at each of its prefix words; only lines without a
-  match there go on to all the others.  So thousands of copies never make all
-  their pairs.
+* A line needs just one earlier match.  At each of its prefix words it is first
+  compared with the first line there and the `NEAR` before it, which covers
+  rare words altogether; only lines without a match go on to all others at the
+  busier words.  So thousands of copies never make all their pairs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from gatelens.llm.common import likely, matching, saved, space_words, table
+from gatelens.llm.common import likely, saved, space_words, table
 
 PERCENT = 80
 LEAST_WORDS = 5  # shorter lines may be equal by chance and always stay
-SLOTS = 4096  # of hashed words whose frequencies are counted
+SLOTS = 1 << 18  # of hashed words whose frequencies are counted
+NEAR = 3
 
 
-def word_levels(docs: DataFrame) -> list[int]:
-    """Binary logarithms of how often the words of each hash slot occur."""
+def word_levels(docs: DataFrame) -> bytes:
+    """Binary logarithms of how often the words of each hash slot occur, a byte each."""
     counts = (docs.select(F.explode_outer(space_words(F.col("text"))).alias("word"))
-              .groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")).count().collect())  # SLOTS rows
-    found = {r.slot: r["count"].bit_length() for r in counts}
-    return [found.get(i, 0) for i in range(SLOTS)]
+              .groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).cast("int").alias("slot")).count().collect())
+    levels = bytearray(SLOTS)  # counts has no more rows than that
+    for slot, count in counts:
+        levels[slot] = count.bit_length()
+    return bytes(levels)
 
 
-def ordered_words(line: Column, levels: list[int]) -> Column:
+def ordered_words(line: Column, levels: bytes) -> Column:
     """The distinct words of a line as numbers that sort rare words first.
 
     The high bits hold the word's frequency level, then its length, since long
     words are rarer than short ones; the low bits are its hash."""
-    known = F.array(*map(F.lit, levels))
+    known = F.lit(bytearray(levels))
 
-    def number(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        level = F.get(known, F.pmod(hashed, F.lit(SLOTS)).cast("int"))
-        rarity = level * 64 + F.greatest(63 - F.char_length(word), F.lit(0))
+    def number(hashed: Column, length: Column) -> Column:
+        slot = F.pmod(hashed, F.lit(SLOTS)).cast("int")
+        level = F.ascii(F.substring(known, slot + 1, F.lit(1)).cast("string"))
+        rarity = level * 64 + F.greatest(63 - length, F.lit(0))
         return rarity.cast("long") * (1 << 48) + hashed.bitwiseAND(F.lit((1 << 48) - 1))
 
-    return F.sort_array(F.transform(F.array_distinct(space_words(line)), number))
-
-
-def _lines(docs: DataFrame, levels: list[int]) -> DataFrame:
-    """Lines of `docs` (key, text) with their number and words."""
-    return (docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
-            .select("key", "no", ordered_words(F.col("line"), levels).alias("words")))
+    return F.sort_array(F.transform(F.array_distinct(space_words(line)),
+                                    lambda w: number(F.xxhash64(w), F.char_length(w))))
 
 
 def _needed(size: Column, other: Column) -> Column:
@@ -62,12 +60,21 @@ def _needed(size: Column, other: Column) -> Column:
     return F.ceil((size + other) * PERCENT / (100 + PERCENT))
 
 
-def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``line`` of the pairs (line, earlier) that are similar."""
+def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``line`` of the pairs (line, earlier) whose full sets of words are similar.
+
+    The words are found again in the texts of `docs`, for the lines of the pairs alone."""
+    place = F.xxhash64("key", "no").alias("at")
+    both = pairs.select("line").union(pairs.select("earlier")).distinct()
+    places = saved(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), "line-places")
+    texts = docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "text")).select(place, "text")
+    hashes = F.transform(F.array_distinct(space_words(F.col("text"))), lambda w: F.xxhash64(w))
+    words = saved(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
+                  .join(places, "at").dropDuplicates(["line"]).select("line", "words"), "line-words")
     earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
-    return (pairs.join(words, "line").join(earlier, "earlier")
-            .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct())
+    return saved(pairs.join(words, "line").join(earlier, "earlier")
+                 .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct(), "near-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -75,47 +82,51 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     by id, then key, then line number."""
     levels = word_levels(docs)
     size = F.size("words")
-    prefix = F.when(size > 0, F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1))
-    bits = [F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int")))).alias(name)
-        for name, shift in (("low", 0), ("high", 6))]
-    lines = saved(_lines(docs, levels).select("key", "no", F.xxhash64("words").alias("set"), size.alias("size"),
-                                              prefix.alias("prefix"), *bits), "lines")
+    # 32 bits of a word's hash: words that share them only cause a comparison in vain.
+    short = lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")
+    prefix = F.transform(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1), short)
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    lines = saved(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
+                  .select("key", "id", "no", ordered_words(F.col("line"), levels).alias("words"))
+                  .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
+                          F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
+                          F.when(size >= LEAST_WORDS, bits).alias("bits")), "lines")
     lines = lines.where(F.col("size") >= LEAST_WORDS)  # after the write, or the words would be found twice
-    ids = docs.select("key", "id").distinct()
-    first = (lines.join(ids, "key").groupBy("set")
-             .agg(F.min(F.struct("id", "key", "no")).alias("place"), F.any_value("size").alias("size"),
-                  *[F.any_value(c).alias(c) for c in ("prefix", "low", "high")]))
+    first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"),
+                                     *[F.any_value(c).alias(c) for c in ("size", "prefix", "bits")])
     # Numbers in the order of the corpus: a smaller number is an earlier line.
     sets = saved(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
 
-    of_line = ["line", "size", "at", "low", "high"]
-    at_words = sets.select("line", "size", "low", "high", F.posexplode("prefix").alias("at", "word"))
+    row = F.struct("line", "size", "at", "bits")
     at_word = Window.partitionBy("word").orderBy("line")
-    neighbours = (at_words.withColumns({"before": F.lag(F.struct(*of_line)).over(at_word),
-                                        "first": F.first(F.struct(*of_line)).over(at_word)})
-                  .select(*of_line, F.explode(F.array("before", "first")).alias("other")))
-
-    def pairs(rows: DataFrame) -> DataFrame:
-        left = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
-        needed = _needed(F.col("size"), F.col("other.size"))
-        differ = lambda c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}")))
-        most = F.col("size") + F.col("other.size") - 2 * needed
-        return (rows.where((F.col("other.line") < F.col("line")) & (left >= needed)
-                           & (F.greatest(differ("low"), differ("high")) <= most))
-                .select("line", F.col("other.line").alias("earlier")).distinct())
-
-    def similar(found: DataFrame) -> DataFrame:
-        found = saved(found, "line-pairs")
-        both = found.select("line").union(found.select("earlier")).distinct()
-        places = saved(sets.join(both, "line").select("line", "place.key", "place.no"), "line-places")
-        words = (_lines(matching(docs, places, "key").dropDuplicates(["key"]), levels).join(places, ["key", "no"])
-                 .select("line", "words"))
-        return saved(_similar(found, saved(words, "line-candidates")), "near-lines")
-
-    near = similar(pairs(neighbours))
-    others = at_words.select("word", F.struct(*of_line).alias("other"))
-    near = near.union(similar(pairs(at_words.join(near, "line", "left_anti").join(others, "word"))))
+    left = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+    needed = _needed(F.col("size"), F.col("other.size"))
+    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
+    fits = ((F.col("other.line") < F.col("line")) & (left >= needed)
+            & (differ <= F.col("size") + F.col("other.size") - 2 * needed))
+
+    # Pairs of neighbours and, paired with themselves, the lines at words that have more.
+    busy = F.col("other.line") == F.col("line")
+    met = saved(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
+                .withColumns({"rank": F.row_number().over(at_word), "first": F.first(row).over(at_word),
+                              "lines": F.count("*").over(Window.partitionBy("word")),
+                              **{f"before{i}": F.lag(row, i).over(at_word) for i in range(1, NEAR + 1)}})
+                .where("lines > 1")
+                .withColumn("other", F.explode(F.array(*[f"before{i}" for i in range(1, NEAR + 1)],
+                                                       F.when(F.col("rank") > NEAR + 1, F.col("first")),
+                                                       F.when(F.col("lines") > NEAR + 2, row))))
+                .where(fits | (busy & (F.col("lines") > NEAR + 2)))
+                .select("line", F.col("other.line").alias("earlier"),
+                        *[F.when(busy, F.col(c)).alias(c) for c in ("word", "rank", "size", "at", "bits")]),
+                "line-meetings")
+    pairs = met.where("earlier < line").select("line", "earlier").distinct()
+    near = _similar(docs, sets, saved(pairs, "line-pairs"))
+    rows = met.where("earlier = line").drop("earlier")
+    pairs = (rows.where(F.col("rank") > NEAR + 2).join(near, "line", "left_anti")
+             .join(rows.select("word", row.alias("other")), "word").where(fits)
+             .select("line", F.col("other.line").alias("earlier")).distinct())
+    near = near.union(_similar(docs, sets, saved(pairs, "line-pairs")))
 
     judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
     return (lines.join(judged, "set")
