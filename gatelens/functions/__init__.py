@@ -5,7 +5,6 @@ from gatelens.functions.text import (
     lines_of,
     norm_key,
     strip_ws,
-    text_truthy,
 )
 from gatelens.functions.time import (
     as_date,
@@ -27,7 +26,6 @@ __all__ = [
     "norm_key",
     "peak_display",
     "strip_ws",
-    "text_truthy",
     "utc_day",
     "utc_text",
 ]

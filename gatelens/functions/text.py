@@ -40,9 +40,3 @@ def lines_of(c: Column | str) -> Column:
 def blank_fields(line: Column, limit: int = -1) -> Column:
     """Fields of a line separated by runs of blanks, ends trimmed first."""
     return F.split(strip_ws(line), r"[ \t]+", limit)
-
-
-def text_truthy(c: Column) -> Column:
-    """Truthiness of captured text: numbers are true when non-zero, other
-    text when non-empty; NULL stays NULL."""
-    return F.coalesce(c.try_cast("double") != 0, F.length(c) > 0)

@@ -26,7 +26,6 @@ COMPONENT_SUBPATHS = {
 }
 CORE_LOG_SUBPATH = {"v2": "core/logs", "v3": "core/data/logs"}
 LOG_COMPONENTS = ["web", "core", "koko", "lion"]
-SERVICE_PROBES = ["fs_size", "fs_avail", "dir_size", "containers"]
 
 
 def service_paths(settings: DataFrame) -> DataFrame:

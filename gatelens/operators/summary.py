@@ -184,7 +184,7 @@ def _fold(parts: list[DataFrame], by: list[str], columns: list[str]) -> DataFram
 
 def audit_summary(users: DataFrame, orgs: DataFrame, platforms: DataFrame, assets: DataFrame,
                   logins: DataFrame, sessions: DataFrame, ftp: DataFrame, commands: DataFrame,
-                  tickets: DataFrame, as_of=A.DEFAULT_AS_OF) -> DataFrame:
+                  as_of=A.DEFAULT_AS_OF) -> DataFrame:
     """The 19 usage metrics of one deployment as one row.
 
     Every column equals the standalone metric of the same meaning; empty
@@ -235,12 +235,11 @@ def _finish(row: DataFrame, with_3m_peaks: bool) -> list[Column]:
 
 def audit_summary_by_org(orgs: DataFrame, users: DataFrame, assets: DataFrame,
                          logins: DataFrame, sessions: DataFrame, ftp: DataFrame,
-                         commands: DataFrame, tickets: DataFrame,
-                         as_of=A.DEFAULT_AS_OF) -> DataFrame:
+                         commands: DataFrame, as_of=A.DEFAULT_AS_OF) -> DataFrame:
     """The usage summary for every organization at once, one row each.
 
-    Users, assets, sessions and commands carry org_id; logins, transfers and
-    tickets take the organization of the account whose name matches theirs
+    Users, assets, sessions and commands carry org_id; logins and
+    transfers take the organization of the account whose name matches theirs
     (case-insensitive, trailing blanks ignored).  Organizations without any
     activity still get a row; rows of unknown organizations are left out.
     """

@@ -13,13 +13,13 @@ from gatelens.sources.tables import Tables
 def audit_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return S.audit_summary(t.user_accounts, t.organizations, t.platforms, t.assets, t.login_log,
-                           t.session_log, t.ftp_log, t.command_log, t.tickets, as_of)
+                           t.session_log, t.ftp_log, t.command_log, as_of)
 
 
 def audit_summary_by_org(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, root)
     return S.audit_summary_by_org(t.organizations, t.user_accounts, t.assets, t.login_log,
-                                  t.session_log, t.ftp_log, t.command_log, t.tickets, as_of)
+                                  t.session_log, t.ftp_log, t.command_log, as_of)
 
 
 def audit_charts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -35,7 +35,7 @@ def test_summary_on_empty_tables(spark, odd):
     none = F.lit(False)
     row = S.audit_summary(*(getattr(t, n).where(none) for n in (
         "user_accounts", "organizations", "platforms", "assets", "login_log",
-        "session_log", "ftp_log", "command_log", "tickets"))).first().asDict()
+        "session_log", "ftp_log", "command_log"))).first().asDict()
     assert row["user_count"] == 0 and row["last_3_month_command_count"] == 0
     assert row["last_3_month_max_session_duration"] is None
     assert row["last_3_month_avg_session_duration"] is None
@@ -61,10 +61,9 @@ def test_by_org_equals_summary_of_each_org(spark, odd):
         one = F.col("org_id") == org
         logins = via_user(t.login_log, "username").where(F.col("org_of") == org)
         ftp = via_user(t.ftp_log, "user").where(F.col("org_of") == org)
-        tickets = via_user(t.tickets, "applicant").where(F.col("org_of") == org)
         want = S.audit_summary(t.user_accounts.where(one), t.organizations.where(F.col("id") == org),
                                t.platforms, t.assets.where(one), logins, t.session_log.where(one),
-                               ftp, t.command_log.where(one), tickets).first().asDict()
+                               ftp, t.command_log.where(one)).first().asDict()
         got = by_org[org]
         for k in S.BY_ORG_COLUMNS[1:]:
             assert got[k] == want[k], (org, k)
