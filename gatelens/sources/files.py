@@ -59,6 +59,14 @@ def read_config_files(spark: SparkSession, path: str, file_glob: str = "*.env")
     return texts.select("run_id", F.col("value").alias("config_text"))
 
 
+def conformed(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns of an audit table, in their order and with their types.
+
+    Databases have other types for some: a small number for a flag, or a flag
+    for a small number.  Further columns are dropped."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AUDIT_SCHEMAS[table].fields])
+
+
 def read_audit_jdbc(spark: SparkSession, url: str, table: str, source_table: str,
                     partition_column: str | None = None, lower=None, upper=None,
                     partitions: int = 8, properties: dict | None = None) -> DataFrame:
@@ -72,6 +80,4 @@ def read_audit_jdbc(spark: SparkSession, url: str, table: str, source_table: str
     if partition_column:
         r = (r.option("partitionColumn", partition_column).option("lowerBound", str(lower))
              .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
-    df = r.load()
-    schema = AUDIT_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conformed(r.load(), table)

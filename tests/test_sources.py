@@ -4,10 +4,12 @@ The inventory and configuration text is made up for the test."""
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from gatelens.operators.inventory import config_lines, parse_inventory, resolve_config
 from gatelens.plans.report import write_report
-from gatelens.sources.files import read_config_files, read_inventory_files
-from gatelens.sources.schemas import FLEET_SCHEMAS
+from gatelens.sources.files import conformed, read_config_files, read_inventory_files
+from gatelens.sources.schemas import AUDIT_SCHEMAS, FLEET_SCHEMAS
 
 
 def test_gbk_inventory_files_read_like_parsed_text(spark):
@@ -58,3 +60,20 @@ def test_json_captures_read_like_parquet(spark, sf001):
     a = sorted(tuple(r) for r in read_probes(read_table(spark, out, "host_probes", fmt="json")).collect())
     b = sorted(tuple(r) for r in read_probes(read_table(spark, sf001, "host_probes")).collect())
     assert a == b
+
+
+def test_database_rows_conform_to_declared_types(spark):
+    """Flags stored as numbers, numbers stored as flags, other order, more columns, nulls."""
+    rows = spark.sql("""
+        select 'x' as extra, timestamp'2024-12-01 10:00:00' as datetime, true as status, cast(1 as smallint) as mfa,
+               'u' as username, 'i' as id, 'W' as type, '10.0.0.1' as ip, 'c' as city, cast(null as string) as user_agent,
+               '' as reason, 'b' as backend""")
+    found = conformed(rows, "login_log")
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in AUDIT_SCHEMAS["login_log"]]
+    row = found.first()
+    assert (row.id, row.status, row.mfa, row.user_agent) == ("i", 1, 1, None)
+
+    sessions = spark.createDataFrame([], AUDIT_SCHEMAS["session_log"]).select(
+        *[F.col(c).cast("int").alias(c) if c in ("is_success", "has_replay") else c
+          for c in AUDIT_SCHEMAS["session_log"].names])
+    assert conformed(sessions, "session_log").schema["has_replay"].dataType.simpleString() == "boolean"
