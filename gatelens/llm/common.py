@@ -3,6 +3,9 @@ written intermediate tables and a semi-join that spares the large side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gatelens.session import fresh_dir
@@ -28,6 +31,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """`saved` for tables that nothing reads after the block, which removes them at its end."""
+    folder = fresh_dir(spark, name)
+
+    def save(df: DataFrame, step: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{step}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{step}")
+
+    try:
+        yield save
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z lower-cased, everything else untouched (pure ASCII takes the fast way)."""
     ascii_only = F.octet_length(text) == F.char_length(text)

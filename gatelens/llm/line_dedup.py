@@ -8,8 +8,8 @@ similarity of `PERCENT` or more.  This is an exact set-similarity join:
   only lines that meet at a prefix word are compared.
 * Pairs whose sizes, or whose words left after the shared one, cannot reach the
   similarity are dropped before their words are compared.  So are pairs whose
-  bitmaps, 64 bits that the words of a line set, differ in more bits than
-  similar lines can differ in words.
+  bitmaps, 64 bits of which every word of a line flips one, differ in more bits
+  than similar lines can differ in words.
 * A line needs just one earlier match.  At each of its prefix words it is first
   compared with the first line there and the `NEAR` before it, which covers
   rare words altogether; only lines without a match go on to all others at the
@@ -18,41 +18,46 @@ similarity of `PERCENT` or more.  This is an exact set-similarity join:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from gatelens.llm.common import likely, saved, space_words, table
+from gatelens.llm.common import intermediate, likely, saved, space_words, table
 
 PERCENT = 80
 LEAST_WORDS = 5  # shorter lines may be equal by chance and always stay
 SLOTS = 1 << 18  # of hashed words whose frequencies are counted
 NEAR = 3
+Save = Callable[[DataFrame, str], DataFrame]
+
+
+def line_words(line: Column) -> Column:
+    """Words of a text without line feeds.  Most have no white space but blanks, and those are split faster."""
+    other = reduce(or_, [F.contains(line, F.lit(c)) for c in "\t\v\f\r"])
+    return F.when(other, space_words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
-def word_levels(docs: DataFrame) -> bytes:
-    """Binary logarithms of how often the words of each hash slot occur, a byte each."""
-    counts = (docs.select(F.explode_outer(space_words(F.col("text"))).alias("word"))
-              .groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).cast("int").alias("slot")).count().collect())
-    levels = bytearray(SLOTS)  # counts has no more rows than that
+def word_levels(docs: DataFrame) -> list[int]:
+    """Binary logarithms of how often the words of each hash slot occur."""
+    counts = (docs.select(F.explode_outer(line_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+              .groupBy(F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")).count().collect())
+    levels = [0] * SLOTS  # counts has no more rows than that
     for slot, count in counts:
         levels[slot] = count.bit_length()
-    return bytes(levels)
+    return levels
 
 
-def ordered_words(line: Column, levels: bytes) -> Column:
+def ordered_words(line: Column, levels: list[int]) -> Column:
     """The distinct words of a line as numbers that sort rare words first.
 
     The high bits hold the word's frequency level, then its length, since long
-    words are rarer than short ones; the low bits are its hash."""
-    known = F.lit(bytearray(levels))
-
-    def number(hashed: Column, length: Column) -> Column:
-        slot = F.pmod(hashed, F.lit(SLOTS)).cast("int")
-        level = F.ascii(F.substring(known, slot + 1, F.lit(1)).cast("string"))
-        rarity = level * 64 + F.greatest(63 - length, F.lit(0))
-        return rarity.cast("long") * (1 << 48) + hashed.bitwiseAND(F.lit((1 << 48) - 1))
-
-    return F.sort_array(F.transform(F.array_distinct(space_words(line)),
-                                    lambda w: number(F.xxhash64(w), F.char_length(w))))
+    words are rarer than short ones; the low 48 bits are its hash."""
+    level = F.split(F.lit(",".join(str(x << 54) for x in levels)), ",").cast("array<bigint>")  # a constant
+    hashed = F.transform(F.array_distinct(line_words(line)), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << 48) - 1))
+                         + F.greatest(63 - F.octet_length(w), F.lit(0)) * F.lit(1 << 48))
+    return F.sort_array(F.transform(hashed, lambda h: h + F.get(level, h.bitwiseAND(F.lit(SLOTS - 1)).cast("int"))))
 
 
 def _needed(size: Column, other: Column) -> Column:
@@ -60,34 +65,34 @@ def _needed(size: Column, other: Column) -> Column:
     return F.ceil((size + other) * PERCENT / (100 + PERCENT))
 
 
-def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, save: Save, step: str) -> DataFrame:
     """``line`` of the pairs (line, earlier) whose full sets of words are similar.
 
     The words are found again in the texts of `docs`, for the lines of the pairs alone."""
     place = F.xxhash64("key", "no").alias("at")
     both = pairs.select("line").union(pairs.select("earlier")).distinct()
-    places = saved(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), "line-places")
+    places = save(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), f"{step}-places")
     texts = docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "text")).select(place, "text")
-    hashes = F.transform(F.array_distinct(space_words(F.col("text"))), lambda w: F.xxhash64(w))
-    words = saved(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
-                  .join(places, "at").dropDuplicates(["line"]).select("line", "words"), "line-words")
+    hashes = F.transform(F.array_distinct(line_words(F.col("text"))), lambda w: F.xxhash64(w))
+    words = save(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
+                  .join(places, "at").dropDuplicates(["line"]).select("line", "words"), f"{step}-words")
     earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
-    return saved(pairs.join(words, "line").join(earlier, "earlier")
-                 .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct(), "near-lines")
+    return save(pairs.join(words, "line").join(earlier, "earlier")
+                 .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct(), f"{step}-lines")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
     """Places (key, no) of the lines of `docs` (key, id, text) that repeat an earlier one,
-    by id, then key, then line number."""
+    by id, then key, then line number.  `save` writes the tables between the steps."""
     levels = word_levels(docs)
     size = F.size("words")
     # 32 bits of a word's hash: words that share them only cause a comparison in vain.
     short = lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")
     prefix = F.transform(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1), short)
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseOR(F.call_function(
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function(
         "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-    lines = saved(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
+    lines = save(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
                   .select("key", "id", "no", ordered_words(F.col("line"), levels).alias("words"))
                   .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
                           F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
@@ -96,7 +101,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"),
                                      *[F.any_value(c).alias(c) for c in ("size", "prefix", "bits")])
     # Numbers in the order of the corpus: a smaller number is an earlier line.
-    sets = saved(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
+    sets = save(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
 
     row = F.struct("line", "size", "at", "bits")
     at_word = Window.partitionBy("word").orderBy("line")
@@ -108,7 +113,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Pairs of neighbours and, paired with themselves, the lines at words that have more.
     busy = F.col("other.line") == F.col("line")
-    met = saved(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
+    met = save(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
                 .withColumns({"rank": F.row_number().over(at_word), "first": F.first(row).over(at_word),
                               "lines": F.count("*").over(Window.partitionBy("word")),
                               **{f"before{i}": F.lag(row, i).over(at_word) for i in range(1, NEAR + 1)}})
@@ -121,12 +126,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                         *[F.when(busy, F.col(c)).alias(c) for c in ("word", "rank", "size", "at", "bits")]),
                 "line-meetings")
     pairs = met.where("earlier < line").select("line", "earlier").distinct()
-    near = _similar(docs, sets, saved(pairs, "line-pairs"))
+    near = _similar(docs, sets, save(pairs, "near-pairs"), save, "near")
     rows = met.where("earlier = line").drop("earlier")
     pairs = (rows.where(F.col("rank") > NEAR + 2).join(near, "line", "left_anti")
              .join(rows.select("word", row.alias("other")), "word").where(fits)
              .select("line", F.col("other.line").alias("earlier")).distinct())
-    near = near.union(_similar(docs, sets, saved(pairs, "line-pairs")))
+    near = near.union(_similar(docs, sets, save(pairs, "busy-pairs"), save, "busy"))
 
     judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
     return (lines.join(judged, "set")
@@ -142,8 +147,9 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     texts stay null and have no lines."""
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed", "_key")]
     docs = docs.select(*kept, F.xxhash64(id_column, "text").alias("_key"))
-    gone = repeated_lines(docs.select(F.col("_key").alias("key"), F.col(id_column).alias("id"), "text"))
-    gone = saved(gone.groupBy(F.col("key").alias("_key")).agg(F.collect_set("no").alias("_gone")), "repeated-lines")
+    with intermediate(docs.sparkSession, "line-steps") as save:
+        gone = repeated_lines(docs.select(F.col("_key").alias("key"), F.col(id_column).alias("id"), "text"), save)
+        gone = saved(gone.groupBy(F.col("key").alias("_key")).agg(F.collect_set("no").alias("_gone")), "repeated-lines")
     count = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     judged = likely(docs, gone, "_key")
     maybe = judged.where("_likely").join(gone, "_key", "left").withColumn("_lines", F.split("text", "\n"))
