@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gatelens.functions.text import norm_key
 from gatelens.functions.time import (
     as_date,
+    day_cutoff,
     epoch_seconds,
     month_cutoff,
     peak_display,
@@ -261,6 +262,10 @@ def audit_summary_by_org(orgs: DataFrame, users: DataFrame, assets: DataFrame,
 
 # --- chart series -------------------------------------------------------------
 
+CHART_COLUMNS = ["login_days", "login_counts", "session_days", "session_counts", "user_names",
+                 "user_counts", "asset_names", "asset_counts", "protocols"]
+
+
 def _field(name: str):
     return lambda x: x[name]
 
@@ -291,9 +296,58 @@ def audit_charts(logins: DataFrame, sessions: DataFrame, as_of=A.DEFAULT_AS_OF)
         pack(ta, F.col("rank"), {"asset_names": F.col("asset"), "asset_counts": F.col("n")}),
         pack(pr, F.col("rank"), {"protocols": F.struct(F.col("name").alias("name"), F.col("n").alias("value"))}),
     ]
-    cols = ["login_days", "login_counts", "session_days", "session_counts", "user_names",
-            "user_counts", "asset_names", "asset_counts", "protocols"]
-    return _fold(parts, [], cols)
+    return _fold(parts, [], CHART_COLUMNS)
+
+
+def audit_charts_by_org(orgs: DataFrame, users: DataFrame, logins: DataFrame, sessions: DataFrame,
+                        as_of=A.DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """The chart series of every organization at once, one row each.
+
+    Sessions carry org_id.  A login counts for every organization with an
+    account of its user name, so logins are first counted per name and day and
+    only those counts meet the accounts.  Series without rows are empty arrays;
+    rows of unknown organizations are left out.
+    """
+    m1, m3, week = (F.lit(c) for c in (month_cutoff(as_of, 1), month_cutoff(as_of, 3), day_cutoff(as_of, 6)))
+    accounts = (users.where(F.col("username").isNotNull() & F.col("org_id").isNotNull())
+                .select(norm_key("username").alias("name"), "org_id").distinct())
+    login_counts = (logins.where(A.success() & (F.col("datetime") >= F.least(m1, week)))
+                    .select("id", norm_key("username").alias("name"), "datetime").dropDuplicates(["id"])
+                    .groupBy("name", utc_day("datetime").alias("day"))
+                    .agg(_count(F.col("datetime") >= m1).alias("month"), _count(F.col("datetime") >= week).alias("week"))
+                    .join(accounts, "name"))
+    started = (sessions.where((F.col("date_start") >= F.least(m3, week)) & F.col("org_id").isNotNull())
+               .select("id", "org_id", "date_start", norm_key("asset").alias("asset"),
+                       norm_key("protocol").alias("protocol")).dropDuplicates(["org_id", "id"]))
+    recent = started.where(F.col("date_start") >= m3)
+
+    def series(rows: DataFrame, key: str, n: Column, order: list[Column], fields: dict[str, Column],
+               top: int | None = None) -> DataFrame:
+        counts = rows.groupBy("org_id", key).agg(n.alias("n")).where("n > 0")
+        ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("org_id").orderBy(*order)))
+        if top is not None:
+            ranked = ranked.where(F.col("rank") <= top)
+        items = F.array_sort(F.collect_list(F.struct("rank", *[v.alias(f) for f, v in fields.items()])))
+        return ranked.groupBy("org_id").agg(*[F.transform(items, _field(f)).alias(f) for f in fields])
+
+    def busiest(key: str) -> list[Column]:
+        return [F.col("n").desc(), F.col(key).asc_nulls_last()]
+
+    each, n, day = F.count(F.lit(1)), F.col("n"), F.date_format("day", "yyyy-MM-dd")
+    parts = [
+        orgs.where(F.col("id").isNotNull()).select(F.col("id").alias("org_id"), F.lit(1).alias("is_org")),
+        series(login_counts, "day", F.sum("week"), [F.col("day")], {"login_days": day, "login_counts": n}),
+        series(started.where(F.col("date_start") >= week).withColumn("day", utc_day("date_start")), "day", each,
+               [F.col("day")], {"session_days": day, "session_counts": n}),
+        series(login_counts, "name", F.sum("month"), busiest("name"),
+               {"user_names": F.col("name"), "user_counts": n}, k),
+        series(recent, "asset", each, busiest("asset"), {"asset_names": F.col("asset"), "asset_counts": n}, k),
+        series(recent, "protocol", each, busiest("protocol"),
+               {"protocols": F.struct(F.col("protocol").alias("name"), n.alias("value"))}),
+    ]
+    folded = _fold(parts, ["org_id"], ["is_org", *CHART_COLUMNS]).where("is_org = 1")
+    return folded.select("org_id", *[F.coalesce(c, F.array().cast(folded.schema[c].dataType)).alias(c)
+                                     for c in CHART_COLUMNS])
 
 
 # --- trend ----------------------------------------------------------------------

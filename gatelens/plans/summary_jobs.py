@@ -27,6 +27,11 @@ def audit_charts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
     return S.audit_charts(t.login_log, t.session_log, as_of)
 
 
+def audit_charts_by_org(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return S.audit_charts_by_org(t.organizations, t.user_accounts, t.login_log, t.session_log, as_of)
+
+
 def summary_trend(spark: SparkSession, root: str, first="2024-08-01", last="2025-01-01") -> DataFrame:
     t = Tables(spark, root)
     return S.summary_trend(t.login_log, t.session_log, t.ftp_log, first, last)

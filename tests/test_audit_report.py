@@ -69,6 +69,28 @@ def test_by_org_equals_summary_of_each_org(spark, odd):
             assert got[k] == want[k], (org, k)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_charts_by_org_equal_charts_of_each_org(spark, request, tables):
+    t = Tables(spark, request.getfixturevalue(tables))
+    found = {r.org_id: r.asDict(recursive=True) for r in
+             S.audit_charts_by_org(t.organizations, t.user_accounts, t.login_log, t.session_log).collect()}
+    org_ids = sorted({r.id for r in t.organizations.collect() if r.id is not None})
+    assert sorted(found) == org_ids
+    for org in org_ids[:3]:
+        names = t.user_accounts.where(F.col("org_id") == org).select(norm_key("username").alias("name"))
+        logins = t.login_log.join(names, norm_key("username") == F.col("name"), "left_semi")
+        want = S.audit_charts(logins, t.session_log.where(F.col("org_id") == org)).first().asDict(recursive=True)
+        assert found[org] == {"org_id": org, **want}
+
+
+def test_charts_by_org_without_activity(spark, odd):
+    t = Tables(spark, odd)
+    none = F.lit(False)
+    rows = S.audit_charts_by_org(t.organizations, t.user_accounts, t.login_log.where(none),
+                                 t.session_log.where(none)).collect()
+    assert rows and all(value == [] for r in rows for value in r[1:])
+
+
 def test_one_month_metrics_never_exceed_three_months(spark, sf001):
     r = J.audit_summary(spark, sf001).first()
     assert r.last_1_month_login_count <= r.last_3_month_login_count
