@@ -10,22 +10,26 @@ larger registers, and similar sets share most of theirs.
    up in an order of its own and proposes links between neighbours, not all pairs.
 3. The likelihood of two sketches, given the sizes of the sets, rules out
    pairs that are too different.  The others tie classes into groups.
-4. Inside a group the full sets are compared, one against all, until no link
+4. Dissimilar neighbours may stand between similar classes.  So in buckets that
+   still hold several groups, the sketches are compared across all of them.
+5. Inside a group the full sets are compared, one against all, until no link
    between its parts can be left.  Large groups are compared in blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gatelens.llm.common import matching, saved, table
 from gatelens.llm.components import components
 
 BANDS, ROWS = 40, 6  # at a similarity of 0.8, five pairs in a million share no band
 BASE, OFFSET = 1.1, 22  # registers: exponents from -22 to 233
-BLOCK = 2_000_000  # shingles that a task compares at once
+BLOCK = 2_000_000  # shingles, or registers, that a task compares at once
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FACTORS, SHIFTS = np.random.default_rng(7).integers(1 << 32, size=(2, BANDS * ROWS), dtype=np.uint32)
 
@@ -60,6 +64,11 @@ def sketch(hashes: np.ndarray) -> bytes:
     return np.clip(np.floor(-np.log(smallest) / np.log(BASE)) + OFFSET, 0, 255).astype(np.uint8).tobytes()
 
 
+def _larger(part: np.ndarray | float) -> np.ndarray | float:
+    """Chance that a register is larger for a set that holds `part` of the union alone."""
+    return -np.log1p(-np.clip(part, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
+
+
 def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float,
              odds: float = 12.0) -> np.ndarray:
     """Whether sets with the registers `a` and `b` may have a similarity of `least` or more.
@@ -68,10 +77,9 @@ def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     e^`odds` times better."""
     larger, smaller = (a > b).sum(1), (a < b).sum(1)
     share = size_a / (size_a + size_b)
-    chance = lambda x: -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
     best = {True: np.full(len(a), -np.inf), False: np.full(len(a), -np.inf)}
     for similarity in np.arange(0, 1.001, 0.02):
-        up, down = chance(share - (1 - share) * similarity), chance(1 - share - share * similarity)
+        up, down = _larger(share - (1 - share) * similarity), _larger(1 - share - share * similarity)
         likelihood = (larger * np.log(up + 1e-9) + smaller * np.log(down + 1e-9)
                       + (a.shape[1] - larger - smaller) * np.log(np.maximum(1 - up - down, 1e-9)))
         enough = bool(similarity >= least)
@@ -79,45 +87,103 @@ def possible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return best[True] + odds >= best[False]
 
 
-def links_between(sets: list[np.ndarray], percent: int, parts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+def links_between(similar: Callable[[int], np.ndarray], parts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Pairs of similar sets that connect whatever similar sets connect.
 
-    `parts` numbers what is connected already.  Each pivot is compared with all
-    sets, those of small parts first, until the pivots left are in one part
-    with everything that they have not been compared with."""
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], sizes.cumsum()[:-1]])
-    present = np.zeros(codes.max() + 1, bool)
-    parts, open_, links = parts.copy(), np.ones(len(sets), bool), []
-    waiting = np.zeros(len(sets), bool)
+    `similar` finds the sets similar to one, and `parts` numbers what is
+    connected already.  Each pivot is compared with all sets, those of small
+    parts first, until the pivots left are in one part with everything that
+    they have not been compared with."""
+    parts, open_, links = parts.copy(), np.ones(len(parts), bool), []
+    waiting = np.zeros(len(parts), bool)
     waiting[pivots] = True
     while waiting.any() and len(np.unique(parts[open_])) > 1:
         counts = np.bincount(parts, open_)
         pivot = np.flatnonzero(waiting)[counts[parts[waiting]].argmin()]
-        own = codes[starts[pivot]:starts[pivot] + sizes[pivot]]
-        present[own] = True
-        shared = np.add.reduceat(present[codes], starts, dtype=np.int64)
-        present[own] = False
-        found = np.flatnonzero(100 * shared >= percent * (sizes + sizes[pivot] - shared))
+        found = similar(pivot)
         found = found[parts[found] != parts[pivot]]
         for part in np.unique(parts[found]):
             links.append((pivot, found[parts[found] == part][0]))
-        parts[np.isin(parts, parts[found])] = parts[pivot]
+        if len(found):
+            parts[np.isin(parts, parts[found])] = parts[pivot]
         waiting[pivot] = open_[pivot] = False
     return np.array(links, int).reshape(-1, 2)
 
 
-def _compare(size: int, percent: int):
-    """Compares the classes of one group and block; ``pivot`` marks those to compare with all."""
+def similar_sets(sets: list[np.ndarray], percent: int) -> Callable[[int], np.ndarray]:
+    """Finds the sets with a similarity of `percent` or more to one of them."""
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], sizes.cumsum()[:-1]])
+    present = np.zeros(codes.max() + 1, bool)
+
+    def similar(pivot: int) -> np.ndarray:
+        own = codes[starts[pivot]:starts[pivot] + sizes[pivot]]
+        present[own] = True
+        shared = np.add.reduceat(present[codes], starts, dtype=np.int64)
+        present[own] = False
+        return np.flatnonzero(100 * shared >= percent * (sizes + sizes[pivot] - shared))
+    return similar
+
+
+def similar_sketches(registers: np.ndarray, sizes: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """Finds the sketches whose sets may have a similarity of `percent` or more to that of one."""
+    by_register = np.ascontiguousarray(registers.T)
+    # Similar sets have fewer equal registers than this once in 10^10 pairs.
+    equal = 1 - _larger(1 - percent / 100)
+    least = len(by_register) * equal - 7 * np.sqrt(len(by_register) * equal * (1 - equal))
+
+    def similar(pivot: int) -> np.ndarray:
+        same = (by_register == by_register[:, pivot, None]).view(np.uint8).sum(0, dtype=np.uint8)
+        found = np.flatnonzero(same >= least)
+        own = np.full(len(found), pivot)
+        return found[possible(registers[own], registers[found], sizes[own], sizes[found], percent / 100)]
+    return similar
+
+
+def _compare(similar: Callable[[pd.DataFrame], Callable[[int], np.ndarray]]):
+    """Links the classes of one group and block; ``pivot`` marks those to compare with all."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["pivot", "id"], ascending=[False, True]).drop_duplicates("id", ignore_index=True)
-        links = links_between(shingle_sets(list(rows.text), size), percent, pd.factorize(rows.part)[0],
-                              np.flatnonzero(rows["pivot"]))
+        links = links_between(similar(rows), pd.factorize(rows.part)[0], np.flatnonzero(rows["pivot"]))
         return pd.DataFrame({"a": rows.id.values[links[:, 0]], "b": rows.id.values[links[:, 1]]})
     return compare
 
 
+def _across_parts(members: DataFrame, group: str, weight: Column) -> DataFrame:
+    """Members (group, id, part) dealt to blocks and sides in which every one outside its
+    group's largest part is a ``pivot`` and meets all others of the group.
+
+    A block and a side have a `weight` of about `BLOCK` each.  Groups of one part are left out."""
+    sizes = members.groupBy(group, "part").agg(F.count("*").alias("count"), F.sum(weight).alias("weight"))
+    rank = F.struct("count", "part")
+    sizes = (sizes.groupBy(group).agg(F.max_by("part", rank).alias("largest"), F.sum("weight").alias("all"),
+                                      F.max_by("weight", rank).alias("most"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .select(group, "largest", F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+                     F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("sides")))
+    outside = F.col("part") != F.col("largest")
+    block, side = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("blocks", "sides"))
+    each = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    task = lambda b, s, pivot: F.struct(b.alias("block"), s.alias("side"), pivot.alias("pivot"))
+    own = F.transform(each("sides"), lambda s: task(block, s, outside & (s == side)))
+    others = F.transform(F.array_remove(each("blocks"), block), lambda b: task(b, side, F.lit(True)))
+    return (members.join(sizes, group)
+            .withColumn("task", F.explode(F.when(outside, F.concat(own, others)).otherwise(own)))
+            .select(*members.columns, "task.*"))
+
+
+def _bucket_ties(buckets: DataFrame, tied: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Ties between classes that share a bucket (bucket, id) but no group of `tied` yet."""
+    def similar(rows: pd.DataFrame) -> Callable[[int], np.ndarray]:
+        registers = np.frombuffer(b"".join(rows.registers), np.uint8).reshape(len(rows), -1)
+        return similar_sketches(registers, rows.n.to_numpy(), percent)
+
+    parts = (buckets.join(tied.withColumnRenamed("node", "id"), "id", "left")
+             .select("bucket", "id", F.coalesce("component", "id").alias("part")))
+    return (_across_parts(parts, "bucket", F.lit(BANDS * ROWS)).join(classes.select("id", "n", "registers"), "id")
+            .groupBy("bucket", "block", "side").applyInPandas(_compare(similar), "a long, b long"))
+
+
 def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links inside groups (group, id, n, text).
 
@@ -125,32 +191,25 @@ def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     class of each part found there stands for it, and at last every class
     outside its group's largest part is compared with all others of the group."""
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    compare = _compare(lambda rows: similar_sets(shingle_sets(list(rows.text), size), percent))
+    run = lambda rows, *by: rows.groupBy(*by).applyInPandas(compare, "a long, b long")
     members = saved(members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))),
                     "duplicate-groups")
-    run = lambda rows, *by: rows.groupBy(*by).applyInPandas(_compare(size, percent), "a long, b long")
     alone = members.withColumns({"part": F.col("id"), "pivot": F.lit(True)})
     links = saved(run(alone, "group", "block"), "duplicate-links")
-    large = members.where("blocks > 1")
+    large = members.where("blocks > 1").drop("blocks", "block")
     if large.isEmpty():
         return links
 
     def with_parts(found: DataFrame) -> DataFrame:
-        return large.join(components(found).withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "part", F.coalesce("component", "id")).drop("component")
+        return saved(large.join(components(found).withColumnRenamed("node", "id"), "id", "left").withColumn(
+            "part", F.coalesce("component", "id")).drop("component"), "duplicate-parts")
 
-    first = with_parts(links).where("id = part").withColumn("pivot", F.lit(True))
-    links = saved(links.union(run(first, "group")), "duplicate-links")
     parts = with_parts(links)
-    largest = (parts.groupBy("group", "part").count().groupBy("group")
-               .agg(F.max_by("part", F.struct("count", "part")).alias("largest")))
-    parts = saved(parts.join(largest, "group").withColumn("outside", F.col("part") != F.col("largest")), "duplicate-parts")
-    sides = parts.where("outside").groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("sides"))
-    parts = parts.join(sides, "group").withColumn("side", F.pmod(F.xxhash64("id"), F.col("sides")))
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["group", "block", "side", "id", "part", "text"]
-    everyone = parts.withColumn("side", each("sides")).select(*columns, F.lit(False).alias("pivot"))
-    outside = parts.where("outside").withColumn("block", each("blocks")).select(*columns, F.lit(True).alias("pivot"))
-    return links.union(run(everyone.union(outside), "group", "block", "side"))
+    first = parts.where("id = part").withColumn("pivot", F.lit(True))
+    links = links.union(saved(run(first, "group"), "duplicate-links"))
+    parts = with_parts(links)
+    return links.union(run(_across_parts(parts, "group", F.col("n")), "group", "block", "side"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -182,7 +241,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     band = lambda i: F.xxhash64(F.lit(i), F.substring("registers", i * ROWS + 1, ROWS))
     buckets = classes.select("id", F.posexplode(F.array(*map(band, range(BANDS)))).alias("band", "bucket"))
     in_line = Window.partitionBy("bucket").orderBy(F.xxhash64("band", "id"), "id")
-    proposed = (buckets.withColumn("other", F.lag("id").over(in_line)).where("other is not null")
+    shared = saved(buckets.select("bucket", "id", F.lag("id").over(in_line).alias("other"),
+                                  F.count("*").over(Window.partitionBy("bucket")).alias("members"))
+                   .where("members > 1"), "duplicate-buckets")
+    proposed = (shared.where("other is not null")
                 .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct())
 
     @F.pandas_udf("boolean")
@@ -194,7 +256,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     others = classes.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("registers").alias("others"))
     ties = (proposed.join(classes.select("id", "n", "registers"), "id").join(others, "other")
             .where(plausible("registers", "others", "n", "m")).select(F.col("id").alias("a"), F.col("other").alias("b")))
-    grouped = components(ties)
+    tied = components(ties)
+    more = _bucket_ties(shared.where("members > 2").select("bucket", "id"), tied, classes, percent)
+    grouped = components(tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     grouped = saved(grouped.select(F.col("node").alias("id"), F.col("component").alias("group"))
                     .union(grouped.select("component", "component").distinct())
                     .join(classes.select("id", "n", "key"), "id"), "duplicate-candidates")

@@ -70,6 +70,27 @@ def test_large_groups_in_blocks(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def template_texts(n, shared, own, seed):
+    """Made up for the test: texts with a common passage, and after every third an edited copy of it."""
+    rng = random.Random(seed)
+    passage = [f"p{i}" for i in range(shared)]
+    for i in range(n):
+        words = passage + [f"w{rng.randrange(10**9)}" for _ in range(own)]
+        yield " ".join(words)
+        if i % 3 == 0:
+            words[shared + own // 2] = "edited"
+            yield " ".join(words)
+
+
+def test_copies_among_many_with_a_common_passage(spark, monkeypatch):
+    """Few and short bands make the buckets of some texts as crowded as those of millions."""
+    monkeypatch.setattr(near_duplicates, "BANDS", 8)
+    monkeypatch.setattr(near_duplicates, "ROWS", 1)
+    texts = dict(enumerate(template_texts(300, 40, 47, 5)))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicates(docs, size=2).collect()} == groups_of(texts, 2)
+
+
 def test_likelihood_tells_similar_sets():
     rng = np.random.default_rng(4)
     for similarity, expected in ((0.9, True), (0.8, True), (0.3, False)):
