@@ -188,13 +188,16 @@ def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links inside groups (group, id, n, text).
 
     A group of more than `BLOCK` shingles is compared block by block.  Then one
-    class of each part found there stands for it, and at last every class
-    outside its group's largest part is compared with all others of the group."""
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    class of each part found there stands for it, in new blocks, as long as that
+    halves the parts.  At last every class outside its group's largest part is
+    compared with all others of the group."""
+    def dealt(rows: DataFrame, turn: int) -> DataFrame:
+        blocks = rows.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+        return rows.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id", F.lit(turn)), F.col("blocks")))
+
     compare = _compare(lambda rows: similar_sets(shingle_sets(list(rows.text), size), percent))
     run = lambda rows, *by: rows.groupBy(*by).applyInPandas(compare, "a long, b long")
-    members = saved(members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))),
-                    "duplicate-groups")
+    members = saved(dealt(members, 0), "duplicate-groups")
     alone = members.withColumns({"part": F.col("id"), "pivot": F.lit(True)})
     links = saved(run(alone, "group", "block"), "duplicate-links")
     large = members.where("blocks > 1").drop("blocks", "block")
@@ -205,10 +208,14 @@ def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
         return saved(large.join(components(found).withColumnRenamed("node", "id"), "id", "left").withColumn(
             "part", F.coalesce("component", "id")).drop("component"), "duplicate-parts")
 
-    parts = with_parts(links)
-    first = parts.where("id = part").withColumn("pivot", F.lit(True))
-    links = links.union(saved(run(first, "group"), "duplicate-links"))
-    parts = with_parts(links)
+    parts, turn, again = with_parts(links), 0, True
+    while again:
+        turn += 1
+        first = dealt(parts.where("id = part").withColumn("pivot", F.lit(True)), turn)
+        found = saved(run(first, "group", "block"), "duplicate-links")
+        again = 2 * found.count() >= first.count() and not first.where("blocks > 1").isEmpty()
+        links = links.union(found)
+        parts = with_parts(links)
     return links.union(run(_across_parts(parts, "group", F.col("n")), "group", "block", "side"))
 
 

@@ -91,6 +91,22 @@ def test_copies_among_many_with_a_common_passage(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicates(docs, size=2).collect()} == groups_of(texts, 2)
 
 
+def test_no_task_compares_a_whole_large_group(spark, monkeypatch):
+    """The texts resemble each other enough for one group, but few are linked."""
+    shingle_sets = near_duplicates.shingle_sets
+
+    def bounded(texts, size):
+        sets = shingle_sets(texts, size)
+        assert sum(map(len, sets)) < 9_000
+        return sets
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3_000)
+    monkeypatch.setattr(near_duplicates, "shingle_sets", bounded)
+    texts = dict(enumerate(template_texts(300, 45, 15, 6)))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    assert {r.doc_id: tuple(r)[1:] for r in near_duplicates.near_duplicates(docs, size=2).collect()} == groups_of(texts, 2)
+
+
 def test_likelihood_tells_similar_sets():
     rng = np.random.default_rng(4)
     for similarity, expected in ((0.9, True), (0.8, True), (0.3, False)):
