@@ -10,6 +10,8 @@ at once, so the suffixes are dealt out by content:
 2. Surroundings that equal earlier ones are repeated as a whole.
 3. Where an anchor has different surroundings, their suffixes are sorted, and
    neighbours with a common prefix of `LENGTH` bytes are repetitions.
+4. An anchor with more surroundings than one sort takes is a phrase that many
+   texts share.  Their strings of `LENGTH` bytes are dealt out by hash instead.
 
 The sort is two-stage: only suffixes smaller than their successors are sorted
 directly; the order of the others follows from one pass over the buckets of
@@ -24,7 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from gatelens.llm.common import likely, matching, saved, table
+from gatelens.llm.common import likely, matching, row_key, saved, table
 
 LENGTH, GRAM = 100, 32
 WINDOW = LENGTH - GRAM + 1
@@ -159,6 +161,20 @@ def _sort_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans(rows)
 
 
+def _hashed_spans(pieces: DataFrame) -> DataFrame:
+    """Repeated strings of surroundings (key, id, anchor, start, piece), however many an anchor has."""
+    starts = F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)
+    strings = F.transform(starts, lambda i: F.struct(
+        (F.col("start") + i).alias("start"),
+        row_key(F.col("anchor"), F.substring("piece", i + 1, F.lit(LENGTH))).alias("string")))
+    strings = saved(pieces.where(F.octet_length("piece") >= LENGTH).select("key", "id", F.explode(strings).alias("s"))
+                    .select("key", "id", "s.*"), "repeated-strings")
+    earliest = (strings.groupBy("string").agg(F.min(F.struct("id", "key", "start")).alias("first"),
+                                              F.count("*").alias("places")).where("places > 1"))
+    return (strings.join(earliest, "string").where("key <> first.key or start <> first.start")
+            .select("key", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans (key, start, end) of `docs` (key, id, text) that start earlier too, by id, then position."""
     @F.pandas_udf("array<struct<at: int, anchor: long, around: long>>")
@@ -182,13 +198,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 .where("seen or mixed").select("key", "id", "at", "anchor", "seen"), "repeated-anchors")
     start, end = F.greatest(F.col("at") - (LENGTH - GRAM), F.lit(0)), F.col("at") + LENGTH
     copies = met.where("seen").select("key", start.alias("start"), end.alias("end"))
-    firsts = met.where("not seen").groupBy("key").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
-    pieces = (matching(docs, firsts, "key").dropDuplicates(["key"]).join(firsts, "key")
-              .select("key", "id", F.encode("text", "UTF-8").alias("bytes"), F.explode("anchors").alias("a"))
-              .select("key", "id", "a.at", "a.anchor", "bytes")
-              .select("key", "id", "anchor", start.alias("start"),
-                      F.substring("bytes", start + 1, end - start).alias("piece")))
-    sorted_ = (pieces.repartition("anchor").sortWithinPartitions("anchor")
+    firsts = met.where("not seen")
+
+    def pieces(places: DataFrame) -> DataFrame:
+        places = places.groupBy("key").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
+        return (matching(docs, places, "key").dropDuplicates(["key"]).join(places, "key")
+                .select("key", "id", F.encode("text", "UTF-8").alias("bytes"), F.explode("anchors").alias("a"))
+                .select("key", "id", "a.at", "a.anchor", "bytes")
+                .select("key", "id", "anchor", start.alias("start"),
+                        F.substring("bytes", start + 1, end - start).alias("piece")))
+
+    busy = saved(firsts.groupBy("anchor").count().where(F.col("count") * (2 * LENGTH - GRAM) > BLOCK).select("anchor"),
+                 "busy-anchors")
+    if not busy.isEmpty():
+        copies = copies.union(_hashed_spans(pieces(firsts.join(busy, "anchor", "left_semi"))))
+        firsts = firsts.join(busy, "anchor", "left_anti")
+    sorted_ = (pieces(firsts).repartition("anchor").sortWithinPartitions("anchor")
                .mapInPandas(_sort_blocks, "key long, start int, end int"))
     return copies.union(sorted_)
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gatelens.llm import near_duplicates, repeated_text
@@ -161,6 +162,29 @@ def test_repeats_in_odd_texts(spark, monkeypatch):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_phrase_with_many_surroundings(spark, monkeypatch):
+    """No task sorts all surroundings of a phrase that most texts hold."""
+    sort_blocks = repeated_text._sort_blocks
+
+    def bounded(frames):
+        frames = list(frames)
+        if frames:
+            assert pd.concat(frames).groupby("anchor").piece.sum().map(len).max() <= 10_000
+        yield from sort_blocks(iter(frames))
+
+    monkeypatch.setattr(repeated_text, "BLOCK", 10_000)
+    monkeypatch.setattr(repeated_text, "_sort_blocks", bounded)
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefghé ") for _ in range(n))
+    phrase = noise(80)
+    texts = [noise(rng.randrange(150)) + phrase + noise(rng.randrange(150)) for _ in range(300)]
+    texts += [noise(9) + t[rng.randrange(40):] + noise(9) for t in texts[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    import pyspark.sql.functions as F
+    got = repeated_text.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256))
+    assert {r.doc_id: tuple(r)[1:] for r in got.collect()} == cut_of(dict(enumerate(texts)))
+
+
 def test_suffix_array_order():
     rng = np.random.default_rng(1)
     for alphabet in (2, 4, 200):
