@@ -1,7 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 A line is the set of its words, and it goes if some earlier line has a Jaccard
-similarity of `PERCENT` or more.  This is an exact set-similarity join:
+similarity of `PERCENT` or more.  Lines of fewer than `LEAST_WORDS` different
+words go only if an earlier line has the same words, and those without words
+stay.  This is an exact set-similarity join:
 
 * The words of a line are put in one global order, rare ones first.  Two
   similar lines then share a word among the first few of both (the prefix), so
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from gatelens.llm.common import intermediate, likely, saved, space_words, table
 
 PERCENT = 80
-LEAST_WORDS = 5  # shorter lines may be equal by chance and always stay
+LEAST_WORDS = 5  # shorter lines are never near copies, only equal
 SLOTS = 1 << 18  # of hashed words whose frequencies are counted
 NEAR = 3
 Save = Callable[[DataFrame, str], DataFrame]
@@ -97,7 +99,7 @@ def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
                   .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
                           F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
                           F.when(size >= LEAST_WORDS, bits).alias("bits")), "lines")
-    lines = lines.where(F.col("size") >= LEAST_WORDS)  # after the write, or the words would be found twice
+    lines = lines.where("size > 0")  # after the write, or the words would be found twice
     first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"),
                                      *[F.any_value(c).alias(c) for c in ("size", "prefix", "bits")])
     # Numbers in the order of the corpus: a smaller number is an earlier line.
@@ -142,9 +144,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     """`docs` without repeated lines in ``text``, and with ``n_lines`` and ``n_removed``, which
     replace columns of these names.
 
-    Lines of fewer than `LEAST_WORDS` different words always stay.  Equal rows
-    are one document, so neither repeats the other; null ids come first.  Null
-    texts stay null and have no lines."""
+    Equal rows are one document, so neither repeats the other; null ids come
+    first.  Null texts stay null and have no lines."""
     kept = [c for c in docs.columns if c.lower() not in ("n_lines", "n_removed", "_key")]
     docs = docs.select(*kept, F.xxhash64(id_column, "text").alias("_key"))
     with intermediate(docs.sparkSession, "line-steps") as save:

@@ -10,7 +10,7 @@ from tests.conftest import data_root
 
 def brute_force(rows):
     """Text left of every (id, text); ids are distinct."""
-    seen, left = [], {}
+    seen, short, left = [], set(), {}
     for key, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         if text is None:
             left[key] = None
@@ -23,6 +23,9 @@ def brute_force(rows):
                 if 5 * min(len(s), len(words)) >= 4 * max(len(s), len(words)))
             if len(words) >= LEAST_WORDS:
                 seen.append(words)
+            elif words:
+                similar = words in short
+                short.add(words)
             if not similar:
                 stay.append(line)
         left[key] = "\n".join(stay)
@@ -61,6 +64,13 @@ def test_odd_texts(spark):
                   (6, "ünï cödé wörds ärë fïnë\tand " + "x" * 100_000), (7, "ünï cödé wörds ärë fïnë and " + "x" * 100_000)])
 
 
+def test_short_lines_that_repeat(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\na b c d"), (2, "one\n\nAll rights reserved.\na b c d e"),
+                                  (3, "All rights\none")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert found == {1: ("All rights reserved.\n\na b c d", 0), 2: ("one\n\na b c d e", 1), 3: ("All rights", 1)}
+
+
 def test_equal_rows_extra_columns_and_no_rows(spark):
     line = "one two three four five six"
     rows = [(1, line, "p", 7), (1, line, "q", 8), (2, line, "r", 9)]

@@ -15,7 +15,7 @@ BLANKS = r"[^\x20\x09-\x0D]+"
 
 def without_repeats(texts):
     """Texts by id without lines similar to an earlier one, comparing all pairs."""
-    earlier, out = [], {}
+    earlier, short, out = [], set(), {}
     for i in sorted(texts):
         kept = []
         for line in (texts[i] or "").split("\n"):
@@ -25,8 +25,9 @@ def without_repeats(texts):
                            if 0.8 * len(w) <= len(words) <= 1.25 * len(w)):
                     kept.append(line)
                 earlier.append(words)
-            else:
+            elif not words or frozenset(words) not in short:
                 kept.append(line)
+                short.add(frozenset(words))
         out[i] = None if texts[i] is None else "\n".join(kept)
     return out
 
