@@ -27,23 +27,37 @@ from gatelens.llm.common import ascii_lower, saved
 LETTERS = "([A-Za-zÀ-ÿ]+)"  # a word is a longest run of them
 LEAST_LETTERS, LEAST_COUNT, RATIO = 6, 5, 5
 DIMENSIONS = 64  # letters are counted by their code point modulo this
-BOX, SMALL_BOX, SAMPLE = 1000, 16, 100_000
+BOX, SMALL_BOX, SAMPLE = 1000, 64, 100_000
 UNUSED, SPENT = -1, -2
 
 
 class Node(NamedTuple):
     """Points with at most `limit` of a letter lie in `below`, the others in `above`.  None is a box."""
     letter: int
-    limit: int
+    limit: float
     below: Node | None
     above: Node | None
 
 
+def letters(words: pd.Series) -> np.ndarray:
+    """The letters of words of one length, a row for each."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+
+
+def one_edit(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether one edit leads from each word to the other, which differs and may be longer by one letter."""
+    size = words.shape[1]
+    start = np.logical_and.accumulate(words == others[:, :size], axis=1).sum(1)
+    end = np.logical_and.accumulate((words == others[:, -size:])[:, ::-1], axis=1).sum(1)
+    return start + end >= others.shape[1] - 1
+
+
 def letter_counts(words: pd.Series) -> np.ndarray:
     """A row of letter counts for each word."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     row = np.repeat(np.arange(len(words)), words.str.len())
-    return np.bincount(row * DIMENSIONS + letters % DIMENSIONS, minlength=len(words) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    counts = np.bincount(row * DIMENSIONS + letters % DIMENSIONS, minlength=len(words) * DIMENSIONS)
+    return counts.reshape(-1, DIMENSIONS).astype(float)
 
 
 def grow(points: np.ndarray, size: float) -> Node | None:
@@ -57,7 +71,7 @@ def grow(points: np.ndarray, size: float) -> Node | None:
     below = points[:, letter] <= limits[side, letter]
     if below.all() or not below.any():
         return None
-    return Node(int(letter), int(limits[side, letter]), grow(points[below], size), grow(points[~below], size))
+    return Node(int(letter), limits[side, letter], grow(points[below], size), grow(points[~below], size))
 
 
 def boxes(tree: Node | None, points: np.ndarray, raised: int = SPENT, lowered: int = SPENT) -> Iterator[tuple[int, np.ndarray]]:
@@ -106,36 +120,36 @@ def near_words(counts: DataFrame) -> DataFrame:
         for frame in frames:
             for size, rows in frame.groupby(frame.word.str.len()):
                 points, rows = letter_counts(rows.word), rows.reset_index(drop=True)
-                for length, stored, lowered in ((size, True, SPENT), (size, False, UNUSED), (size + 1, False, UNUSED)):
-                    raised = SPENT if stored else UNUSED
-                    lowered = SPENT if length > size else lowered
-                    for box, found in boxes(trees.get(length), points, raised, lowered):
+                for stored, length, edit in ((True, size, ()), (False, size, (UNUSED, UNUSED)), (False, size + 1, (UNUSED,))):
+                    for box, found in boxes(trees.get(length), points, *edit):
                         yield rows.iloc[found].assign(length=length, box=box, stored=stored)
 
     def search(words: pd.DataFrame) -> pd.DataFrame:
-        stored, asking = (words[words.stored == x].reset_index(drop=True) for x in (True, False))
-        pairs = [np.empty((0, 2), int)]
+        stored, pairs = words[words.stored], []
+        length = int(words.length.iloc[0])
         if len(stored):
-            points, length = letter_counts(stored.word), int(stored.length[0])
-            tree = grow(points, SMALL_BOX)
+            points, spelled = letter_counts(stored.word), letters(stored.word)
+            tree, norms = grow(points, SMALL_BOX), (points ** 2).sum(1)
             members = dict(boxes(tree, points))
-            for shorter in (False, True):
-                rows = np.flatnonzero((asking.word.str.len() < length) == shorter)
-                wanted = letter_counts(asking.word[rows])
-                for box, found in boxes(tree, wanted, UNUSED, SPENT if shorter else UNUSED):
+            for size, asking in words[~words.stored].groupby(words.word.str.len()):
+                wanted, written = letter_counts(asking.word), letters(asking.word)
+                # Counts that differ by one in two places at most: a squared distance of 2, or 1 for an insertion.
+                most = 2 - (length - size) - (wanted ** 2).sum(1)
+                for box, found in boxes(tree, wanted, UNUSED, UNUSED if size == length else SPENT):
                     here = members.get(box, np.empty(0, int))
-                    apart = np.abs(wanted[found][:, None] - points[here][None]).sum(2) <= 2 - shorter
-                    a, b = np.nonzero(apart)
-                    pairs.append(np.stack([rows[found[a]], here[b]], axis=1))
-        a, b = np.concatenate(pairs).T
-        a, b = asking.iloc[a], stored.iloc[b]
-        found = pd.DataFrame({"a": a.word.to_numpy(), "n_a": a.n.to_numpy(), "b": b.word.to_numpy(), "n_b": b.n.to_numpy()})
-        # Of two words of one length, each asks for the other.
-        return found[(found.a.str.len() < found.b.str.len()) | (found.a < found.b)]
+                    a, b = np.nonzero(norms[here] - 2 * wanted[found] @ points[here].T <= most[found, None])
+                    a, b = found[a], here[b]
+                    near = one_edit(written[a], spelled[b])
+                    a, b = asking.iloc[a[near]], stored.iloc[b[near]]
+                    pairs.append(pd.DataFrame({"a": a.word.to_numpy(), "n_a": a.n.to_numpy(),
+                                               "b": b.word.to_numpy(), "n_b": b.n.to_numpy()}))
+                    # Of two words of one length, each asks for the other.
+                    if size == length:
+                        pairs[-1] = pairs[-1][pairs[-1].a < pairs[-1].b]
+        return pd.concat(pairs) if pairs else pd.DataFrame(columns=["a", "n_a", "b", "n_b"])
 
     dealt = counts.select("word", "n").mapInPandas(deal, "word string, n long, length int, box long, stored boolean")
-    pairs = (dealt.groupBy("length", "box").applyInPandas(search, "a string, n_a long, b string, n_b long")
-             .where(F.levenshtein("a", "b") == 1))
+    pairs = dealt.groupBy("length", "box").applyInPandas(search, "a string, n_a long, b string, n_b long")
     both = F.inline(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("other"), F.col("n_b").alias("n")),
                             F.struct(F.col("b").alias("word"), F.col("a").alias("other"), F.col("n_a").alias("n"))))
     return pairs.select(both)
