@@ -86,34 +86,35 @@ def runs(words: np.ndarray, low: int, high: int) -> list[tuple[int, int, int]]:
 
 
 def _tiles(docs: DataFrame) -> DataFrame:
-    """Overlapping tiles (key, level, start, words) of the hashed words of `docs` (key, text)."""
+    """Overlapping tiles of the hashed words of `docs` (key, text): key, low, high, start, words.
+
+    A tile is searched for periods from `low` to below `high`."""
     count, scale = F.size("words"), lambda level: F.call_function("shiftleft", F.lit(1), level)
-    # Level 0 has the periods below PERIODS, level i those from PERIODS * 2^(i - 1) to below PERIODS * 2^i.
-    # A text has the levels whose shortest period fits in `TIMES` times.
+    # Level 0 has the periods below PERIODS, each later level an octave.  A text has the levels whose shortest period fits in `TIMES` times.
     levels = F.sequence(F.lit(0), F.when(count >= OVERLAP, F.floor(F.log2(count / OVERLAP)).cast("int") + 1).otherwise(0))
     starts = lambda level: F.sequence(F.lit(0), F.greatest(F.lit(0), count - OVERLAP * scale(level) - 1), STEP * scale(level))
     places = F.flatten(F.transform(levels, lambda level: F.transform(
-        starts(level), lambda start: F.struct(level.alias("level"), start.alias("start")))))
+        starts(level), lambda start: F.struct(F.when(level == 0, 1).otherwise(PERIODS * scale(level - 1)).alias("low"),
+                                              (PERIODS * scale(level)).alias("high"), start.alias("start")))))
     return (docs.select("key", F.transform(space_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
             .select("key", "words", F.explode_outer(places).alias("tile"))
-            .select("key", "tile.level", "tile.start",
-                    F.slice("words", F.col("tile.start") + 1, (OVERLAP + STEP) * scale(F.col("tile.level"))).alias("words")))
+            .select("key", "tile.*", F.slice("words", F.col("tile.start") + 1,
+                                             F.col("tile.high") * ((OVERLAP + STEP) // PERIODS)).alias("words")))
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs (key, period, start, end) of tiles, many of which are searched as one sequence."""
     for batch in batches:
-        level, start = batch.column("level").to_numpy(), batch.column("start").to_numpy()
-        for scale in np.unique(level).tolist():
-            tiles = np.flatnonzero(level == scale)
+        lows, highs, start = (batch.column(c).to_numpy() for c in ("low", "high", "start"))
+        for high in np.unique(highs).tolist():
+            tiles = np.flatnonzero(highs == high)
             words = batch.column("words").take(pa.array(tiles))
             sizes = np.diff(words.offsets.to_numpy())
             row = np.repeat(np.arange(len(tiles)), sizes)
             # Between two tiles stands a word that no other place has.
             joined = np.arange(len(row) + len(tiles), dtype=np.int64)
             joined[np.arange(len(row)) + row] = words.flatten().to_numpy()
-            low, high = (1, PERIODS) if scale == 0 else (PERIODS << (scale - 1), PERIODS << scale)
-            found = np.array(runs(joined, low, high), np.int64).reshape(-1, 3)
+            found = np.array(runs(joined, int(lows[tiles[0]]), high), np.int64).reshape(-1, 3)
             first = np.concatenate([[0], np.cumsum(sizes + 1)])
             tile = np.searchsorted(first, found[:, 0], side="right") - 1
             shift = start[tiles[tile]] - first[tile]
@@ -125,7 +126,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_runs(docs: DataFrame) -> DataFrame:
     """``runs`` (start, period, length), in this order, of every `docs` (key, text) that has any."""
     long = F.octet_length("text") >= LONG_TEXT
-    tiles = (_tiles(docs.where(~long)).union(_tiles(docs.where(long)).repartition("key", "level", "start")))
+    tiles = (_tiles(docs.where(~long)).union(_tiles(docs.where(long)).repartition("key", "high", "start")))
     key = docs.schema["key"].dataType.simpleString()
     pieces = tiles.mapInArrow(_solve, f"key {key}, period long, start long, end long")
     # Pieces of one run share at least a period; different runs of one period share less.

@@ -35,7 +35,7 @@ from gatelens.llm.common import fresh_dir, saved, table
 MAGIC = b"TOKPFOR1"
 BLOCK = 1 << 16
 PERCENTILES = (80, 90, 95, 98, 99, 99.5, 100)
-CACHED, LONGEST = 400_000, 50  # pieces of text whose ids a worker remembers, and their characters
+CACHED, LONGEST = 1_200_000, 50  # pieces of text that a worker remembers (250 MB), and their characters
 # White space and what follows it.  Byte-level vocabularies never join the end of a
 # word with white space, so such pieces can be encoded one by one.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -127,33 +127,51 @@ class TokenReader:
             at, count = at + len(ids), count - len(ids)
 
 
+class Pieces(dict):
+    """Ids, as bytes, of pieces of text.  A worker remembers most words, so few are encoded again."""
+
+    def __init__(self, encode: Callable[[str], list[int]], only_plain: bool):
+        self.encode, self.only_plain = encode, only_plain
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.only_plain and (piece[:2].isspace() or piece[-1:].isspace()):
+            raise KeyError(piece)
+        ids = array("I", self.encode(piece)).tobytes()
+        if len(piece) <= LONGEST:
+            if len(self) >= CACHED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
 def encoder(tokenizer: str) -> Callable[[str], Iterator[bytes]]:
-    """Encodes texts with a tokenizer given as JSON; most words are looked up, not encoded again."""
+    """Encodes texts with a tokenizer given as JSON."""
     from tokenizers import Tokenizer
 
-    model, known = Tokenizer.from_str(tokenizer), {}
+    model = Tokenizer.from_str(tokenizer)
+    encode = lambda piece: model.encode(piece, add_special_tokens=False).ids
+    plain, others = Pieces(encode, True), Pieces(encode, False)
+
+    def encode_part(text: str) -> bytes:
+        # Single blanks and line feeds are the quickest to split at.
+        if "\0" not in text:
+            try:
+                return b"".join(map(plain.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")))
+            except KeyError:  # other white space
+                pass
+        return b"".join(map(others.__getitem__, PIECES.findall(text)))
 
-    def encode(text: str) -> Iterator[bytes]:
+    def encode_text(text: str) -> Iterator[bytes]:
         start = 0
         while start < len(text):
             end = start + PART
             while end < len(text) and (text[end - 1].isspace() or text[end] != " "):
                 end += 1
-            pieces = PIECES.findall(text, start, end)
-            new = [piece for piece in set(pieces) if piece not in known]
-            if len(known) + len(new) > CACHED:
-                known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, model.encode_batch(new, add_special_tokens=False)):
-                known[piece] = array("I", found.ids).tobytes()
-            yield b"".join(map(known.__getitem__, pieces))
-            for piece in new:
-                if len(piece) > LONGEST:
-                    del known[piece]
+            yield encode_part(text[start:end])
             start = end
 
-    return encode
+    return encode_text
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_column: str = "doc_id",
