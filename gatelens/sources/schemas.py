@@ -64,6 +64,10 @@ FLEET_SCHEMAS: dict[str, T.StructType] = {
     "snapshots": _schema(
         ("run_id", S), ("host", S), ("source", S), ("row_no", I), ("key", S), ("value", S),
     ),
+    "deployment_organizations": _schema(("org_id", S), ("deployment", S)),
+    "disk_captures": _schema(
+        ("id", S), ("deployment", S), ("host", S), ("captured_at", TS), ("stdout", S), ("stderr", S),
+    ),
 }
 
 # Columns each export promises to fill; a NULL there makes the row a reject.
