@@ -168,10 +168,12 @@ def _command_parts(commands: DataFrame, as_of, by: list[str]) -> list[DataFrame]
 
 
 def _platform_display(assets: DataFrame, platforms: DataFrame, k: int = 3) -> DataFrame:
-    top = A.top_platforms(assets, platforms, k)
+    return A.top_platforms(assets, platforms, k).agg(_platform_text().alias("asset_count_display"))
+
+
+def _platform_text() -> Column:
     items = F.array_sort(F.collect_list(F.struct("rank", "name", "n")))
-    text = F.transform(items, lambda x: F.format_string("%s类型: %d个", x["name"], x["n"]))
-    return top.agg(F.array_join(text, "，").alias("asset_count_display"))
+    return F.array_join(F.transform(items, lambda x: F.format_string("%s类型: %d个", x["name"], x["n"])), "，")
 
 
 def _fold(parts: list[DataFrame], by: list[str], columns: list[str]) -> DataFrame:
@@ -260,6 +262,57 @@ def audit_summary_by_org(orgs: DataFrame, users: DataFrame, assets: DataFrame,
     return folded.select(*_finish(folded, with_3m_peaks=False)).select(*BY_ORG_COLUMNS)
 
 
+# --- usage of a site ------------------------------------------------------------
+
+def usage_by_site(site_orgs: DataFrame, orgs: DataFrame, users: DataFrame, platforms: DataFrame, assets: DataFrame,
+                  logins: DataFrame, sessions: DataFrame, ftp: DataFrame, commands: DataFrame,
+                  as_of=A.DEFAULT_AS_OF) -> DataFrame:
+    """``usage`` (the columns of `audit_summary`) and ``charts`` (those of `audit_charts`) per ``deployment``.
+
+    `site_orgs` (org_id, deployment) says which organizations a site hosts.  Both
+    results equal those over the site's rows alone: what carries one of its
+    organizations, and the logins and transfers of everyone with an account there.
+    A user of several of its organizations counts once, so nothing here is a sum
+    over organizations: each table's rows get their site first."""
+    homes = site_orgs.select("org_id", "deployment").distinct()
+
+    def of_site(df: DataFrame) -> DataFrame:
+        return df.join(homes, "org_id").drop("org_id").withColumnRenamed("deployment", "org_id")
+
+    sites = of_site(orgs.withColumnRenamed("id", "org_id"))
+    people = of_site(users)
+    accounts = people.where(F.col("username").isNotNull()).select(norm_key("username").alias("u"), "org_id").distinct()
+    machines, connections, by = of_site(assets), of_site(sessions), ["org_id"]
+    parts = [
+        sites.groupBy(*by).agg(F.count(F.lit(1)).alias("organization_count")),
+        people.groupBy(*by).agg(_count(F.col("is_service_account") == 0).alias("user_count")),
+        machines.groupBy(*by).agg(F.count(F.lit(1)).alias("asset_count")),
+        _platform_display_by(machines, platforms),
+        *_login_parts(logins, as_of, accounts),
+        *_session_parts(connections, as_of, by),
+        *_upload_parts(ftp, as_of, accounts),
+        *_command_parts(of_site(commands), as_of, by),
+    ]
+    inner = list(dict.fromkeys(c for p in parts for c in p.columns if c != "org_id"))
+    folded = _fold(parts, by, inner).where("organization_count > 0")
+    usage = folded.select("org_id", *_finish(folded.drop("org_id"), with_3m_peaks=True))
+    charts = audit_charts_by_org(sites.select(F.col("org_id").alias("id")).distinct(), people, logins, connections, as_of)
+    return (usage.select("org_id", F.struct(*SUMMARY_COLUMNS).alias("usage"))
+            .join(charts.select("org_id", F.struct(*CHART_COLUMNS).alias("charts")), "org_id")
+            .withColumnRenamed("org_id", "deployment"))
+
+
+def _platform_display_by(assets: DataFrame, platforms: DataFrame, k: int = 3) -> DataFrame:
+    """The text of `_platform_display` for every org_id."""
+    per_id = (assets.where(F.col("platform_id").isNotNull())
+              .groupBy("org_id", "platform_id").agg(F.count(F.lit(1)).alias("c")))
+    counts = (per_id.join(platforms.select(F.col("id").alias("platform_id"), norm_key("name").alias("name")), "platform_id")
+              .groupBy("org_id", "name").agg(F.sum("c").alias("n")))
+    busiest = Window.partitionBy("org_id").orderBy(F.col("n").desc(), F.col("name").asc_nulls_last())
+    top = counts.withColumn("rank", F.row_number().over(busiest)).where(F.col("rank") <= k)
+    return top.groupBy("org_id").agg(_platform_text().alias("asset_count_display"))
+
+
 # --- chart series -------------------------------------------------------------
 
 CHART_COLUMNS = ["login_days", "login_counts", "session_days", "session_counts", "user_names",

@@ -26,9 +26,12 @@ from gatelens.operators import hosts as H
 from gatelens.operators import inventory as I
 from gatelens.operators import probes as P
 from gatelens.operators import services as V
+from gatelens.operators.audit import DEFAULT_AS_OF
 from gatelens.operators.findings import host_findings
+from gatelens.operators.summary import usage_by_site
 from gatelens.plans.fleet_jobs import Fleet
 from gatelens.session import fresh_dir
+from gatelens.sources.tables import Tables
 
 HK = ["run_id", "host"]
 
@@ -117,9 +120,11 @@ def _empty_array(df: DataFrame, col: str) -> Column:
     return F.coalesce(F.col(col), F.array().cast(df.schema[col].dataType))
 
 
-def inspection_report(f: Fleet) -> DataFrame:
+def inspection_report(f: Fleet, usage: DataFrame) -> DataFrame:
     """One nested row per run: inspection time, role counts, the machine
-    listing, the merged host records and the findings."""
+    listing, the merged host records, the findings, and the usage and charts of
+    the run's site from `usage` (see `usage_by_site`; NULL for a site without
+    organizations)."""
     overview = I.fleet_overview(f.inspections, f.validated(keep_port_text=True),
                                 I.machine_role_counts(f.inspections, f.machines))
     hosts = host_report(f)
@@ -132,7 +137,8 @@ def inspection_report(f: Fleet) -> DataFrame:
     abnormal = found.groupBy("run_id").agg(F.array_sort(F.collect_list(
         F.struct("node_name", "level", "desc", "level_display"))).alias("abnormal"))
     rep = (f.inspections.select("run_id", "deployment")
-           .join(overview, "run_id", "left").join(by_run, "run_id", "left").join(abnormal, "run_id", "left"))
+           .join(overview, "run_id", "left").join(by_run, "run_id", "left").join(abnormal, "run_id", "left")
+           .join(usage, "deployment", "left"))
     return rep.select(*[c for c in rep.columns if c not in ("hosts", "abnormal")],
                       _empty_array(rep, "hosts").alias("hosts"),
                       _empty_array(rep, "abnormal").alias("abnormal"))
@@ -150,11 +156,21 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
         w.format(fmt).save(path)
 
 
-def run_inspection_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Build and write the report of every run under `root`; returns the
-    written report read back."""
+def site_usage(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Usage and charts of every site that hosts organizations."""
+    t = Tables(spark, root)
+    return usage_by_site(t.deployment_organizations, t.organizations, t.user_accounts, t.platforms, t.assets,
+                         t.login_log, t.session_log, t.ftp_log, t.command_log, as_of)
+
+
+def run_inspection_report(spark: SparkSession, root: str, output: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build and write the report of every run under `root`, with the usage as
+    of `as_of`; returns the written report read back."""
     output = output or fresh_dir(spark, "inspection_report")
-    write_report(inspection_report(Fleet(spark, root).materialize()), output)
+    # The logs are read once, and the report joins a row per site.
+    usage, path = site_usage(spark, root, as_of), fresh_dir(spark, "site_usage")
+    usage.write.parquet(path)
+    write_report(inspection_report(Fleet(spark, root).materialize(), spark.read.parquet(path)), output)
     return spark.read.parquet(output)
 
 

@@ -86,14 +86,14 @@ def export_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parque[t]"
 
 
-def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Checkpoint and output folder of one job over one source, under the shared work folder.
+def stream_home(spark: SparkSession, name: str, source: str | list[str]) -> str:
+    """Checkpoint and output folder of one job over its sources, under the shared work folder.
 
     A later run resumes there.  A stream never reads a file twice, so when a file
     that was read has changed or gone (a replaced export), the job starts over
     in a new folder.  `HOME_VERSION` goes up when a job's state changes.  Jobs
     take an explicit `home` to start from scratch instead."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(" ".join([source] if isinstance(source, str) else source).encode()).hexdigest()[:12]
     base = f"{work_dir(spark)}/streams/{name}-v{HOME_VERSION}-{tag}"
     files = (spark.read.format("binaryFile").load(source)
              .select("path", "length", F.unix_micros("modificationTime").alias("changed")))
@@ -101,7 +101,10 @@ def stream_home(spark: SparkSession, name: str, source: str) -> str:
     run = runs[-1] if runs else 0
     if runs and not spark.read.schema(files.schema).parquet(f"{base}/run-{run}/files").subtract(files).isEmpty():
         run += 1
-    files.write.mode("append").parquet(f"{base}/run-{run}/files")
+    known = f"{base}/run-{run}/files"
+    if run in runs:  # the list grows by new files only
+        files = files.subtract(spark.read.schema(files.schema).parquet(known))
+    files.write.mode("append").parquet(known)
     return f"{base}/run-{run}"
 
 

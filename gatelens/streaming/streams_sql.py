@@ -22,3 +22,12 @@ FROM command_log WHERE risk_level >= 5 GROUP BY 1, 2
 """
 
 INCREMENTAL_SESSION_MERGE_SQL = "SELECT DISTINCT * FROM session_log"
+
+STREAMING_RISKY_LOGINS_SQL = """
+WITH l AS (SELECT DISTINCT id, lower(rtrim(username, ' ')) AS u, datetime, ip, city FROM login_log WHERE status = 1),
+c AS (SELECT DISTINCT id, lower(rtrim("user", ' ')) AS u, to_timestamp(timestamp) AS run_at FROM command_log
+      WHERE risk_level = 5)
+SELECT l.id AS login_id, l.u AS "user", datetime AS login_at, ip, city, count(*) AS commands, min(run_at) AS first_command_at
+FROM l JOIN c ON c.u = l.u AND run_at BETWEEN datetime AND datetime + INTERVAL 30 MINUTE
+GROUP BY l.id, l.u, datetime, ip, city
+"""
