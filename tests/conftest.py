@@ -9,7 +9,7 @@ from gatelens.session import local_session
 
 AUDIT_AND_FLEET_TABLES = (
     "platforms organizations user_accounts assets login_log session_log command_log "
-    "ftp_log tickets inspections host_probes snapshots"
+    "ftp_log tickets inspections host_probes snapshots deployment_organizations disk_captures"
 ).split()
 
 
