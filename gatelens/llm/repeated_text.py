@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gatelens.llm.common import likely, matching, row_key, saved, table
@@ -74,6 +75,24 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors (key, id, at, anchor, around) of documents (key, id, text), some megabytes of text at a time."""
+    for batch in batches:
+        rows, found, size = [], [], 0
+        for row, text in enumerate(batch.column(2)):
+            data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+            found.append(anchors(data))
+            rows.append(row)
+            size += len(data)
+            if size >= STEP * 4 or row == len(batch) - 1:
+                at, anchor, around = (np.concatenate(x) for x in zip(*found))
+                which = pa.array(np.repeat(rows, [len(x[0]) for x in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(which), batch.column(1).take(which), pa.array(at.astype(np.int32)),
+                     pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))], ["key", "id", "at", "anchor", "around"])
+                rows, found, size = [], [], 0
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in the order of their first `LENGTH` bytes, at least."""
     n = len(data)
@@ -177,23 +196,15 @@ def _hashed_spans(pieces: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans (key, start, end) of `docs` (key, id, text) that start earlier too, by id, then position."""
-    @F.pandas_udf("array<struct<at: int, anchor: long, around: long>>")
-    def anchored(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            at, anchor, around = anchors(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
-            out.append([{"at": a, "anchor": b, "around": c} for a, b, c in
-                        zip(at.tolist(), anchor.astype(np.int64).tolist(), around.astype(np.int64).tolist())])
-        return pd.Series(out, dtype=object)
-
-    found = docs.select("key", "id", F.explode_outer(anchored("text")).alias("a")).select("key", "id", "a.*")
+    key, id_ = (docs.schema[c].dataType.simpleString() for c in ("key", "id"))
+    found = docs.select("key", "id", "text").mapInArrow(
+        _find_anchors, f"key {key}, id {id_}, at int, anchor long, around long")
     order = ["around", "id", "key", "at"]
     met_here = (Window.partitionBy("anchor").orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     place = F.struct("key", "at")
     first = F.first(place).over(Window.partitionBy("anchor", "around").orderBy(*order[1:]))
-    met = saved(found.where("anchor is not null")
-                .withColumn("mixed", F.first("around").over(met_here) != F.last("around").over(met_here))
+    met = saved(found.withColumn("mixed", F.first("around").over(met_here) != F.last("around").over(met_here))
                 .withColumn("seen", first != place)
                 .where("seen or mixed").select("key", "id", "at", "anchor", "seen"), "repeated-anchors")
     start, end = F.greatest(F.col("at") - (LENGTH - GRAM), F.lit(0)), F.col("at") + LENGTH
