@@ -1,13 +1,13 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 A line is the set of its words, and it goes if some earlier line has a Jaccard
-similarity of `PERCENT` or more.  Lines of fewer than `LEAST_WORDS` different
-words go only if an earlier line has the same words, and those without words
-stay.  This is an exact set-similarity join:
+similarity of `PERCENT` or more.  Lines without words stay.  This is an exact
+set-similarity join:
 
 * The words of a line are put in one global order, rare ones first.  Two
   similar lines then share a word among the first few of both (the prefix), so
-  only lines that meet at a prefix word are compared.
+  only lines that meet at a prefix word are compared.  Prefix words of a single
+  line are dropped before anything is sorted.
 * Pairs whose sizes, or whose words left after the shared one, cannot reach the
   similarity are dropped before their words are compared.  So are pairs whose
   bitmaps, 64 bits of which every word of a line flips one, differ in more bits
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from gatelens.llm.common import intermediate, likely, saved, space_words, table
 
 PERCENT = 80
-LEAST_WORDS = 5  # shorter lines are never near copies, only equal
+LEAST_WORDS = 4  # shorter lines can only be equal to reach PERCENT
 SLOTS = 1 << 18  # of hashed words whose frequencies are counted
 NEAR = 3
 Save = Callable[[DataFrame, str], DataFrame]
@@ -72,16 +72,18 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, save: Save, ste
 
     The words are found again in the texts of `docs`, for the lines of the pairs alone."""
     place = F.xxhash64("key", "no").alias("at")
-    both = pairs.select("line").union(pairs.select("earlier")).distinct()
-    places = save(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), f"{step}-places")
-    texts = docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "text")).select(place, "text")
-    hashes = F.transform(F.array_distinct(line_words(F.col("text"))), lambda w: F.xxhash64(w))
-    words = save(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
-                  .join(places, "at").dropDuplicates(["line"]).select("line", "words"), f"{step}-words")
-    earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
-    shared = F.size(F.array_intersect("words", "others"))
-    return save(pairs.join(words, "line").join(earlier, "earlier")
-                 .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct(), f"{step}-lines")
+    with intermediate(docs.sparkSession, f"{step}-steps") as keep:
+        pairs = keep(pairs, "pairs")
+        both = pairs.select("line").union(pairs.select("earlier")).distinct()
+        places = keep(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), "places")
+        texts = docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "text")).select(place, "text")
+        hashes = F.transform(F.array_distinct(line_words(F.col("text"))), lambda w: F.xxhash64(w))
+        words = keep(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
+                     .join(places, "at").dropDuplicates(["line"]).select("line", "words"), "words")
+        earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
+        shared = F.size(F.array_intersect("words", "others"))
+        return save(pairs.join(words, "line").join(earlier, "earlier")
+                    .where(shared >= _needed(F.size("words"), F.size("others"))).select("line").distinct(), f"{step}-lines")
 
 
 def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
@@ -115,7 +117,9 @@ def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
 
     # Pairs of neighbours and, paired with themselves, the lines at words that have more.
     busy = F.col("other.line") == F.col("line")
-    met = save(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word"))
+    shared = sets.select(F.explode("prefix").alias("word")).groupBy("word").count().where("count > 1")
+    met = save(likely(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word")), shared, "word")
+                .where("_likely").drop("_likely")
                 .withColumns({"rank": F.row_number().over(at_word), "first": F.first(row).over(at_word),
                               "lines": F.count("*").over(Window.partitionBy("word")),
                               **{f"before{i}": F.lag(row, i).over(at_word) for i in range(1, NEAR + 1)}})
@@ -128,12 +132,12 @@ def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
                         *[F.when(busy, F.col(c)).alias(c) for c in ("word", "rank", "size", "at", "bits")]),
                 "line-meetings")
     pairs = met.where("earlier < line").select("line", "earlier").distinct()
-    near = _similar(docs, sets, save(pairs, "near-pairs"), save, "near")
+    near = _similar(docs, sets, pairs, save, "near")
     rows = met.where("earlier = line").drop("earlier")
     pairs = (rows.where(F.col("rank") > NEAR + 2).join(near, "line", "left_anti")
              .join(rows.select("word", row.alias("other")), "word").where(fits)
              .select("line", F.col("other.line").alias("earlier")).distinct())
-    near = near.union(_similar(docs, sets, save(pairs, "busy-pairs"), save, "busy"))
+    near = near.union(_similar(docs, sets, pairs, save, "busy"))
 
     judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
     return (lines.join(judged, "set")

@@ -4,13 +4,13 @@ import random
 import re
 
 from gatelens.llm.common import table
-from gatelens.llm.line_dedup import LEAST_WORDS, NEAR, remove_repeated_lines
+from gatelens.llm.line_dedup import NEAR, remove_repeated_lines
 from tests.conftest import data_root
 
 
 def brute_force(rows):
     """Text left of every (id, text); ids are distinct."""
-    seen, short, left = [], set(), {}
+    seen, left = [], {}
     for key, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         if text is None:
             left[key] = None
@@ -18,14 +18,9 @@ def brute_force(rows):
         stay = []
         for line in text.split("\n"):
             words = frozenset(re.findall(r"[^ \t-\r]+", line))
-            similar = len(words) >= LEAST_WORDS and any(
-                100 * len(words & s) >= 80 * len(words | s) for s in seen
-                if 5 * min(len(s), len(words)) >= 4 * max(len(s), len(words)))
-            if len(words) >= LEAST_WORDS:
-                seen.append(words)
-            elif words:
-                similar = words in short
-                short.add(words)
+            similar = words and any(100 * len(words & s) >= 80 * len(words | s) for s in seen
+                                    if 5 * min(len(s), len(words)) >= 4 * max(len(s), len(words)))
+            seen.append(words)
             if not similar:
                 stay.append(line)
         left[key] = "\n".join(stay)
@@ -46,7 +41,7 @@ def test_variants_of_few_lines(spark):
     """Many near copies share all their words, so they meet at busy words too."""
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(40)]
-    models = [rng.sample(vocabulary, n) for n in (5, 9, 10, 20, 30)]
+    models = [rng.sample(vocabulary, n) for n in (3, 4, 5, 9, 10, 20, 30)]
     rows = []
     for i in range(60):
         lines = []
@@ -68,7 +63,7 @@ def test_short_lines_that_repeat(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\n\na b c d"), (2, "one\n\nAll rights reserved.\na b c d e"),
                                   (3, "All rights\none")], "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
-    assert found == {1: ("All rights reserved.\n\na b c d", 0), 2: ("one\n\na b c d e", 1), 3: ("All rights", 1)}
+    assert found == {1: ("All rights reserved.\n\na b c d", 0), 2: ("one\n", 2), 3: ("All rights", 1)}
 
 
 def test_equal_rows_extra_columns_and_no_rows(spark):
