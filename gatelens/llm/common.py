@@ -33,11 +33,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def intermediate(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """`saved` for tables that nothing reads after the block, which removes them at its end."""
+    """`saved` for tables that nothing reads after the block, which removes them at its end.
+
+    Spark deletes the shuffle files of a finished step when its driver collects
+    garbage, which can take half an hour.  Steps that shuffle much would fill the
+    disks until then, so each step asks for it."""
     folder = fresh_dir(spark, name)
 
     def save(df: DataFrame, step: str) -> DataFrame:
         df.write.parquet(f"{folder}/{step}")
+        spark._jvm.System.gc()
         return spark.read.schema(df.schema).parquet(f"{folder}/{step}")
 
     try:
