@@ -13,6 +13,7 @@ from gatelens.session import fresh_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # White space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[ \t-\r]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Everything in ASCII that is neither a letter nor a digit, after lower-casing.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -35,14 +36,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def intermediate(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """`saved` for tables that nothing reads after the block, which removes them at its end.
 
-    Spark deletes the shuffle files of a finished step when its driver collects
-    garbage, which can take half an hour.  Steps that shuffle much would fill the
-    disks until then, so each step asks for it."""
+    Each table's shuffle files go as soon as it is written.  Otherwise they would stay
+    as long as its plan is referenced, and steps that shuffle much would fill the disks."""
     folder = fresh_dir(spark, name)
 
     def save(df: DataFrame, step: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{step}")
-        spark._jvm.System.gc()
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(f"{folder}/{step}")
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.schema(df.schema).parquet(f"{folder}/{step}")
 
     try:
