@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from gatelens.llm.common import held_out, table
 
 LETTERS = regex.compile(r"\p{L}+")
-LONGEST_WORD = 32  # longer runs of letters are scored in parts
-LONGEST_PIECE = 8
+STRIDE = 32  # letters after which the forward sums are scaled back to 1, or they would vanish in long words
 WORDS_AT_ONCE = 20_000
+CELLS_AT_ONCE = WORDS_AT_ONCE * STRIDE  # letters of padded words
 LETTERS_AT_ONCE = 4_000_000
 
 
@@ -34,21 +34,24 @@ def vocabulary(path: str) -> list[str]:
     """The pieces of letters of a SentencePiece model, lower-cased."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p))
+    return sorted(p for p in pieces if len(p) <= STRIDE and LETTERS.fullmatch(p))
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters, long ones in parts."""
-    return [w[i:i + LONGEST_WORD] for w in LETTERS.findall((text or "").lower())
-            for i in range(0, len(w), LONGEST_WORD)]
+    """Lower-cased runs of letters."""
+    return LETTERS.findall((text or "").lower())
 
 
 def _batches(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of words of similar length, and their code points padded with zeros."""
     lengths = np.array([len(w) for w in words], int)
     order = np.argsort(lengths, kind="stable")
-    for i in range(0, len(order), WORDS_AT_ONCE):
+    i = 0
+    while i < len(order):
         rows = order[i:i + WORDS_AT_ONCE]
+        padded = lengths[rows] * np.arange(1, len(rows) + 1)  # ascending
+        rows = rows[:max(1, np.searchsorted(padded, CELLS_AT_ONCE, "right"))]
+        i += len(rows)
         width = lengths[rows[-1]]
         text = "".join(words[r].ljust(width, "\0") for r in rows)
         yield rows, np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(rows), width).astype(np.uint64)
@@ -65,46 +68,66 @@ class PieceModel:
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
         self.hashes = np.zeros(len(pieces), np.uint64)
+        prefixes = [self.hashes[:0]]
         for rows, codes in _batches(pieces):
             value = np.zeros(len(rows), np.uint64)
             for letters in codes.T:
                 value = np.where(letters > 0, _extend(value, letters), value)
+                prefixes.append(value)
             self.hashes[rows] = value
         self.hashes.sort()
+        self.prefixes = np.unique(np.concatenate(prefixes))
+        # The piece that each prefix is, or the one of unknown letters if it is none.
+        self.piece_of = np.full(len(self.prefixes), len(pieces))
+        self.piece_of[np.searchsorted(self.prefixes, self.hashes)] = np.arange(len(pieces))
         self.chances = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
 
     def _spans(self, codes: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Start, end, words that have a piece there, and the pieces; by start."""
         found = []
         for start in range(codes.shape[1]):
-            rows = np.arange(len(codes))
+            rows = np.flatnonzero(codes[:, start])
             value = np.zeros(len(rows), np.uint64)
-            for end in range(start + 1, min(codes.shape[1], start + LONGEST_PIECE) + 1):
-                inside = codes[rows, end - 1] > 0
-                rows = rows[inside]
-                value = _extend(value[inside], codes[rows, end - 1])
-                piece = np.searchsorted(self.hashes, value)
-                known = self.hashes[np.minimum(piece, len(self.hashes) - 1)] == value
+            for end in range(start + 1, codes.shape[1] + 1):
+                value = _extend(value, codes[rows, end - 1])
+                at = np.minimum(np.searchsorted(self.prefixes, value), len(self.prefixes) - 1)
+                begins = self.prefixes[at] == value
+                piece = np.where(begins, self.piece_of[at], len(self.hashes))
+                known = piece < len(self.hashes)
                 if end == start + 1:
-                    found.append((start, end, rows, np.where(known, piece, len(self.hashes))))
+                    found.append((start, end, rows, piece))
                 elif known.any():
                     found.append((start, end, rows[known], piece[known]))
+                if end < codes.shape[1]:
+                    begins &= codes[rows, end] > 0
+                rows, value = rows[begins], value[begins]
+                if not len(rows):
+                    break
         return found
 
-    def _forward(self, codes: np.ndarray, spans: list) -> np.ndarray:
-        """Probability of each word's first letters, by their number."""
+    def _forward(self, codes: np.ndarray, spans: list) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Probability of each word's first letters, by their number.
+
+        From each multiple of `STRIDE` on, the probabilities are divided by the one
+        there.  These divisors are returned too."""
         reach = np.zeros((codes.shape[1] + 1, len(codes), len(self.languages)))
         reach[0] = 1
+        scales: dict[int, np.ndarray] = {}
         for start, end, rows, piece in spans:
+            if start and start % STRIDE == 0 and start not in scales:
+                scales[start] = np.where(reach[start] > 0, reach[start], 1)
+                reach[start:start + STRIDE] /= scales[start]
             reach[end, rows] += reach[start, rows] * self.chances[piece]
-        return reach
+        return reach, scales
 
     def score(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
         out = np.empty((len(words), len(self.languages)))
         for rows, codes in _batches(words):
-            reach = self._forward(codes, self._spans(codes))
+            reach, scales = self._forward(codes, self._spans(codes))
             out[rows] = np.log(reach[(codes > 0).sum(1), np.arange(len(codes))] + 1e-300)
+            for scale in scales.values():
+                out[rows] += np.log(scale)
         return out
 
     def learn(self, counts: dict[str, Counter], rounds: int = 3) -> PieceModel:
@@ -115,12 +138,15 @@ class PieceModel:
             expected = np.full_like(self.chances, 0.01)
             for rows, codes in _batches(words):
                 spans = self._spans(codes)
-                reach = self._forward(codes, spans)
+                reach, scales = self._forward(codes, spans)
                 ends = (codes > 0).sum(1), np.arange(len(codes))
                 onward = np.zeros_like(reach)
                 onward[ends] = weights[rows] / (reach[ends] + 1e-300)
                 for start, end, at, piece in reversed(spans):
                     share = onward[end, at] * self.chances[piece]
+                    scaled = end // STRIDE * STRIDE
+                    if start < scaled and scaled in scales:
+                        share /= scales[scaled][at]
                     np.add.at(expected, piece, reach[start, at] * share)
                     onward[start, at] += share
             self.chances = expected / expected.sum(0)
@@ -145,21 +171,26 @@ class PieceModel:
 
 
 def learn_languages(labelled: DataFrame, pieces: list[str], order_by: str = "doc_id",
-                    texts_per_language: int = 300, letters_per_text: int = 5_000) -> PieceModel | None:
+                    texts_per_language: int = 300) -> PieceModel | None:
     """A model of the languages in ``lang``.
 
-    It is fitted on at most `texts_per_language` texts of each, by the hash of
-    `order_by`, and `letters_per_text` characters of each; a few thousand words
-    tell languages apart.  Rows with a null text or language are ignored.
-    None without any language."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(order_by), order_by)
-    sample = (labelled.where(r"lang is not null and text rlike '\\p{L}'")
-              .select("lang", F.substring("text", 1, letters_per_text).alias("text"),
-                      F.row_number().over(by_hash).alias("rank"))
-              .where(F.col("rank") <= texts_per_language).collect())
+    It is fitted on the words of at most `texts_per_language` whole texts of each,
+    by the hash of `order_by`.  The words are counted on Spark, and only the
+    counts are collected.  Rows with a null text or language are ignored, and
+    equal rows are one text.  None without any language."""
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(letter_words)
+
+    labelled = (labelled.where(r"lang is not null and text rlike '\\p{L}'")
+                .select("lang", F.xxhash64(order_by, "text").alias("key"), F.xxhash64(order_by).alias("order"), "text"))
+    by_hash = Window.partitionBy("lang").orderBy("order", "key")
+    chosen = (labelled.select("lang", "order", "key").withColumn("rank", F.row_number().over(by_hash))
+              .where(F.col("rank") <= texts_per_language).select("lang", "key").distinct())
+    sample = labelled.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
     counts: dict[str, Counter] = {}
-    for r in sample:
-        counts.setdefault(r.lang, Counter()).update(letter_words(r.text))
+    for r in sample.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count().collect():
+        counts.setdefault(r.lang, Counter())[r.word] = r["count"]
     return PieceModel(pieces, sorted(counts)).learn(counts) if counts else None
 
 

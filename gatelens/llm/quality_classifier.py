@@ -45,15 +45,15 @@ class NeighbourModel:
     neighbours: int
 
     @classmethod
-    def fit(cls, texts: list[str | None], labels: list[int], dimensions: int = 64, neighbours: int = 15):
-        found = trigram_frequencies(texts)
-        weights = np.log((1 + len(texts)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
+    def fit(cls, found: np.ndarray, labels: list[int], dimensions: int = 64, neighbours: int = 15):
+        """A model of the trigram frequencies `found`, one row for each labelled text."""
+        weights = np.log((1 + len(found)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
         # Subspace iteration finds the leading right singular vectors in little memory.
         axes = np.random.default_rng(3).standard_normal((TRIGRAMS, 2 * dimensions), np.float32)
         for _ in range(8):
             axes = np.linalg.qr(weights[:, None] * (found.T @ (found @ (weights[:, None] * axes))))[0]
         model = cls(weights, axes[:, :dimensions].copy(), np.empty(0), np.array(labels, np.float32),
-                    min(neighbours, len(texts)))
+                    min(neighbours, len(found)))
         model.vectors = model.embed(found)
         return model
 
@@ -79,17 +79,25 @@ class NeighbourModel:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
-                  most_texts: int = 4_000, letters_per_text: int = 10_000) -> NeighbourModel | None:
+                  most_texts: int = 4_000) -> NeighbourModel | None:
     """A model of ``quality`` (0 or 1) from at most `most_texts` labelled texts, those
-    with the smallest hashes of their ids, and `letters_per_text` characters of each.
+    with the smallest hashes of their ids.
+
+    Whole texts are read where they lie, and only their trigram frequencies are
+    collected.  Rows with a null label are ignored, and a null text counts as
+    empty.  None without labelled texts."""
+    @F.pandas_udf("binary")
+    def frequencies(texts: pd.Series) -> pd.Series:
+        return pd.Series([trigram_frequencies([t]).tobytes() for t in texts], dtype=object)
 
-    Rows with a null label are ignored, and a null text counts as empty.  None
-    without labelled texts."""
     known = (docs.select(id_column).join(labels.where("quality is not null").select(id_column, "quality"), id_column)
-             .orderBy(F.xxhash64(id_column), id_column).limit(most_texts))
-    sample = (docs.select(id_column, F.substring("text", 1, letters_per_text).alias("text"))
-              .join(F.broadcast(known), id_column).orderBy(id_column, "text", "quality").collect())
-    return NeighbourModel.fit([r.text for r in sample], [r.quality for r in sample]) if sample else None
+             .orderBy(F.xxhash64(id_column), id_column).limit(most_texts).distinct())
+    sample = sorted(docs.select(id_column, "text").join(F.broadcast(known), id_column)
+                    .select(id_column, frequencies("text").alias("found"), "quality").collect())
+    if not sample:
+        return None
+    found = np.frombuffer(b"".join(r.found for r in sample), np.float32).reshape(len(sample), TRIGRAMS)
+    return NeighbourModel.fit(found, [r.quality for r in sample])
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel | None, text: str = "text") -> DataFrame:

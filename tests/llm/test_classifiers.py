@@ -1,10 +1,13 @@
 """Classifiers: held-out accuracy, odd texts and missing labels."""
 
 import itertools
+import math
 import os
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gatelens.llm import language_id, quality_classifier
@@ -46,8 +49,9 @@ def test_quality_of_odd_texts(spark, odd_docs):
 def test_neighbours_are_exact():
     letters = np.random.default_rng(2).choice(list("abcdefg "), (24, 60))
     texts = ["".join(row) for row in letters]
-    model = quality_classifier.NeighbourModel.fit(texts, [i % 2 for i in range(len(texts))], neighbours=5)
-    vectors = model.embed(quality_classifier.trigram_frequencies(texts))
+    found = quality_classifier.trigram_frequencies(texts)
+    model = quality_classifier.NeighbourModel.fit(found, [i % 2 for i in range(len(texts))], neighbours=5)
+    vectors = model.embed(found)
     for text, vector, score in zip(texts, vectors, model.score(texts)):
         near = sorted(range(len(texts)), key=lambda j: -float(vector @ model.vectors[j]))[:5]
         votes = [max(0.0, float(vector @ model.vectors[j])) ** 4 for j in near]
@@ -55,6 +59,17 @@ def test_neighbours_are_exact():
         assert score == pytest.approx(want / (sum(votes) + 0.01), abs=1e-4), text
 
 
+def test_marks_late_in_long_texts_are_learned(spark):
+    # Made up for the test: texts that differ only after 100,000 characters.
+    same = "plain words here " * 6_000
+    docs = spark.createDataFrame([(i, same + ("zqx kvj " if i % 2 else "mud log ") * 9_000) for i in range(20)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    model = quality_classifier.learn_quality(docs, labels)
+    for r in quality_classifier.score_quality(docs, model).collect():
+        assert (r.score > 0.5) == (r.doc_id % 2 == 1)
+
+
 @pytest.fixture(scope="module")
 def pieces():
     if "TOKENIZER_DIR" not in os.environ:
@@ -92,6 +107,52 @@ def test_word_chance_sums_over_all_segmentations():
             assert model.score([word])[0, language] == pytest.approx(np.log(total))
 
 
+def test_long_words_and_long_pieces():
+    """The sum over all segmentations, worked out letter by letter with exact fractions."""
+    pieces = ["a", "b", "ab", "bbabbaabab", "abbaabbaabba", "ba" * 16]
+    model = language_id.PieceModel(pieces, ["one", "two"])
+    model.chances[:] = np.random.default_rng(4).random(model.chances.shape) * [1, 1e-3]
+    number = {p: np.flatnonzero(model.hashes == language_id.PieceModel([p], ["x"]).hashes[0])[0] for p in pieces}
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(pieces, n)) for n in (1, 3, 9, 40, 200)] + ["ab" * 16, "ba" * 32, "a" * 31 + "b" * 33]
+    for word, scores in zip(words, model.score(words)):
+        for language in (0, 1):
+            total = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                total.append(sum(total[end - len(p)] * Fraction(model.chances[number[p], language])
+                                 for p in pieces if word[:end].endswith(p)))
+            want = math.log(total[-1].numerator) - math.log(total[-1].denominator)
+            assert scores[language] == pytest.approx(want), word
+
+
+def test_learning_from_long_words_equals_their_expected_pieces():
+    """One step of learning on a long word, against sums over all places of each piece."""
+    pieces, word = ["a", "b", "ab", "bab"], "abbabab" * 12
+    model = language_id.PieceModel(pieces, ["one"])
+    chances = {p: 1 / 5 for p in pieces}
+    number = {p: np.flatnonzero(model.hashes == language_id.PieceModel([p], ["x"]).hashes[0])[0] for p in pieces}
+    ahead, behind = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
+    spots = [(i, i + len(p), p) for i in range(len(word)) for p in pieces if word.startswith(p, i)]
+    for start, end, p in spots:
+        ahead[end] += ahead[start] * chances[p]
+    for start, end, p in reversed(spots):
+        behind[start] += behind[end] * chances[p]
+    expected = Counter({p: 0.01 for p in [*pieces, None]})
+    for start, end, p in spots:
+        expected[p] += 3 * ahead[start] * chances[p] * behind[end] / ahead[-1]
+    model.learn({"one": Counter({word: 3})}, rounds=1)
+    for p in pieces:
+        assert model.chances[number[p], 0] == pytest.approx(expected[p] / sum(expected.values()))
+
+
+def test_words_late_in_long_texts_are_learned(spark):
+    # Made up for the test: both languages begin alike.
+    docs = spark.createDataFrame([(i, "same " * 3_000 + word * 3_000, name) for i, (word, name) in
+                                  enumerate([("aab ", "one"), ("bba ", "two")] * 2)], "doc_id long, text string, lang string")
+    model = language_id.learn_languages(docs, ["a", "b", "s", "m", "e", "aab", "bba"])
+    assert list(model.predict(pd.Series(["aab aab", "bba"])).lang_pred) == ["one", "two"]
+
+
 def test_languages_of_odd_texts(spark, odd_docs, pieces):
     model = language_id.PieceModel(pieces, ["en", "fr"]).learn(
         {"en": Counter(["the", "and", "of"]), "fr": Counter(["été", "les", "é"])})
