@@ -4,7 +4,8 @@ Every source has a target of words to give.  Its documents queue in shuffled
 order, and a document's virtual finish time is the words its source has sent
 by then, divided by the source's target.  Sorted by that time, the corpus is
 well mixed from its first document on: any stretch of it holds the sources in
-their target proportions.  The running total reaches the budget, which is the
+their target proportions.  A source with a target beyond its own size queues
+again, pass after pass.  The running total reaches the budget, which is the
 sum of the targets, exactly at virtual time 1, where all sources stop.
 
 A source may hold any share of the corpus: its running total is summed by
@@ -46,14 +47,15 @@ def mix_sources(docs: DataFrame, order_by: list[str], weights: tuple[int, ...] =
                 share: float = 1.5, most: float = 2.0) -> DataFrame:
     """`docs` (with ``source`` and ``size``, its words) as a mix, in order of virtual finish time.
 
-    Adds ``source_size``, ``target``, ``finish`` and ``taken``, which replace
-    columns of these names: `taken` counts the words that the mix takes of the
-    document, once for each pass over its source, so up to `most` times its
-    size.  The document at which a source reaches its target is taken in part.
+    Adds ``source_size``, ``target``, ``pass``, ``finish`` and ``taken``, which
+    replace columns of these names.  There is a row for each `pass` (from 0) that
+    the mix makes over the document's source, so up to `most`, and one at least;
+    `taken` counts the words that it takes of the document in that pass.  The
+    document at which a source reaches its target is taken in part.
     The hash of the `order_by` columns shuffles the documents, so reruns agree.
     A null size counts as 0, documents without words are never taken, and null
     is a source like any other."""
-    added = ("source_size", "target", "finish", "taken", "_slice", "_hash", "_key", "_before")
+    added = ("source_size", "target", "pass", "finish", "taken", "_slice", "_hash", "_key", "_before")
     docs = (docs.select(*[c for c in docs.columns if c.lower() not in added])
             .withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
             .withColumn("_hash", F.xxhash64(*order_by))
@@ -68,23 +70,24 @@ def mix_sources(docs: DataFrame, order_by: list[str], weights: tuple[int, ...] =
                .select("_key", "_slice", "_before", "source_size", "target"))
     inside = (Window.partitionBy("_key", "_slice").orderBy("_hash", *order_by, "size")
               .rowsBetween(Window.unboundedPreceding, 0))
-    sent = F.col("_before") + F.sum("size").over(inside)
-    passes = F.floor(F.col("_cut") / F.col("source_size"))
-    in_part = F.col("_cut") - passes * F.col("source_size") - (F.col("_sent") - F.col("size"))
+    in_pass = F.col("_before") + F.sum("size").over(inside)
+    last = F.greatest(F.ceil(F.col("_cut") / F.col("source_size")) - 1, F.lit(0))
+    left = F.col("_cut") - (F.col("_sent") - F.col("size"))
     return (docs.join(offsets, ["_key", "_slice"])
-            .withColumns({"_sent": sent, "_cut": F.round("target").cast("long")})
+            .withColumns({"_sent": in_pass, "_cut": F.round("target").cast("long")})
+            .withColumn("pass", F.explode(F.sequence(F.lit(0), F.when(F.col("source_size") > 0, last).otherwise(0).cast("int"))))
+            .withColumn("_sent", F.col("_sent") + F.col("pass") * F.col("source_size"))
             .withColumn("finish", F.when(F.col("target") > 0, F.col("_sent") / F.col("target")))
-            .withColumn("taken", F.when(F.col("source_size") > 0, passes * F.col("size")
-                                        + F.least(F.greatest(in_part, F.lit(0)), F.col("size")))
-                        .otherwise(0).cast("long"))
+            .withColumn("taken", F.least(F.greatest(left, F.lit(0)), F.col("size")).cast("long"))
             .drop("_key", "_slice", "_hash", "_before", "_sent", "_cut")
-            .orderBy(F.col("finish").asc_nulls_last(), *order_by))
+            .orderBy(F.col("finish").asc_nulls_last(), *order_by, "pass"))
 
 
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the 5 : 2 : 1 mix takes of every document."""
+    """Words that the 5 : 2 : 1 mix takes of every document, over all passes, and when it first does."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACES.replace("[", "[^", 1)))
     sized = saved(table(spark, root, "documents")
-                  .select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")),
-                                                             F.lit(SPACES.replace("[", "[^", 1))).alias("size")),
-                  "mix-sizes")
-    return mix_sources(sized, ["doc_id"]).select("doc_id", "size", "source_size", "target", "taken", "finish")
+                  .select("doc_id", "source", words.alias("size"), F.monotonically_increasing_id().alias("row")), "mix-sizes")
+    return (mix_sources(sized, ["doc_id"]).groupBy("row", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("taken").alias("taken"), F.min("finish").alias("finish")).drop("row")
+            .orderBy(F.col("finish").asc_nulls_last(), "doc_id"))
