@@ -4,8 +4,10 @@ Of every `SPAN` consecutive words only one fingerprint is kept, the smallest
 hash of the `GRAM`-word grams inside.  A passage that a document shares with
 a benchmark item has the same smallest gram on both sides, so joining the
 fingerprints finds every shared span of `SPAN` words or more while only a
-fraction of the grams is compared.  Each match is then extended along its
-alignment, word by word, which also removes chance matches of hashes.
+fraction of the grams is compared.  Each match is then extended word by word,
+which also removes chance matches of hashes.  It never needs to go further than
+`SPAN` words, since every shared span has a match of its own, so the work grows
+with the matches and not with the length of the texts around them.
 """
 
 from __future__ import annotations
@@ -36,29 +38,40 @@ def fingerprints(texts: DataFrame) -> DataFrame:
                     F.col("print").bitwiseAND(F.lit(POSITION)).cast("int").alias("pos")))
 
 
-def phrases(texts: DataFrame, length: int) -> DataFrame:
-    """All grams of `length` words, for items that are too short for a fingerprint."""
+def phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """All grams of so many words, where items that are too short for a fingerprint may stand."""
+    grams = F.array(*[F.struct(F.lit(n).alias("length"), gram(F.col("words"), F.col("pos"), n).alias("gram")) for n in lengths])
     return (texts.select("key", "words", F.posexplode_outer("words").alias("pos", "word"))
-            .where(F.col("pos") + length <= F.size("words"))
-            .select("key", F.lit(length).alias("length"), gram(F.col("words"), F.col("pos"), length).alias("gram"), "pos"))
+            .select("key", "pos", F.size("words").alias("size"), F.explode(grams).alias("of"))
+            .where(F.col("pos") + F.col("of.length") <= F.col("size"))
+            .select("key", "of.length", "of.gram", "pos"))
 
 
-def _covered(doc: Column, item: Column, shift: Column, span: Column) -> Column:
-    """Document positions inside runs of `span` or more words equal along an alignment."""
-    first = F.greatest(F.lit(0), -shift)
-    last = F.least(F.size(item), F.size(doc) - shift) - span
-    starts = F.filter(F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>")),
-                      lambda s: F.slice(item, s + 1, span) == F.slice(doc, s + shift + 1, span))
-    return F.array_distinct(F.flatten(F.transform(
-        starts, lambda s: F.sequence(s + shift, s + shift + span - 1))))
+def _shared_span() -> Column:
+    """How many words are equal `before` a match and from its start on (`after`), and how many are `needed`.
+
+    The row has the document's words `around` the matching gram, which is at `at` there and
+    at `pos` in the document, and all words of the item with the gram's position."""
+    same = lambda i: F.coalesce(F.get("around", F.col("at") + i) == F.get("item_words", F.col("item_pos") + i), F.lit(False))
+
+    def run(steps: range) -> Column:
+        """How many words are equal before the first that differs."""
+        return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda count, i: F.when(
+            (count == F.abs(i - steps.start)) & same(i), count + 1).otherwise(count))
+
+    before, after = run(range(-1, GRAM - SPAN - 1, -1)), run(range(SPAN))
+    short = F.size("item_words") < SPAN
+    return F.struct(F.when(short, 0).otherwise(before).alias("before"), after.alias("after"),
+                    F.least(F.lit(SPAN), F.size("item_words")).alias("needed"))
 
 
 def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Shared passages of documents (key, text) and items (item_id, text).
 
-    Returns ``key``, ``item_id`` and ``places``, the positions of the document's
-    words inside any occurrence of `SPAN` consecutive item words; an item of
-    fewer words must occur whole.  Null and empty texts share nothing, and
+    Returns ``key``, ``item_id``, ``first`` and ``last``: stretches of the document's
+    words inside occurrences of `SPAN` consecutive item words; an item of
+    fewer words must occur whole.  A pair has several rows if it shares several
+    spans, and those may overlap.  Null and empty texts share nothing, and
     repeated rows on either side count once."""
     docs = docs.select("key", "text")
     tested = saved(items.select("item_id", plain_words(F.col("text")).alias("words")).distinct()
@@ -66,19 +79,26 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     short = [r.n for r in tested.select(F.size("words").alias("n")).where(F.col("n") < SPAN).distinct().collect()]
     worded = docs.select("key", plain_words(F.col("text")).alias("words"))
     found, known = fingerprints(worded), fingerprints(tested)
-    for n in short:  # at most SPAN - 1 lengths
-        found = found.union(phrases(worded, n))
-        known = known.union(phrases(tested.where(F.size("words") == n), n))
+    if short:  # at most SPAN - 1 lengths
+        found = found.union(phrases(worded, short))
+        # Hashes pass over the nulls behind a short item's last word.
+        known = known.union(tested.where(F.size("words") < SPAN).select(
+            "key", F.size("words").alias("length"), gram(F.col("words"), F.lit(0), SPAN - 1).alias("gram"), F.lit(0).alias("pos")))
     known = known.select(F.col("key").alias("item"), "length", "gram", F.col("pos").alias("item_pos"))
-    hits = saved(found.join(known, ["length", "gram"])
-                 .select("key", "item", (F.col("pos") - F.col("item_pos")).alias("shift")).distinct(), "benchmark-hits")
-    span = F.least(F.lit(SPAN), F.size("item_words"))
-    return (matching(docs, hits, "key").dropDuplicates(["key"])
-            .select("key", plain_words(F.col("text")).alias("words"))
-            .join(hits, "key")
-            .join(tested.select(F.col("key").alias("item"), "item_id", F.col("words").alias("item_words")), "item")
-            .select("key", "item_id", _covered(F.col("words"), F.col("item_words"), F.col("shift"), span).alias("places"))
-            .where(F.size("places") > 0))
+    hits = saved(found.join(known, ["length", "gram"]).select("key", "item", "pos", "item_pos"), "benchmark-hits")
+    tested = tested.select(F.col("key").alias("item"), "item_id", F.col("words").alias("item_words"))
+    at = F.least(F.col("pos"), F.lit(SPAN - GRAM))
+    # The grouping comes after the split, or the join would split the text again for every match.
+    texts = matching(docs, hits, "key").select("key", plain_words(F.col("text")).alias("words")).dropDuplicates(["key"])
+    spans = saved(texts.join(hits.distinct(), "key")
+                  # Only these few words go on, not a copy of the text for every match.
+                  .select("key", "item", "pos", "item_pos", at.alias("at"),
+                          F.slice("words", F.col("pos") - at + 1, at + SPAN).alias("around"))
+                  .join(tested, "item")
+                  .select("key", "item_id", "pos", _shared_span().alias("of")), "benchmark-spans")
+    return (spans.where("of.before + of.after >= of.needed")
+            .select("key", "item_id", (F.col("pos") - F.col("of.before")).alias("first"),
+                    (F.col("pos") + F.col("of.after") - 1).alias("last")).distinct())
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -89,7 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id")
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_hit", "items")]
     keyed = docs.select(*kept, row_key(F.col(id_column), F.col("text")).alias("_key"))
     shared = contaminated_words(keyed.select(F.col("_key").alias("key"), "text"), items)
-    words = shared.select("key", F.explode("places").alias("place")).distinct().groupBy("key").count()
+    words = shared.select("key", F.explode(F.sequence("first", "last")).alias("place")).distinct().groupBy("key").count()
     ids = shared.groupBy("key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     found = saved(words.join(ids, "key").select(F.col("key").alias("_key"), F.col("count").alias("n_hit"), "items"),
                   "contaminated")

@@ -90,10 +90,26 @@ def test_mix_of_odd_rows(spark):
     rows = [(1, "a", 10), (1, "a", 10), (2, "a", None), (3, None, 4), (None, "b", 0), (4, "", 7)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, source string, size long, Taken string")
     got = source_mix.mix_sources(docs, ["doc_id"]).collect()
-    assert len(got) == 6 and sum(r.taken for r in got) == pytest.approx(1.5 * 31, abs=2)
+    assert sum(r["pass"] == 0 for r in got) == 6 and all(r.taken <= r.size for r in got)
+    assert sum(r.taken for r in got) == pytest.approx(1.5 * 31, abs=2)
     assert source_mix.mix_sources(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_any_stretch_of_the_mix_holds_the_target_shares(spark):
+    """Also where sources are smaller than their targets and queue again."""
+    rows = [(i, "abc"[min(i % 10, 2)], 5 + i % 7) for i in range(6_000)]
+    mix = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["doc_id"])
+    got = [r for r in mix.collect() if r.taken]
+    share = {r.source: r.target for r in got}
+    assert {r.source for r in got if r["pass"] == 1} >= {"a", "b"}
+    for i in range(0, len(got) - 2_000, 1_000):
+        words = Counter()
+        for r in got[i:i + 2_000]:
+            words[r.source] += r.taken
+        for source, target in share.items():
+            assert words[source] / sum(words.values()) == pytest.approx(target / sum(share.values()), abs=0.05)
+
+
 def overlap_of(text, items):
     words, hit, found = plain(text), set(), set()
     places = defaultdict(list)
@@ -130,6 +146,14 @@ def test_overlap_with_short_and_odd_items(spark):
     assert decontaminate.contamination(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(rows)
 
 
+def test_very_many_matches_in_one_document(spark):
+    """Work that grew with matches times words would take hours here."""
+    docs = spark.createDataFrame([(1, "the cat " * 150_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "cat the cat"), (3, "the dog")], "item_id long, text string")
+    row = decontaminate.contamination(docs, items).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (300_000, 300_000, ["1", "2"])
+
+
 def licenses_of(text):
     words, places, labels = plain(text), [], set()
     for label, phrase in license_scan.PHRASES:
