@@ -43,7 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, in its order, with the words ``taken`` of each."""
+    """The documents that the mix takes, in its order, with the words ``taken`` of each.
+
+    A document comes again for every further ``pass`` that the mix makes over its source."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACES.replace("[", "[^", 1)))
     return mix_sources(docs.withColumn("size", size), ["doc_id"]).where("taken > 0")
 
