@@ -58,8 +58,12 @@ def test_stages_keep_clean_documents_and_columns(spark):
     docs = table(spark, root, "documents")
     for name, stage in corpus_pipeline.STAGES:
         left = stage(spark, docs, root)
-        assert 0.5 * docs.count() < left.count() <= docs.count(), name
-        if name != corpus_pipeline.STAGES[-1][0]:
+        # The mix brings documents again for further passes over their source.
+        mixed = name == corpus_pipeline.STAGES[-1][0]
+        rows = left.select("doc_id", *["pass"] * mixed)
+        assert rows.distinct().count() == rows.count(), name
+        assert 0.5 * docs.count() < left.select("doc_id").distinct().count() <= docs.count(), name
+        if not mixed:
             assert left.columns == docs.columns, name
         assert stage(spark, docs.limit(0), root).count() == 0
     mixed = corpus_pipeline.run(spark, root)
