@@ -4,18 +4,18 @@ A line is the set of its words, and it goes if some earlier line has a Jaccard
 similarity of `PERCENT` or more.  Lines without words stay.  This is an exact
 set-similarity join:
 
-* The words of a line are put in one global order, rare ones first.  Two
-  similar lines then share a word among the first few of both (the prefix), so
-  only lines that meet at a prefix word are compared.  Prefix words of a single
-  line are dropped before anything is sorted.
-* Pairs whose sizes, or whose words left after the shared one, cannot reach the
-  similarity are dropped before their words are compared.  So are pairs whose
-  bitmaps, 64 bits of which every word of a line flips one, differ in more bits
-  than similar lines can differ in words.
-* A line needs just one earlier match.  At each of its prefix words it is first
+* The words of a line are put in one global order, long ones first.  Two similar
+  lines differ in so few words that some two words stand side by side in both,
+  near the beginning (the prefix).  So only lines that meet at such a pair of
+  words are compared.  Most pairs of words occur in a single line; these are
+  dropped before anything is sorted.
+* Lines whose sizes cannot reach the similarity are dropped before their words
+  are compared.  So are those whose bitmaps, 128 bits of which every word of a
+  line flips one, differ in more bits than similar lines can differ in words.
+* A line needs just one earlier match.  At each of its pairs of words it is first
   compared with the first line there and the `NEAR` before it, which covers
-  rare words altogether; only lines without a match go on to all others at the
-  busier words.  So thousands of copies never make all their pairs.
+  rare pairs altogether; only lines without a match go on to all others at the
+  busier ones.  So thousands of copies are never all compared with each other.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from gatelens.llm.common import intermediate, likely, saved, space_words, table
+from gatelens.llm.common import gram, intermediate, likely, saved, space_words, table
 
 PERCENT = 80
 LEAST_WORDS = 4  # shorter lines can only be equal to reach PERCENT
-SLOTS = 1 << 18  # of hashed words whose frequencies are counted
 NEAR = 3
+SLOTS = 1 << 26  # of the bitmap that finds the pairs of words of a single line
 Save = Callable[[DataFrame, str], DataFrame]
 
 
@@ -41,25 +41,21 @@ def line_words(line: Column) -> Column:
     return F.when(other, space_words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
-def word_levels(docs: DataFrame) -> list[int]:
-    """Binary logarithms of how often the words of each hash slot occur."""
-    counts = (docs.select(F.explode_outer(line_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-              .groupBy(F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")).count().collect())
-    levels = [0] * SLOTS  # counts has no more rows than that
-    for slot, count in counts:
-        levels[slot] = count.bit_length()
-    return levels
+def ordered_words(line: Column) -> Column:
+    """The distinct words of a line as numbers that sort long words first, since these are rarer.
 
+    The low 48 bits are a word's hash, the others hold its length."""
+    return F.sort_array(F.transform(F.array_distinct(line_words(line)), lambda w: (
+        F.xxhash64(w).bitwiseAND(F.lit((1 << 48) - 1)) + F.greatest(63 - F.octet_length(w), F.lit(0)) * F.lit(1 << 48))))
 
-def ordered_words(line: Column, levels: list[int]) -> Column:
-    """The distinct words of a line as numbers that sort rare words first.
 
-    The high bits hold the word's frequency level, then its length, since long
-    words are rarer than short ones; the low 48 bits are its hash."""
-    level = F.split(F.lit(",".join(str(x << 54) for x in levels)), ",").cast("array<bigint>")  # a constant
-    hashed = F.transform(F.array_distinct(line_words(line)), lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << 48) - 1))
-                         + F.greatest(63 - F.octet_length(w), F.lit(0)) * F.lit(1 << 48))
-    return F.sort_array(F.transform(hashed, lambda h: h + F.get(level, h.bitwiseAND(F.lit(SLOTS - 1)).cast("int"))))
+def prefix_length(size: Column) -> Column:
+    """Words of a line among which two stand side by side in any similar line too.
+
+    If similar lines of n and m words differ in d words, the d words part those that both
+    have into d + 1 stretches at most, so the first d + 2 shared words hold two neighbours.
+    With the words that only this line has, these are at most 2 * (100 - PERCENT)% of n, and 2."""
+    return F.floor(size * (2 * (100 - PERCENT)) / 100).cast("int") + 2
 
 
 def _needed(size: Column, other: Column) -> Column:
@@ -89,53 +85,57 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, save: Save, ste
 def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
     """Places (key, no) of the lines of `docs` (key, id, text) that repeat an earlier one,
     by id, then key, then line number.  `save` writes the tables between the steps."""
-    levels = word_levels(docs)
     size = F.size("words")
     # 32 bits of a word's hash: words that share them only cause a comparison in vain.
     short = lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")
-    prefix = F.transform(F.slice("words", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1), short)
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    prefix = F.transform(F.slice("words", 1, prefix_length(size)), short)
+    # Half of the bitmap each: a word's seventh bit tells which half it is in.
+    low, high = [F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function(
+        "shiftleft", (w.bitwiseAND(F.lit(64)) == half).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+        for half in (0, 64)]
     lines = save(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
-                  .select("key", "id", "no", ordered_words(F.col("line"), levels).alias("words"))
+                  .select("key", "id", "no", ordered_words(F.col("line")).alias("words"))
                   .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
                           F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
-                          F.when(size >= LEAST_WORDS, bits).alias("bits")), "lines")
+                          F.when(size >= LEAST_WORDS, low).alias("low"),
+                          F.when(size >= LEAST_WORDS, high).alias("high")), "lines")
     lines = lines.where("size > 0")  # after the write, or the words would be found twice
     first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"),
-                                     *[F.any_value(c).alias(c) for c in ("size", "prefix", "bits")])
+                                     *[F.any_value(c).alias(c) for c in ("size", "prefix", "low", "high")])
     # Numbers in the order of the corpus: a smaller number is an earlier line.
     sets = save(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
 
-    row = F.struct("line", "size", "at", "bits")
-    at_word = Window.partitionBy("word").orderBy("line")
-    left = F.least(F.col("size") - F.col("at"), F.col("other.size") - F.col("other.at"))
+    row = F.struct("line", "size", "low", "high")
+    at_pair = Window.partitionBy("pair").orderBy("line")
     needed = _needed(F.col("size"), F.col("other.size"))
-    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
-    fits = ((F.col("other.line") < F.col("line")) & (left >= needed)
+    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}"))) for c in ("low", "high"))
+    fits = ((F.col("other.line") < F.col("line")) & (F.least("size", "other.size") >= needed)
             & (differ <= F.col("size") + F.col("other.size") - 2 * needed))
 
-    # Pairs of neighbours and, paired with themselves, the lines at words that have more.
+    # Lines to compare with a neighbour and, paired with themselves, the lines at pairs of words that have more.
     busy = F.col("other.line") == F.col("line")
-    shared = sets.select(F.explode("prefix").alias("word")).groupBy("word").count().where("count > 1")
-    met = save(likely(sets.select("line", "size", "bits", F.posexplode("prefix").alias("at", "word")), shared, "word")
+    words = (sets.where("prefix is not null")
+             .select("line", "size", "low", "high", "prefix", F.explode(F.sequence(F.lit(0), F.size("prefix") - 2)).alias("at"))
+             .select("line", "size", "low", "high", gram(F.col("prefix"), F.col("at"), 2).alias("pair")))
+    shared = save(words.groupBy("pair").count().where("count > 1").select("pair"), "shared-pairs")
+    met = save(likely(words, shared, "pair", SLOTS)
                 .where("_likely").drop("_likely")
-                .withColumns({"rank": F.row_number().over(at_word), "first": F.first(row).over(at_word),
-                              "lines": F.count("*").over(Window.partitionBy("word")),
-                              **{f"before{i}": F.lag(row, i).over(at_word) for i in range(1, NEAR + 1)}})
+                .withColumns({"rank": F.row_number().over(at_pair), "first": F.first(row).over(at_pair),
+                              "lines": F.count("*").over(Window.partitionBy("pair")),
+                              **{f"before{i}": F.lag(row, i).over(at_pair) for i in range(1, NEAR + 1)}})
                 .where("lines > 1")
                 .withColumn("other", F.explode(F.array(*[f"before{i}" for i in range(1, NEAR + 1)],
                                                        F.when(F.col("rank") > NEAR + 1, F.col("first")),
                                                        F.when(F.col("lines") > NEAR + 2, row))))
                 .where(fits | (busy & (F.col("lines") > NEAR + 2)))
                 .select("line", F.col("other.line").alias("earlier"),
-                        *[F.when(busy, F.col(c)).alias(c) for c in ("word", "rank", "size", "at", "bits")]),
+                        *[F.when(busy, F.col(c)).alias(c) for c in ("pair", "rank", "size", "low", "high")]),
                 "line-meetings")
     pairs = met.where("earlier < line").select("line", "earlier").distinct()
     near = _similar(docs, sets, pairs, save, "near")
     rows = met.where("earlier = line").drop("earlier")
     pairs = (rows.where(F.col("rank") > NEAR + 2).join(near, "line", "left_anti")
-             .join(rows.select("word", row.alias("other")), "word").where(fits)
+             .join(rows.select("pair", row.alias("other")), "pair").where(fits)
              .select("line", F.col("other.line").alias("earlier")).distinct())
     near = near.union(_similar(docs, sets, pairs, save, "busy"))
 

@@ -3,8 +3,8 @@
 import random
 import re
 
-from gatelens.llm.common import table
-from gatelens.llm.line_dedup import NEAR, remove_repeated_lines
+from gatelens.llm.common import intermediate, table
+from gatelens.llm.line_dedup import NEAR, remove_repeated_lines, repeated_lines
 from tests.conftest import data_root
 
 
@@ -73,3 +73,29 @@ def test_equal_rows_extra_columns_and_no_rows(spark):
     found = sorted(tuple(r) for r in remove_repeated_lines(docs).select("doc_id", "text", "key", "n_removed").collect())
     assert found == [(1, line, "p", 0), (1, line, "q", 0), (2, "", "r", 1)]
     assert remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_that_differ_at_every_second_word(spark):
+    """Words of different lengths, in order of them: the first two neighbours that both lines have come late."""
+    words = ["x" * (60 - i) for i in range(45)]
+    shared = [w for i, w in enumerate(words) if i % 2 == 0 or i > 18]
+    assert len(shared) == 36
+    longer, shorter = " ".join(words), " ".join(shared)
+    check(spark, [(1, longer), (2, shorter)])
+    check(spark, [(1, shorter), (2, longer), (3, " ".join(shared[1:] + words[:10]))])
+
+
+def test_lines_of_common_words_hardly_meet(spark):
+    """Different lines that share many single words leave next to nothing to store between the steps."""
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(1000)]
+    rows = [(i, i, " ".join(rng.sample(vocabulary, 40))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "key long, id long, text string")
+    met = {}
+    with intermediate(spark, "test-steps") as save:
+        def counted(df, step):
+            table = save(df, step)
+            met[step] = table.count()
+            return table
+        assert repeated_lines(docs, counted).count() == 0
+    assert met["line-sets"] == 2000 and met["line-meetings"] < 2000

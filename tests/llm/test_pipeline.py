@@ -20,7 +20,7 @@ def without_repeats(texts):
         kept = []
         for line in (texts[i] or "").split("\n"):
             words = set(re.findall(BLANKS, line))
-            if len(words) >= 5:
+            if len(words) >= 4:
                 if not any(100 * len(words & w) >= 80 * len(words | w) for w in earlier
                            if 0.8 * len(w) <= len(words) <= 1.25 * len(w)):
                     kept.append(line)
