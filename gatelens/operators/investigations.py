@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gatelens.functions.text import norm_key
 from gatelens.functions.time import epoch_seconds, month_cutoff, utc_day
 from gatelens.operators.audit import DEFAULT_AS_OF, success
+from gatelens.session import saved
 
 DANGEROUS = 5
 # Four dotted numbers in parentheses at the very end of an asset text.
@@ -182,26 +183,30 @@ def unusual_command_sequences(commands: DataFrame) -> DataFrame:
     the ``rarest_`` columns show its rarest step, the earliest of equal ones.
 
     Commands are ordered within an hour of a session; the first one there
-    follows the last of the hour before it that had any."""
+    follows the last of the hour before it that had any.  The ordered commands are
+    stored, so the log is shuffled once by id and once by session and hour, and
+    later steps move one row per hour of a session."""
     typed = (commands.withColumn("word", F.regexp_extract("input", WORD, 1)).where(F.col("word") != "")
              .select("id", "session", "user", "word", "timestamp").dropDuplicates(["id"])
              .withColumn("hour", F.floor(F.col("timestamp") / 3600)))
-    order = F.struct("timestamp", "id")
     within = Window.partitionBy("session", "hour").orderBy("timestamp", "id")
-    hours = typed.groupBy("session", "hour").agg(F.max_by("word", order).alias("last"))
-    earlier = hours.select(F.col("session").alias("of"), F.col("hour").alias("in"),
-                           F.lag("last").over(Window.partitionBy("session").orderBy("hour")).alias("before"))
-    steps = (typed.withColumn("previous", F.lag("word").over(within))
-             .join(earlier, F.col("session").eqNullSafe(F.col("of")) & (F.col("hour") == F.col("in")))
-             .select("session", "user", "timestamp", "id", "word", F.coalesce("previous", "before").alias("previous")))
+    ordered = saved(typed.select("session", "user", "timestamp", "hour", "word", F.row_number().over(within).alias("no"),
+                                 F.lag("word").over(within).alias("previous")), "ordered-commands")
+    hours = ordered.groupBy("session", "hour").agg(
+        F.max_by("word", "no").alias("last"), F.min_by(F.struct("user", "timestamp", "word", "no"), "no").alias("first"))
+    before = F.lag("last").over(Window.partitionBy("session").orderBy("hour"))
+    steps = (ordered.where("no > 1").select("session", "hour", "user", "timestamp", "word", "no", "previous")
+             .union(hours.select("session", "hour", "first.*", before.alias("previous"))).where("hour is not null"))
     pairs = steps.where(F.col("previous").isNotNull()).groupBy("previous", "word").agg(F.count(F.lit(1)).alias("n"))
     totals = pairs.groupBy("previous").agg(F.sum("n").alias("total"))
-    shares = pairs.join(totals, "previous").select("previous", "word", (F.col("n") / F.col("total")).alias("share"),
-                                                   F.ln(F.col("total") / F.col("n")).alias("surprise"))
+    # Stored, for Spark then knows that they are few as a rule, and moves no command to its share.
+    shares = saved(pairs.join(totals, "previous")
+                   .select("previous", "word", (F.col("n") / F.col("total")).alias("share"),
+                           F.ln(F.col("total") / F.col("n")).alias("surprise")), "command-shares")
     scored = steps.join(shares, ["previous", "word"], "left")
-    rarest = F.min(F.when(F.col("share").isNotNull(), F.struct("share", "timestamp", "id", "previous", "word")))
+    rarest = F.min(F.when(F.col("share").isNotNull(), F.struct("share", "timestamp", "no", "previous", "word")))
     return (scored.groupBy("session")
-            .agg(F.min_by("user", order).alias("user"), F.count("share").alias("steps"),
+            .agg(F.min_by("user", F.struct("timestamp", "no")).alias("user"), F.count("share").alias("steps"),
                  F.avg("surprise").alias("score"), rarest.alias("rarest"))
             .where(F.col("steps") > 0)
             .select("session", "user", "steps", "score", F.col("rarest.previous").alias("rarest_from"),

@@ -115,3 +115,11 @@ def test_steps_lead_over_hours_of_a_session(spark):
     assert (found["s"].steps, found["s"].user, found["s"].rarest_from, found["s"].rarest_to) == (3, "u1", "ls", "rm")
     assert found["s"].score == pytest.approx((0.4054651 + 0 + 1.0986123) / 3)
     assert (found["t"].steps, found["t"].rarest_to) == (2, "cd")
+
+
+def test_steps_are_scored_without_moving_the_log_again(spark):
+    rows = [{"id": f"{i}", "session": f"s{i % 7}", "user": "u", "input": f"c{i % 5}", "timestamp": i * 600} for i in range(200)]
+    found = V.unusual_command_sequences(table(spark, "command_log", rows + rows[:50]))
+    assert found.count() == 7
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" not in plan and "BroadcastHashJoin" in plan
