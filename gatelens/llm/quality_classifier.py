@@ -9,6 +9,7 @@ nearest neighbours vote with their labels, weighted by similarity.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +55,7 @@ class NeighbourModel:
             axes = np.linalg.qr(weights[:, None] * (found.T @ (found @ (weights[:, None] * axes))))[0]
         model = cls(weights, axes[:, :dimensions].copy(), np.empty(0), np.array(labels, np.float32),
                     min(neighbours, len(found)))
-        model.vectors = model.embed(found)
+        model.vectors = np.concatenate([model.embed(found[i:i + BLOCK]) for i in range(0, len(found), BLOCK)])
         return model
 
     def embed(self, frequencies: np.ndarray) -> np.ndarray:
@@ -84,11 +85,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     with the smallest hashes of their ids.
 
     Whole texts are read where they lie, and only their trigram frequencies are
-    collected.  Rows with a null label are ignored, and a null text counts as
+    collected, compressed since most are zero.  Rows with a null label are ignored, and a null text counts as
     empty.  None without labelled texts."""
     @F.pandas_udf("binary")
     def frequencies(texts: pd.Series) -> pd.Series:
-        return pd.Series([trigram_frequencies([t]).tobytes() for t in texts], dtype=object)
+        return pd.Series([zlib.compress(trigram_frequencies([t]).tobytes(), 1) for t in texts], dtype=object)
 
     known = (docs.select(id_column).join(labels.where("quality is not null").select(id_column, "quality"), id_column)
              .orderBy(F.xxhash64(id_column), id_column).limit(most_texts).distinct())
@@ -96,7 +97,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                     .select(id_column, frequencies("text").alias("found"), "quality").collect())
     if not sample:
         return None
-    found = np.frombuffer(b"".join(r.found for r in sample), np.float32).reshape(len(sample), TRIGRAMS)
+    found = np.empty((len(sample), TRIGRAMS), np.float32)
+    for row, r in zip(found, sample):
+        row[:] = np.frombuffer(zlib.decompress(r.found), np.float32)
     return NeighbourModel.fit(found, [r.quality for r in sample])
 
 

@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -163,3 +164,14 @@ def test_languages_of_odd_texts(spark, odd_docs, pieces):
     assert {r.lang_pred for r in language_id.predict_languages(docs, None).collect()} == {"und"}
     no_language = spark.createDataFrame([(1, "text", None), (2, None, "en")], "doc_id long, text string, lang string")
     assert language_id.learn_languages(no_language, pieces) is None
+
+
+def test_learning_quality_takes_little_more_memory_than_the_frequencies(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat(concat('the text of ', sha(cast(id as string)), ' '), 5) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    tracemalloc.start()
+    try:
+        assert quality_classifier.learn_quality(docs, labels).vectors.shape == (3000, 64)
+        assert tracemalloc.get_traced_memory()[1] < 2 * 3000 * quality_classifier.TRIGRAMS * 4
+    finally:
+        tracemalloc.stop()
