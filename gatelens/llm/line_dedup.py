@@ -10,8 +10,8 @@ set-similarity join:
   words are compared.  Most pairs of words occur in a single line; these are
   dropped before anything is sorted.
 * Lines whose sizes cannot reach the similarity are dropped before their words
-  are compared.  So are those whose bitmaps, 128 bits of which every word of a
-  line flips one, differ in more bits than similar lines can differ in words.
+  are compared.  So are those whose bitmaps, 64 or 128 bits of which every word of
+  a line flips one, differ in more bits than similar lines can differ in words.
 * A line needs just one earlier match.  At each of its pairs of words it is first
   compared with the first line there and the `NEAR` before it, which covers
   rare pairs altogether; only lines without a match go on to all others at the
@@ -30,6 +30,7 @@ from gatelens.llm.common import gram, intermediate, likely, saved, space_words,
 
 PERCENT = 80
 LEAST_WORDS = 4  # shorter lines can only be equal to reach PERCENT
+LONG = 24  # words from which a line has a bitmap of twice the size
 NEAR = 3
 SLOTS = 1 << 26  # of the bitmap that finds the pairs of words of a single line
 Save = Callable[[DataFrame, str], DataFrame]
@@ -45,8 +46,8 @@ def ordered_words(line: Column) -> Column:
     """The distinct words of a line as numbers that sort long words first, since these are rarer.
 
     The low 48 bits are a word's hash, the others hold its length."""
-    return F.sort_array(F.transform(F.array_distinct(line_words(line)), lambda w: (
-        F.xxhash64(w).bitwiseAND(F.lit((1 << 48) - 1)) + F.greatest(63 - F.octet_length(w), F.lit(0)) * F.lit(1 << 48))))
+    return F.sort_array(F.array_distinct(F.transform(line_words(line), lambda w: (
+        F.xxhash64(w).bitwiseAND(F.lit((1 << 48) - 1)) + F.greatest(63 - F.octet_length(w), F.lit(0)) * F.lit(1 << 48)))))
 
 
 def prefix_length(size: Column) -> Column:
@@ -63,7 +64,7 @@ def _needed(size: Column, other: Column) -> Column:
     return F.ceil((size + other) * PERCENT / (100 + PERCENT))
 
 
-def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, save: Save, step: str) -> DataFrame:
+def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, save: Save, step: str) -> DataFrame:
     """``line`` of the pairs (line, earlier) whose full sets of words are similar.
 
     The words are found again in the texts of `docs`, for the lines of the pairs alone."""
@@ -71,9 +72,9 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, save: Save, ste
     with intermediate(docs.sparkSession, f"{step}-steps") as keep:
         pairs = keep(pairs, "pairs")
         both = pairs.select("line").union(pairs.select("earlier")).distinct()
-        places = keep(sets.join(both, "line").select("line", "place.key", "place.no").select("line", place), "places")
+        places = keep(places.join(both, "line").select("line", "place.key", "place.no").select("line", place), "places")
         texts = docs.select("key", F.posexplode_outer(F.split("text", "\n")).alias("no", "text")).select(place, "text")
-        hashes = F.transform(F.array_distinct(line_words(F.col("text"))), lambda w: F.xxhash64(w))
+        hashes = F.array_distinct(F.transform(line_words(F.col("text")), lambda w: F.xxhash64(w)))
         words = keep(likely(texts, places, "at").where("_likely").select("at", hashes.alias("words"))
                      .join(places, "at").dropDuplicates(["line"]).select("line", "words"), "words")
         earlier = words.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
@@ -89,34 +90,43 @@ def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
     # 32 bits of a word's hash: words that share them only cause a comparison in vain.
     short = lambda w: (w.bitwiseAND(F.lit((1 << 32) - 1)) - (1 << 31)).cast("int")
     prefix = F.transform(F.slice("words", 1, prefix_length(size)), short)
-    # Half of the bitmap each: a word's seventh bit tells which half it is in.
-    low, high = [F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a.bitwiseXOR(F.call_function(
-        "shiftleft", (w.bitwiseAND(F.lit(64)) == half).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
-        for half in (0, 64)]
-    lines = save(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
-                  .select("key", "id", "no", ordered_words(F.col("line")).alias("words"))
-                  .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
-                          F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
-                          F.when(size >= LEAST_WORDS, low).alias("low"),
-                          F.when(size >= LEAST_WORDS, high).alias("high")), "lines")
-    lines = lines.where("size > 0")  # after the write, or the words would be found twice
-    first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"),
-                                     *[F.any_value(c).alias(c) for c in ("size", "prefix", "low", "high")])
-    # Numbers in the order of the corpus: a smaller number is an earlier line.
-    sets = save(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "line-sets")
-
-    row = F.struct("line", "size", "low", "high")
+    # Every word flips one of 64 bits.  In long lines too many would meet there, so those
+    # also have the bits that words of the upper half flip, which parts the two halves.
+    flip = lambda a, bit, w: a.bitwiseXOR(F.call_function("shiftleft", bit, w.bitwiseAND(F.lit(63)).cast("int")))
+    none = F.lit(0).cast("long")
+    bits = F.aggregate("words", none, lambda a, w: flip(a, F.lit(1).cast("long"), w))
+    upper = F.aggregate("words", none, lambda a, w: flip(a, (w.bitwiseAND(F.lit(64)) != 0).cast("long"), w))
+    with intermediate(docs.sparkSession, "word-steps") as keep:
+        lines = keep(docs.select("key", "id", F.posexplode_outer(F.split("text", "\n")).alias("no", "line"))
+                      .select("key", "id", "no", ordered_words(F.col("line")).alias("words"))
+                      .select("key", "id", "no", F.xxhash64("words").alias("set"), size.alias("size"),
+                              F.when(size >= LEAST_WORDS, prefix).alias("prefix"),
+                              F.when(size >= LEAST_WORDS, bits).alias("bits"),
+                              F.when(size > LONG, upper).alias("upper")), "words")
+        lines = lines.where("size > 0")  # after the write, or the words would be found twice
+        # Numbers in the order of the corpus: a smaller number is an earlier line.
+        first = lines.groupBy("set").agg(F.min(F.struct("id", "key", "no")).alias("place"), F.count("*").alias("copies"))
+        places = save(first.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "places")
+        # Apart from the places, so that the prefixes are shuffled once and never sorted by place.
+        kept = ("size", "prefix", "bits", "upper")
+        sets = save(lines.where("prefix is not null").groupBy("set").agg(*[F.any_value(c).alias(c) for c in kept])
+                    .join(places.select("set", "line"), "set").select("line", *kept), "line-sets")
+        lines = save(lines.select("set", "key", "no"), "lines")
+
+    own = ("line", "size", "bits", "upper")
+    row = F.struct(*own)
     at_pair = Window.partitionBy("pair").orderBy("line")
     needed = _needed(F.col("size"), F.col("other.size"))
-    differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}"))) for c in ("low", "high"))
+    half = F.coalesce(F.col("upper").bitwiseXOR(F.col("other.upper")), none)
+    differ = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")).bitwiseXOR(half)) + F.bit_count(half)
     fits = ((F.col("other.line") < F.col("line")) & (F.least("size", "other.size") >= needed)
             & (differ <= F.col("size") + F.col("other.size") - 2 * needed))
 
     # Lines to compare with a neighbour and, paired with themselves, the lines at pairs of words that have more.
     busy = F.col("other.line") == F.col("line")
-    words = (sets.where("prefix is not null")
-             .select("line", "size", "low", "high", "prefix", F.explode(F.sequence(F.lit(0), F.size("prefix") - 2)).alias("at"))
-             .select("line", "size", "low", "high", gram(F.col("prefix"), F.col("at"), 2).alias("pair")))
+    words = (sets.select(*own, "prefix", F.explode(F.sequence(F.lit(0), F.size("prefix") - 2)).alias("at"))
+             .select(*own, F.when(F.col("at") > 0, F.get("prefix", F.col("at") - 1)).alias("last"),
+                     gram(F.col("prefix"), F.col("at"), 2).alias("pair")))
     shared = save(words.groupBy("pair").count().where("count > 1").select("pair"), "shared-pairs")
     met = save(likely(words, shared, "pair", SLOTS)
                 .where("_likely").drop("_likely")
@@ -129,18 +139,21 @@ def repeated_lines(docs: DataFrame, save: Save) -> DataFrame:
                                                        F.when(F.col("lines") > NEAR + 2, row))))
                 .where(fits | (busy & (F.col("lines") > NEAR + 2)))
                 .select("line", F.col("other.line").alias("earlier"),
-                        *[F.when(busy, F.col(c)).alias(c) for c in ("pair", "rank", "size", "low", "high")]),
+                        *[F.when(busy, F.col(c)).alias(c) for c in ("pair", "last", "rank", "size", "bits", "upper")]),
                 "line-meetings")
     pairs = met.where("earlier < line").select("line", "earlier").distinct()
-    near = _similar(docs, sets, pairs, save, "near")
+    near = _similar(docs, places, pairs, save, "near")
     rows = met.where("earlier = line").drop("earlier")
+    # Lines with the same word before a pair of words have met at the pair before it already.
     pairs = (rows.where(F.col("rank") > NEAR + 2).join(near, "line", "left_anti")
-             .join(rows.select("pair", row.alias("other")), "pair").where(fits)
+             .join(rows.select("pair", F.struct(*own, "last").alias("other")), "pair")
+             .where(fits & F.coalesce(F.col("last") != F.col("other.last"), F.lit(True)))
              .select("line", F.col("other.line").alias("earlier")).distinct())
-    near = near.union(_similar(docs, sets, pairs, save, "busy"))
+    near = near.union(_similar(docs, places, pairs, save, "busy"))
 
-    judged = sets.join(near.withColumn("near", F.lit(True)), "line", "left").select("set", "place", "near")
-    return (lines.join(judged, "set")
+    judged = (places.join(near.withColumn("near", F.lit(True)), "line", "left")
+              .where("near or copies > 1").select("set", "place", "near"))
+    return (likely(lines, judged, "set").where("_likely").join(judged, "set")
             .where("near or key <> place.key or no <> place.no").select("key", "no"))
 
 
