op13_spelling_variants: near words are looked for once a pair, in whole batches

Symptom: Finding misspellings took 707 CPU seconds per GB of text, 505 of them in Python.
Evidence: The step that sends words to boxes took 171 s of task time on 0.51 GB and wrote a small table for every box and batch; 9.9 million rows went out for 502,867 words, since both words of a pair looked for each other.
Fix: Each batch gives one table per word length. Of two words of one length in different boxes only one looks for the other, and the search inside a box goes on with what is left of the edit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 890 -> 539 s, shuffle 0.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 138 -> 122 MB; at 6 GB of input CPU 6943 -> 2537 s, shuffle 2.41 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 571 -> 61 s, peak JVM execution memory of a task 453 -> 386 MB; with hot keys, at 0.6 GB of input CPU 475 -> 392 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -6,8 +6,10 @@ most one.  So words are points with their letter counts as coordinates, and near
 lie side by side.  For every length of words a k-d tree halves the points by one letter
 count at a time into boxes of about `BOX` words.  A word looks for near ones of its own
 length and of the next in every box that one edit can reach; all others are pruned.
-Each box is a task's work, where a tree with smaller boxes goes on in the same way.
-What has fitting letter counts is then compared letter by letter.
+Of two words of one length in different boxes, only that one looks for the other which
+has less of the letter where their ways part.
+Each box is a task's work, where a tree with smaller boxes goes on in the same way, with
+what is left of the edit.  What has fitting letter counts is then compared letter by letter.
 
 The upper trees are fitted on `SAMPLE` words at most, which decides only how evenly the
 work is dealt out.
@@ -28,7 +30,7 @@ LETTERS = "([A-Za-zÀ-ÿ]+)"  # a word is a longest run of them
 LEAST_LETTERS, LEAST_COUNT, RATIO = 6, 5, 5
 DIMENSIONS = 64  # letters are counted by their code point modulo this
 BOX, SMALL_BOX, SAMPLE = 1000, 64, 100_000
-UNUSED, SPENT = -1, -2
+UNUSED, SPENT, LATER = -1, -2, -3  # LATER: unused, but only after a letter count has risen
 
 
 class Node(NamedTuple):
@@ -74,27 +76,40 @@ def grow(points: np.ndarray, size: float) -> Node | None:
     return Node(int(letter), limits[side, letter], grow(points[below], size), grow(points[~below], size))
 
 
-def boxes(tree: Node | None, points: np.ndarray, raised: int = SPENT, lowered: int = SPENT) -> Iterator[tuple[int, np.ndarray]]:
-    """Numbers of the boxes, each with the points (as row numbers) that lie in it.
+def visits(tree: Node | None, points: np.ndarray, raised: np.ndarray | int,
+           lowered: np.ndarray | int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers of the boxes, each with the points (as row numbers) that one edit leads there.
 
-    With `raised` or `lowered` UNUSED, also with those that get there if one letter
-    count rises or falls by one."""
+    `raised` and `lowered` say for each point what the edit may still do: one letter count
+    rises or falls by one if they are UNUSED.  Behind the points they come as they are left
+    in that box, where a letter stands for its count that had to rise or fall."""
     def visit(node: Node | None, box: int, rows: np.ndarray, up: np.ndarray, down: np.ndarray):
         if not len(rows):
             return
         if node is None:
-            yield box, rows
+            yield box, rows, up, down
             return
         letter, limit, below, above = node
         count = points[rows, letter] + (up == letter) - (down == letter)
         low = count <= limit
         fall = (count == limit + 1) & (down == UNUSED) & (up != letter)
         rise = (count == limit) & (up == UNUSED) & (down != letter)
-        yield from visit(below, 2 * box, rows[low | fall], up[low | fall], np.where(fall, letter, down)[low | fall])
-        yield from visit(above, 2 * box + 1, rows[~low | rise], np.where(rise, letter, up)[~low | rise], down[~low | rise])
+        to = low | fall
+        yield from visit(below, 2 * box, rows[to], up[to], np.where(fall, letter, down)[to])
+        to = ~low | rise
+        yield from visit(above, 2 * box + 1, rows[to], np.where(rise, letter, up)[to],
+                         np.where(rise & (down == LATER), UNUSED, down)[to])
+
+    yield from visit(tree, 1, np.arange(len(points)), *(np.full(len(points), x, np.int8) for x in (raised, lowered)))
+
 
-    rows = np.arange(len(points))
-    yield from visit(tree, 1, rows, np.full(len(rows), raised), np.full(len(rows), lowered))
+def boxes(tree: Node | None, points: np.ndarray, raised: int = SPENT, lowered: int = SPENT) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers of the boxes, each with the points (as row numbers) that lie in it.
+
+    With `raised` or `lowered` UNUSED, also with those that get there if one letter
+    count rises or falls by one."""
+    for box, rows, _, _ in visits(tree, points, raised, lowered):
+        yield box, rows
 
 
 def word_counts(words: DataFrame) -> DataFrame:
@@ -119,36 +134,39 @@ def near_words(counts: DataFrame) -> DataFrame:
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, rows in frame.groupby(frame.word.str.len()):
-                points, rows = letter_counts(rows.word), rows.reset_index(drop=True)
-                for stored, length, edit in ((True, size, ()), (False, size, (UNUSED, UNUSED)), (False, size + 1, (UNUSED,))):
-                    for box, found in boxes(trees.get(length), points, *edit):
-                        yield rows.iloc[found].assign(length=length, box=box, stored=stored)
+                points = letter_counts(rows.word)
+                for length, lowered in ((size, LATER), (size + 1, SPENT)):
+                    found = [(np.full(len(at), box), at, up, down)
+                             for box, at, up, down in visits(trees.get(length), points, UNUSED, lowered)]
+                    box, at, up, down = map(np.concatenate, zip(*found))
+                    yield rows.iloc[at].assign(length=length, box=box, raised=up, lowered=down)
 
     def search(words: pd.DataFrame) -> pd.DataFrame:
-        stored, pairs = words[words.stored], []
-        length = int(words.length.iloc[0])
+        stored, pairs = words[words.lowered == LATER], []  # these got here without an edit
         if len(stored):
+            length = int(words.length.iloc[0])
             points, spelled = letter_counts(stored.word), letters(stored.word)
             tree, norms = grow(points, SMALL_BOX), (points ** 2).sum(1)
             members = dict(boxes(tree, points))
-            for size, asking in words[~words.stored].groupby(words.word.str.len()):
+            for size, asking in words.groupby(words.word.str.len()):
                 wanted, written = letter_counts(asking.word), letters(asking.word)
                 # Counts that differ by one in two places at most: a squared distance of 2, or 1 for an insertion.
                 most = 2 - (length - size) - (wanted ** 2).sum(1)
-                for box, found in boxes(tree, wanted, UNUSED, UNUSED if size == length else SPENT):
+                found = []
+                for box, at, _, down in visits(tree, wanted, asking.raised, asking.lowered):
                     here = members.get(box, np.empty(0, int))
-                    a, b = np.nonzero(norms[here] - 2 * wanted[found] @ points[here].T <= most[found, None])
-                    a, b = found[a], here[b]
+                    a, b = np.nonzero(norms[here] - 2 * wanted[at] @ points[here].T <= most[at, None])
+                    own, a, b = down[a] == LATER, at[a], here[b]
                     near = one_edit(written[a], spelled[b])
-                    a, b = asking.iloc[a[near]], stored.iloc[b[near]]
-                    pairs.append(pd.DataFrame({"a": a.word.to_numpy(), "n_a": a.n.to_numpy(),
-                                               "b": b.word.to_numpy(), "n_b": b.n.to_numpy()}))
-                    # Of two words of one length, each asks for the other.
-                    if size == length:
-                        pairs[-1] = pairs[-1][pairs[-1].a < pairs[-1].b]
+                    found.append((a[near], b[near], own[near]))
+                a, b, own = map(np.concatenate, zip(*found))
+                a, b = asking.iloc[a], stored.iloc[b]
+                found = pd.DataFrame({"a": a.word.to_numpy(), "n_a": a.n.to_numpy(), "b": b.word.to_numpy(), "n_b": b.n.to_numpy()})
+                # Words of one small box each ask for the other, and for themselves.
+                pairs.append(found[~own | (found.a < found.b)])
         return pd.concat(pairs) if pairs else pd.DataFrame(columns=["a", "n_a", "b", "n_b"])
 
-    dealt = counts.select("word", "n").mapInPandas(deal, "word string, n long, length int, box long, stored boolean")
+    dealt = counts.select("word", "n").mapInPandas(deal, "word string, n long, length int, box long, raised byte, lowered byte")
     pairs = dealt.groupBy("length", "box").applyInPandas(search, "a string, n_a long, b string, n_b long")
     both = F.inline(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("other"), F.col("n_b").alias("n")),
                             F.struct(F.col("b").alias("word"), F.col("a").alias("other"), F.col("n_a").alias("n"))))

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from gatelens.llm import spelling
-from gatelens.llm.spelling import UNUSED, boxes, grow, letter_counts, letters, one_edit, spelling_variants, text_words
+from gatelens.llm.spelling import (LATER, UNUSED, boxes, grow, letter_counts, letters, one_edit, spelling_variants, text_words,
+                                   visits)
 
 
 def near(a, b):
@@ -56,6 +57,19 @@ def test_every_near_word_is_in_a_box_that_is_searched():
         assert all((a, home[b]) in searched for b in range(len(words)) if near(words[a], words[b]))
 
 
+def test_one_of_two_near_words_is_enough_to_find_the_pair():
+    rnd = random.Random(6)
+    words = pd.Series(sorted({"".join(rnd.choice("abcde") for _ in range(7)) for _ in range(1500)}))  # made up
+    points = letter_counts(words)
+    tree = grow(points, 3)
+    home = {row: box for box, rows in boxes(tree, points) for row in rows}
+    sent = {(row, box): left for box, rows, _, lowered in visits(tree, points, UNUSED, LATER) for row, left in zip(rows, lowered)}
+    assert {place for place, left in sent.items() if left == LATER} == set(home.items())
+    assert len(sent) < 0.7 * sum(len(rows) for _, rows in boxes(tree, points, UNUSED, UNUSED))
+    for a in range(0, len(words), 15):
+        assert all((a, home[b]) in sent or (b, home[a]) in sent for b in range(len(words)) if near(words[a], words[b]))
+
+
 def test_one_edit():
     pairs = [("abcdef", "abcdeg"), ("abcdef", "abdcef"), ("abcdef", "abcdeff"), ("abcdef", "xabcdef"), ("abcdef", "abxcdex")]
     assert [bool(one_edit(letters(pd.Series([a])), letters(pd.Series([b])))[0]) for a, b in pairs] == [near(*p) for p in pairs]
