load_audit_exports: only rows whose id may come again are shuffled

Symptom: Loading 0.10 GB of exports shuffled 301 MB.
Evidence: Removing copies sent every column of every row through a shuffle by id, 213 MB for the command log alone, though few ids come twice; sorting by id came on top on both sides.
Fix: Hashes of the ids are counted first. A bitmap of the repeated ones, limited to 16 million bits for any input, goes to all tasks; rows outside it are written where they are read, and only the others are shuffled and reduced to one per id.
Effect: at 1 GB of input CPU 792 -> 646 s, shuffle 3.18 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 2.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 436 -> 474 MB; at 6 GB of input CPU 2686 -> 1799 s, shuffle 19.14 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 14.19 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 705 -> 713 MB; with hot keys, at 1 GB of input CPU 786 -> 722 s, shuffle 3.16 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 2.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 474 MB.

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from gatelens.functions.keys import likely
 from gatelens.session import fresh_dir, saved
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,20 +76,6 @@ def gram(words: Column, position: Column, n: int) -> Column:
     return F.xxhash64(*[F.get(words, position + i) for i in range(n)])
 
 
-def likely(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 24) -> DataFrame:
-    """`rows` with ``_likely``: false for those whose `key` certainly isn't in `keys`.
-
-    A bitmap of the hashed keys goes to every task, so no row is shuffled.  It has
-    `slots` / 64 rows at most, whatever the input, and can be broadcast safely."""
-    slot = F.pmod(F.xxhash64(key), F.lit(slots))
-    word, bit = "shiftright(_slot, 6)", "cast(_slot & 63 as int)"
-    bits = (keys.select(slot.alias("_slot")).groupBy(F.expr(word).alias("_word"))
-            .agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_bits")))
-    return (rows.withColumn("_slot", slot).withColumn("_word", F.expr(word))
-            .join(F.broadcast(bits), "_word", "left")
-            .select(*rows.columns, F.expr(f"coalesce(shiftrightunsigned(_bits, {bit}) & 1 = 1, false)").alias("_likely")))
-
-
 def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `keys`; most others are dropped before the shuffle."""
     return (likely(rows, keys, key).where("_likely").drop("_likely")

@@ -7,8 +7,9 @@ and are identical) and written as one Parquet table per export, replacing
 the previous load so that re-running the job over the same input gives the
 same tables.
 
-Deduplication is a hash shuffle on the id, which spreads evenly however
-skewed users or assets are.  Within each output file rows are sorted by the
+Deduplication shuffles hashes of all ids, and whole rows only where an id may
+occur again, which spreads evenly however skewed users or assets are.  All
+other rows are written where they are read.  Within each output file rows are sorted by the
 export's time column, so Parquet min/max statistics let the report's time
 filters skip row groups of older data.
 """
@@ -20,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelens.functions.keys import likely
 from gatelens.sources.schemas import AUDIT_SCHEMAS, EVENT_LOGS, NOT_NULL, TIME_COLUMN
 from gatelens.sources.tables import read_table
 from gatelens.session import fresh_dir
@@ -35,12 +37,23 @@ def split_rejects(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return df.where(~bad), df.where(bad)
 
 
+def one_per_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One of the `rows` for each id.  `ids` has the ids of all rows, and may have more.
+
+    Rows whose id certainly occurs once are not shuffled."""
+    key = F.xxhash64("id").alias("_key")
+    repeated = ids.select(key).groupBy("_key").count().where("count > 1")
+    judged = likely(rows.select("*", key), repeated, "_key").drop("_key")
+    return (judged.where("not _likely").drop("_likely")
+            .union(judged.where("_likely").drop("_likely").dropDuplicates(["id"])))
+
+
 def load_table(spark: SparkSession, root: str, table: str, output: str) -> None:
     """Load one export from `root` into `output/<table>` (and its rejects
     into `output/_rejects/<table>`), overwriting earlier loads."""
     raw = read_table(spark, root, table)
     valid, rejected = split_rejects(raw, table)
-    kept = valid.dropDuplicates(["id"])
+    kept = one_per_id(valid, raw.select("id"))
     if table in TIME_COLUMN:
         kept = kept.sortWithinPartitions(TIME_COLUMN[table])
     kept.write.mode("overwrite").parquet(f"{output}/{table}")
