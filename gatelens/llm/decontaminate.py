@@ -89,6 +89,8 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     tested = tested.select(F.col("key").alias("item"), "item_id", F.col("words").alias("item_words"))
     at = F.least(F.col("pos"), F.lit(SPAN - GRAM))
     # The grouping comes after the split, or the join would split the text again for every match.
+    # Keys of one type, down to what may be null, let one shuffle of the texts serve all steps.
+    docs = docs.withColumn("key", F.col("key").cast(hits.schema["key"].dataType))
     texts = matching(docs, hits, "key").select("key", plain_words(F.col("text")).alias("words")).dropDuplicates(["key"])
     spans = saved(texts.join(hits.distinct(), "key")
                   # Only these few words go on, not a copy of the text for every match.

@@ -146,6 +146,28 @@ def test_overlap_with_short_and_odd_items(spark):
     assert decontaminate.contamination(docs, spark.createDataFrame([], "item_id long, text string")).count() == len(rows)
 
 
+def test_texts_are_shuffled_once_when_there_are_many_matches(spark, tmp_path, monkeypatch):
+    plans, threshold = {}, "spark.sql.autoBroadcastJoinThreshold"
+    save = decontaminate.saved
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return save(df, name)
+
+    monkeypatch.setattr(decontaminate, "saved", planned)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the matches were too many to broadcast
+    try:
+        spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+        rows = decontaminate.contamination(docs, spark.createDataFrame([(1, "b")], "item_id long, text string")).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in rows) == [(0, 2, 1), (1, 3, 1), (1, 3, 1), (2, 0, 0)]
+    # One for the texts.  The others have matches (2), their keys (2) and the words of the items, which meet the matches (2).
+    assert plans["benchmark-spans"].count("Exchange hashpartitioning(") == 7
+
+
 def test_very_many_matches_in_one_document(spark):
     """Work that grew with matches times words would take hours here."""
     docs = spark.createDataFrame([(1, "the cat " * 150_000)], "doc_id long, text string")
